@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ASC = [F.asc("quoted_at"), F.asc("quote_id")]
-_DESC = [F.desc("quoted_at"), F.desc("quote_id")]
+
+
+def _asc():
+    return [F.asc("quoted_at"), F.asc("quote_id")]
+
+
+def _desc():
+    return [F.desc("quoted_at"), F.desc("quote_id")]
 
 
 def _head(quotes: DataFrame, order, n: int) -> DataFrame:
@@ -23,7 +29,7 @@ def rate_series(quotes: DataFrame, n: int = 5) -> DataFrame:
     """code, n_quotes (full count) and the first ``n`` (quoted_at, quote_id, rate) in order."""
     counts = quotes.groupBy("code").agg(F.count(F.lit(1)).cast("bigint").alias("n_quotes"))
     head = (
-        _head(quotes.select("code", "quoted_at", "quote_id", "rate"), _ASC, n)
+        _head(quotes.select("code", "quoted_at", "quote_id", "rate"), _asc(), n)
         .groupBy("code")
         .agg(
             F.sort_array(F.collect_list(F.struct("_pos", "quoted_at", "quote_id", "rate"))).alias("s")
@@ -48,7 +54,7 @@ def rate_series(quotes: DataFrame, n: int = 5) -> DataFrame:
 def series_nth(quotes: DataFrame, n: int = 1) -> DataFrame:
     """Per code, the quote at zero-based position ``n`` of its series (nulls when shorter)."""
     nth = (
-        _head(quotes.select("code", "quoted_at", "quote_id", "rate"), _ASC, n + 1)
+        _head(quotes.select("code", "quoted_at", "quote_id", "rate"), _asc(), n + 1)
         .groupBy("code")
         .agg(F.max_by(F.struct("quote_id", "rate"), "_pos").alias("e"), F.max("_pos").alias("len"))
     )
@@ -62,7 +68,7 @@ def series_nth(quotes: DataFrame, n: int = 1) -> DataFrame:
 
 def series_tail(quotes: DataFrame, k: int = 2) -> DataFrame:
     """Per code, the rates of the last ``k`` quotes in series order."""
-    tail = _head(quotes.select("code", "quoted_at", "quote_id", "rate"), _DESC, k)
+    tail = _head(quotes.select("code", "quoted_at", "quote_id", "rate"), _desc(), k)
     return tail.groupBy("code").agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct(F.col("_pos"), F.col("rate"))), asc=False),

@@ -20,6 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import (
+    ArrayType,
+    IntegerType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from fleetfx.functions.feed_text import feed_date, is_decimal_text, rate_as_double
 
@@ -27,9 +35,22 @@ from fleetfx._shipping import ship_by_value
 
 ship_by_value(__name__)
 
-DECODED_TYPE = (
-    "struct<status:string,"
-    "entries:array<struct<currency:string,fields:map<string,string>,occurrences:int>>>"
+DECODED_TYPE = StructType(
+    [
+        StructField("status", StringType()),
+        StructField(
+            "entries",
+            ArrayType(
+                StructType(
+                    [
+                        StructField("currency", StringType()),
+                        StructField("fields", MapType(StringType(), StringType())),
+                        StructField("occurrences", IntegerType()),
+                    ]
+                )
+            ),
+        ),
+    ]
 )
 
 # Body status values.
