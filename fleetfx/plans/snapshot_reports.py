@@ -119,3 +119,11 @@ def top_rates_per_snapshot(rates: DataFrame, n: int = 10) -> DataFrame:
 def top_ten_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetched snapshot: the ten highest rates, the snapshot date, names with rates."""
     return top_rates_per_snapshot(snap.normalize_rates(_snapshots(spark, tables_dir)), 10)
+
+
+def rates_feed_fetch(spark: SparkSession, tables_dir: str, timeout: float = 5.0) -> DataFrame:
+    """Fetch every configured feed URL once on the executors; one raw snapshot row each."""
+    from fleetfx.sources.feed_fetch import fetch_feeds
+
+    endpoints = read_table(spark, tables_dir, "feed_endpoints").select("url", "active").distinct()
+    return fetch_feeds(endpoints, timeout=timeout, active_only=False)

@@ -148,8 +148,12 @@ def incident_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def split_valid_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one classification; callers that write both can cache it."""
-    classified = classify_lines(lines)
+    """Typed valid incidents and the quarantine, from one classification."""
+    return split_valid_and_rejects_from(classify_lines(lines))
+
+
+def split_valid_and_rejects_from(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of already classified lines; callers that write both can cache them."""
     valid = _typed(classified.where(F.col("reason").isNull()))
     rejects = classified.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"

@@ -166,6 +166,20 @@ def snapshot_scan(snapshots: DataFrame) -> DataFrame:
     return snapshot_entries(snapshots).select("source", "fetched_at", "currency", "fields")
 
 
+def typed_entries(decoded: DataFrame) -> DataFrame:
+    """Typed rate rows of already decoded snapshots (see :func:`decode_snapshots`)."""
+    entries = decoded.where(F.col("status") == OK).select("source", "fetched_at", F.inline("entries"))
+    return entries.select(
+        "source",
+        "fetched_at",
+        "currency",
+        field("code").alias("code"),
+        rate_as_double(field("rate")).alias("rate"),
+        feed_date(field("date")).alias("date"),
+        field("name").alias("name"),
+    )
+
+
 def normalize_rates(snapshots: DataFrame) -> DataFrame:
     """The typed rate table: one row per currency per snapshot, dirty values null.
 
