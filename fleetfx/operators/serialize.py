@@ -12,9 +12,12 @@ def rows_as_json(rows: DataFrame, key: str, numeric: list[str]) -> DataFrame:
     Spark writes a non-finite double as a bare ``NaN`` or ``Infinity``, which
     is not JSON; those values of the ``numeric`` columns are written as
     strings instead.  Dates are ``yyyy-MM-dd`` and timestamps ISO 8601 with
-    the offset, so every value denotes the same instant in any session zone.
+    the offset and microseconds, so every value denotes the same instant in any session zone.
     """
-    data = F.to_json(F.struct(*rows.columns))
+    data = F.to_json(
+        F.struct(*rows.columns),
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"},
+    )
     for col in numeric:
         data = F.regexp_replace(data, f'"{col}":(NaN|-?Infinity)', f'"{col}":"$1"')
     return rows.select(key, data.alias("data"))

@@ -28,8 +28,10 @@ from fleetfx.schemas import INCIDENT_COLUMNS, INCIDENTS
 HEADER = ",".join(INCIDENT_COLUMNS)
 
 # One CSV field at the current position: a quoted field (ending at a comma or
-# the end of the line) or any run of characters without a comma.
-FIELD_PATTERN = r'\G(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# the end of the line) or any run of characters without a comma.  The loops
+# are possessive and unrolled, so a field thousands of characters long is
+# matched without deep backtracking.
+FIELD_PATTERN = r'\G(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 REASONS = ["field_count", "bad_id", "bad_year", "bad_date"]
 
@@ -83,7 +85,7 @@ def _prepared(lines: DataFrame) -> DataFrame:
 
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
-    value = F.when(field.rlike(r'^"(?:[^"]|"")*"$'), inner).otherwise(field)
+    value = F.when(field.rlike(r'^"[^"]*+(?:""[^"]*+)*+"$'), inner).otherwise(field)
     return F.when(value != F.lit(""), value)
 
 
