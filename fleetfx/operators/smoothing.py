@@ -1,8 +1,8 @@
 """Smoothing, cleaning and forecasting of rate series.
 
-The recursive or iterative steps run per group in pandas through
-``applyInPandas``; Spark first reduces the quotes to the small per-day or
-per-group inputs and does the grouping shuffle.
+The EWMA recursion runs per code in pandas through ``applyInPandas`` on the
+small per-day table of closes; clipping and forecasting are built-in Spark
+aggregates.
 """
 
 from __future__ import annotations
@@ -46,76 +46,61 @@ def close_rate_ewma(quotes: DataFrame, alpha: float = 0.3) -> DataFrame:
     )
 
 
-def rate_outlier_filter(quotes: DataFrame, sigmas: float = 3.0) -> DataFrame:
+def rate_outlier_filter(quotes: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000) -> DataFrame:
     """Repeated ``sigmas``-sigma clipping of each code's quotes per day.
 
     Each round computes the mean and population standard deviation of the
     remaining rates and removes every rate further than ``sigmas`` deviations
     from the mean, until a round removes nothing.  Copies of one quote_id
-    count once; they share code and date, so they meet in the same group and
-    are dropped there without a separate shuffle.
+    count once.
+
+    The quotes are hash-partitioned by (code, date) once; every round is a
+    window aggregate over that same partitioning, so rounds add no shuffle.
+    Rounds stop when no group changes (checked with one count per round);
+    groups that converged early simply stop changing.
     """
-    rows = usable(quotes).select("code", "date", "quote_id", "rate")
-
-    def clip(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates("quote_id")
-        values = pdf["rate"].to_numpy(dtype="float64")
-        keep = np.ones(len(values), dtype=bool)
-        while True:
-            kept = values[keep]
-            mean = kept.mean()
-            std = kept.std()
-            drop = keep & (np.abs(values - mean) > sigmas * std)
-            if not drop.any():
-                break
-            keep &= ~drop
-        kept = values[keep]
-        return pd.DataFrame(
-            {
-                "code": [pdf["code"].iloc[0]],
-                "date": [pdf["date"].iloc[0]],
-                "n_kept": [int(keep.sum())],
-                "n_removed": [int((~keep).sum())],
-                "clean_mean": [float(kept.mean())],
-                "clean_std": [float(kept.std())],
-            }
+    rows = (
+        usable(quotes)
+        .groupBy("code", "date", "quote_id")
+        .agg(F.first("rate").alias("rate"))
+        .withColumn("kept", F.lit(True))
+    )
+    group = Window.partitionBy("code", "date")
+    spark = quotes.sparkSession
+    reliable = spark.sparkContext.getCheckpointDir() is not None
+    current = rows.persist()
+    for round_no in range(1, max_rounds + 1):
+        kept_rate = F.when(F.col("kept"), F.col("rate"))
+        # Two passes: deviations are taken around the very mean each rate is
+        # compared with, so a group of equal rates never loses one to rounding.
+        with_mean = current.withColumn("_mean", F.avg(kept_rate).over(group))
+        sq_dev = F.when(F.col("kept"), F.pow(F.col("rate") - F.col("_mean"), 2))
+        with_std = with_mean.withColumn("_std", F.sqrt(F.avg(sq_dev).over(group)))
+        stays = F.col("kept") & ~(
+            F.abs(F.col("rate") - F.col("_mean")) > F.lit(sigmas) * F.col("_std")
         )
-
-    return rows.groupBy("code", "date").applyInPandas(
-        clip,
-        "code string, date date, n_kept long, n_removed long, clean_mean double, clean_std double",
+        nxt = (
+            with_std.withColumn("_was", F.col("kept"))
+            .withColumn("kept", stays)
+            .drop("_mean", "_std")
+        )
+        if reliable and round_no % 8 == 0:
+            nxt = nxt.checkpoint(eager=True)
+        else:
+            nxt = nxt.persist()
+        changed = nxt.where(F.col("_was") & ~F.col("kept")).limit(1).count()
+        current.unpersist()
+        current = nxt.drop("_was")
+        if changed == 0:
+            break
+    kept_rate = F.when(F.col("kept"), F.col("rate"))
+    final = current.withColumn("_mean", F.avg(kept_rate).over(group))
+    sq_dev = F.when(F.col("kept"), F.pow(F.col("rate") - F.col("_mean"), 2))
+    return final.groupBy("code", "date").agg(
+        F.count_if(F.col("kept")).cast("bigint").alias("n_kept"),
+        F.count_if(~F.col("kept")).cast("bigint").alias("n_removed"),
+        F.first("_mean").alias("clean_mean"),
+        F.sqrt(F.avg(sq_dev)).alias("clean_std"),
     )
 
 
-def rate_forecast_next_close(quotes: DataFrame, lookback: int = 30) -> DataFrame:
-    """Next-day close of each code from a least-squares line through its last closes.
-
-    The line is fitted to the last ``lookback`` closes against their day
-    offset from the latest close and read one day later; with a single close
-    the forecast is that close.  Everything is built-in aggregation.
-    """
-    closes = daily_closes(quotes).select("code", "date", "close_rate")
-    w = Window.partitionBy("code").orderBy(F.desc("date"))
-    recent = closes.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= lookback)
-    last_date = F.max("date").over(Window.partitionBy("code"))
-    points = recent.select(
-        "code", "date", "close_rate", F.datediff("date", last_date).cast("double").alias("x")
-    )
-    fit = points.groupBy("code").agg(
-        F.max("date").alias("last_date"),
-        F.max_by("close_rate", "date").alias("last_close"),
-        F.count(F.lit(1)).cast("bigint").alias("n_points"),
-        F.regr_slope("close_rate", "x").alias("slope"),
-        F.regr_intercept("close_rate", "x").alias("intercept"),
-    )
-    forecast = F.when(
-        F.col("slope").isNotNull(), F.col("intercept") + F.col("slope")
-    ).otherwise(F.col("last_close"))
-    return fit.select(
-        "code",
-        "last_date",
-        "last_close",
-        F.date_add("last_date", 1).alias("forecast_date"),
-        forecast.alias("forecast_close"),
-        "n_points",
-    )

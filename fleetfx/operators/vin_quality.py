@@ -34,13 +34,17 @@ def vin_quality_report(incidents: DataFrame) -> DataFrame:
 def vin_check_digit_validation(incidents: DataFrame) -> DataFrame:
     """Expected against actual check digit of every distinct well-formed VIN."""
     per_vin = _rows_per_vin(incidents).where(is_well_formed(F.col(VIN)))
-    expected = expected_check_digit(F.col(VIN))
-    actual = F.substring(VIN, 9, 1)
-    return per_vin.select(
+    checked = per_vin.select(
         VIN,
-        expected.alias("expected_check"),
-        actual.alias("actual_check"),
-        (expected == actual).alias("valid"),
+        expected_check_digit(F.col(VIN)).alias("expected_check"),
+        F.substring(VIN, 9, 1).alias("actual_check"),
+        "n_rows",
+    )
+    return checked.select(
+        VIN,
+        "expected_check",
+        "actual_check",
+        (F.col("expected_check") == F.col("actual_check")).alias("valid"),
         "n_rows",
     )
 
