@@ -132,9 +132,29 @@ def _decode_udf(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"status": status, "entries": entries})
 
 
+# Declared non-deterministic so the optimizer never copies the call into an
+# inferred filter: each body is decoded exactly once per query.
+_decode_once = _decode_udf.asNondeterministic()
+
+
+def _spread(snapshots: DataFrame) -> DataFrame:
+    """Spread the bodies over every core when the scan yields fewer tasks than cores.
+
+    A snapshot table has few, large rows; a small file is one scan task, and
+    decoding is the expensive step.  Large tables already arrive in many
+    splits and are left alone.
+    """
+    if snapshots.isStreaming:
+        return snapshots
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() < cores:
+        return snapshots.repartition(cores)
+    return snapshots
+
+
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``status`` and ``entries`` (array of currency, fields map, occurrences) per snapshot."""
-    decoded = snapshots.withColumn("_decoded", _decode_udf(F.col("body")))
+    decoded = _spread(snapshots).withColumn("_decoded", _decode_once(F.col("body")))
     return decoded.select(
         *[c for c in snapshots.columns],
         F.col("_decoded.status").alias("status"),
@@ -145,11 +165,9 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
 def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     """One row per distinct key of every decodable body: source, fetched_at, currency, fields."""
     decoded = decode_snapshots(snapshots.select("source", "fetched_at", "body"))
-    return decoded.where(F.col("status") == OK).select(
-        "source",
-        "fetched_at",
-        F.inline("entries"),
-    )
+    # Bodies that do not decode carry no entries, so ``inline`` drops them;
+    # filtering on the status instead would make Spark decode every body twice.
+    return decoded.select("source", "fetched_at", F.inline("entries"))
 
 
 def field(name: str) -> Column:
@@ -168,7 +186,7 @@ def snapshot_scan(snapshots: DataFrame) -> DataFrame:
 
 def typed_entries(decoded: DataFrame) -> DataFrame:
     """Typed rate rows of already decoded snapshots (see :func:`decode_snapshots`)."""
-    entries = decoded.where(F.col("status") == OK).select("source", "fetched_at", F.inline("entries"))
+    entries = decoded.select("source", "fetched_at", F.inline("entries"))
     return entries.select(
         "source",
         "fetched_at",
@@ -231,30 +249,41 @@ ENTRY_CHECKS = ["missing_rate", "bad_rate", "missing_date", "bad_date", "missing
 
 
 def snapshot_problems(snapshots: DataFrame) -> DataFrame:
-    """One row per problem the strict rules find: body problems, then entry problems."""
+    """One row per problem the strict rules find: body problems, then entry problems.
+
+    Problems are gathered into one array per snapshot and exploded once, so
+    every body is decoded a single time.
+    """
     decoded = decode_snapshots(snapshots.select("source", "fetched_at", "body"))
-    body_problems = decoded.where(F.col("status") != OK).select(
-        "source",
-        "fetched_at",
-        F.lit(None).cast("string").alias("currency"),
-        F.col("status").alias("problem"),
-    )
-    entries = decoded.where(F.col("status") == OK).select("source", "fetched_at", F.inline("entries"))
-    rate = field("rate")
-    date = field("date")
-    checks = F.array(
-        F.when(~has_field("rate"), F.lit("missing_rate")),
-        F.when(has_field("rate") & ~is_decimal_text(rate), F.lit("bad_rate")),
-        F.when(~has_field("date"), F.lit("missing_date")),
-        F.when(has_field("date") & feed_date(date).isNull(), F.lit("bad_date")),
-        F.when(~has_field("name"), F.lit("missing_name")),
+
+    def entry_problems(e):
+        fields = e["fields"]
+
+        def has(name):
+            return F.coalesce(F.map_contains_key(fields, F.lit(name)), F.lit(False))
+
+        def value(name):
+            return F.try_element_at(fields, F.lit(name))
+
+        checks = F.array(
+            F.when(~has("rate"), F.lit("missing_rate")),
+            F.when(has("rate") & ~is_decimal_text(value("rate")), F.lit("bad_rate")),
+            F.when(~has("date"), F.lit("missing_date")),
+            F.when(has("date") & feed_date(value("date")).isNull(), F.lit("bad_date")),
+            F.when(~has("name"), F.lit("missing_name")),
+        )
+        names = F.concat(
+            F.array_repeat(F.lit("repeated_key"), e["occurrences"] - 1), F.array_compact(checks)
+        )
+        return F.transform(names, lambda p: F.struct(e["currency"].alias("currency"), p.alias("problem")))
+
+    body_problem = F.array(
+        F.struct(F.lit(None).cast("string").alias("currency"), F.col("status").alias("problem"))
     )
-    repeats = F.array_repeat(F.lit("repeated_key"), F.col("occurrences") - 1)
-    problems = F.concat(repeats, F.array_compact(checks))
-    entry_problems = entries.select(
-        "source", "fetched_at", "currency", F.explode(problems).alias("problem")
+    problems = F.when(F.col("status") != F.lit(OK), body_problem).otherwise(
+        F.flatten(F.transform("entries", entry_problems))
     )
-    return body_problems.unionByName(entry_problems)
+    return decoded.select("source", "fetched_at", F.inline(problems))
 
 
 def usable_body(status: Column, entries: Column) -> Column:
