@@ -104,3 +104,35 @@ def rate_outlier_filter(quotes: DataFrame, sigmas: float = 3.0, max_rounds: int
     )
 
 
+def rate_forecast_next_close(quotes: DataFrame, lookback: int = 30) -> DataFrame:
+    """Next-day close of each code from a least-squares line through its last closes.
+
+    The line is fitted to the last ``lookback`` closes against their day
+    offset from the latest close and read one day later; with a single close
+    the forecast is that close.  Everything is built-in aggregation.
+    """
+    closes = daily_closes(quotes).select("code", "date", "close_rate")
+    w = Window.partitionBy("code").orderBy(F.desc("date"))
+    recent = closes.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= lookback)
+    last_date = F.max("date").over(Window.partitionBy("code"))
+    points = recent.select(
+        "code", "date", "close_rate", F.datediff("date", last_date).cast("double").alias("x")
+    )
+    fit = points.groupBy("code").agg(
+        F.max("date").alias("last_date"),
+        F.max_by("close_rate", "date").alias("last_close"),
+        F.count(F.lit(1)).cast("bigint").alias("n_points"),
+        F.regr_slope("close_rate", "x").alias("slope"),
+        F.regr_intercept("close_rate", "x").alias("intercept"),
+    )
+    forecast = F.when(
+        F.col("slope").isNotNull(), F.col("intercept") + F.col("slope")
+    ).otherwise(F.col("last_close"))
+    return fit.select(
+        "code",
+        "last_date",
+        "last_close",
+        F.date_add("last_date", 1).alias("forecast_date"),
+        forecast.alias("forecast_close"),
+        "n_points",
+    )

@@ -381,3 +381,21 @@ def test_sample_is_repeatable_and_within_bounds(spark, tables_dir):
         n = sum(1 for r in rows if (r["incident_type"] == "A") == is_acc)
         kept = sum(1 for r in a if (r[1] == "A") == is_acc)
         assert abs(kept - f * n) <= 4 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_forecast_follows_a_straight_line(spark):
+    from fleetfx.operators.smoothing import rate_forecast_next_close
+    from fleetfx.schemas import QUOTES
+
+    # Made-up quotes: one code rising by 0.5 a day, one code with a single close.
+    base = dt.datetime(2024, 1, 1, 12, 0)
+    rows = [
+        ("lin", "LIN", 10.0 + 0.5 * i, (base + dt.timedelta(days=i)).date(), "Line",
+         base + dt.timedelta(days=i), i, "test://feed", base + dt.timedelta(days=i, seconds=5))
+        for i in range(10)
+    ]
+    rows.append(("one", "ONE", 3.0, base.date(), "One", base, 100, "test://feed", base))
+    out = {r.code: r for r in rate_forecast_next_close(spark.createDataFrame(rows, QUOTES)).collect()}
+    assert math.isclose(out["LIN"].forecast_close, 15.0, rel_tol=1e-9)
+    assert out["LIN"].forecast_date == dt.date(2024, 1, 11)
+    assert out["ONE"].forecast_close == 3.0 and out["ONE"].n_points == 1
