@@ -97,11 +97,11 @@ def daily_ohlc_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_rates(spark: SparkSession, tables_dir: str, base_code: str | None = None) -> DataFrame:
     """Cross rates against ``base_code``; by default the listed currency with the smallest numeric code."""
     quotes = _quotes(spark, tables_dir)
-    base = F.lit(base_code) if base_code is not None else default_base_code(spark, tables_dir)
+    base = F.lit(base_code) if base_code is not None else _default_base_code(spark, tables_dir)
     return q.cross_rates(quotes, base)
 
 
-def default_base_code(spark: SparkSession, tables_dir: str):
+def _default_base_code(spark: SparkSession, tables_dir: str):
     """Scalar subquery: the listed code with the smallest numeric code (ties by code)."""
     currencies = _currencies(spark, tables_dir)
     return currencies.orderBy("numeric_code", "code").select("code").limit(1).scalar()
