@@ -388,3 +388,31 @@ def repair_after_accident(incidents: DataFrame, horizon_days: int = 30) -> DataF
         matched["i"].alias("repair_id"),
         F.datediff(matched["d"], F.col("incident_date")).alias("days_to_repair"),
     )
+
+
+def incidents_keyed(incidents: DataFrame) -> DataFrame:
+    """Each record split into its VIN and a struct of the other seven fields."""
+    return incidents.select(VIN, F.struct(*RECORD_FIELDS).alias("record"))
+
+
+def donor_rows(incidents: DataFrame) -> DataFrame:
+    """Records that can donate: both make and year present."""
+    return incidents.where(donor_candidate())
+
+
+def accident_rows(incidents: DataFrame) -> DataFrame:
+    """Records of type exactly ``A``."""
+    return incidents.where(is_accident())
+
+
+def make_year_labels(incidents: DataFrame) -> DataFrame:
+    """The ``make-year`` label of every usable vehicle."""
+    vehicles = resolved_vehicles(incidents)
+    return vehicles.select(VIN, make_year_label(F.col("make"), F.col("year")).alias("make_year"))
+
+
+def accident_report_lines(report: DataFrame) -> DataFrame:
+    """One ``make_year,accident_count`` text line per report row."""
+    return report.select(
+        F.concat_ws(",", "make_year", F.col("accident_count").cast("string")).alias("value")
+    )

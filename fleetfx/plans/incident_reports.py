@@ -123,3 +123,23 @@ def incidents_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of incident CSV lines that do not parse."""
     return incident_csv.incident_line_rejects(_lines(spark, tables_dir))
+
+
+def incidents_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.incidents_keyed(_incidents(spark, tables_dir))
+
+
+def donor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.donor_rows(_incidents(spark, tables_dir))
+
+
+def accident_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.accident_rows(_incidents(spark, tables_dir))
+
+
+def make_year_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.make_year_labels(_incidents(spark, tables_dir))
+
+
+def accident_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.accident_report_lines(accidents_per_vehicle(spark, tables_dir))

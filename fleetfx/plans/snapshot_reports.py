@@ -34,6 +34,14 @@ def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.snapshot_problems(_snapshots(spark, tables_dir))
 
 
+def quote_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snap.quote_fields(_snapshots(spark, tables_dir))
+
+
+def snapshot_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snap.snapshot_flatten(_snapshots(spark, tables_dir))
+
+
 def quote_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = snap.snapshot_entries(_snapshots(spark, tables_dir))
     text = snap.field("date")

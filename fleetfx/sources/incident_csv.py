@@ -166,3 +166,33 @@ def split_valid_and_rejects_from(classified: DataFrame) -> tuple[DataFrame, Data
 def read_incident_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed incidents from a folder of headerless CSV files."""
     return parse_incident_lines(read_incident_lines(spark, folder))
+
+
+def name_incident_columns(df: DataFrame) -> DataFrame:
+    """Name a positional eight-column frame with the incident column names.
+
+    Any other column count is an error: positions would no longer mean the
+    same fields.
+    """
+    if len(df.columns) != len(INCIDENT_COLUMNS):
+        raise ValueError(
+            f"expected {len(INCIDENT_COLUMNS)} positional columns, found {len(df.columns)}"
+        )
+    return df.toDF(*INCIDENT_COLUMNS)
+
+
+def read_incident_csv_positional(spark: SparkSession, folder: str, infer_schema: bool = False) -> DataFrame:
+    """Spark's own CSV reader over the folder, columns named by position.
+
+    With ``infer_schema`` the reader makes an extra pass to guess types, as
+    a quick look at unknown files; otherwise every field stays text.  Lines
+    that do not fit are kept by the reader's permissive mode, so this is for
+    inspection; :func:`read_incident_csv` is the checked, typed path.
+    """
+    reader = (
+        spark.read.option("header", "false")
+        .option("recursiveFileLookup", "true")
+        .option("inferSchema", "true" if infer_schema else "false")
+        .option("escape", '"')
+    )
+    return name_incident_columns(reader.csv(folder))

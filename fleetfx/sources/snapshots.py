@@ -198,6 +198,31 @@ def typed_entries(decoded: DataFrame) -> DataFrame:
     )
 
 
+# Fields the rate table is built from.
+QUOTE_FIELDS = ["code", "rate", "date", "name"]
+
+
+def quote_fields(snapshots: DataFrame) -> DataFrame:
+    """Each entry's code, rate, date and name, whichever exist, as a map of text."""
+    entries = snapshot_entries(snapshots)
+    keep = F.map_filter(F.col("fields"), lambda k, v: k.isin(*QUOTE_FIELDS))
+    return entries.select("source", "fetched_at", "currency", keep.alias("fields"))
+
+
+def snapshot_flatten(snapshots: DataFrame) -> DataFrame:
+    """One row per currency per snapshot, the entry's rate fields as text columns."""
+    entries = snapshot_entries(snapshots)
+    return entries.select(
+        "source",
+        "fetched_at",
+        "currency",
+        field("code").alias("code"),
+        field("rate").alias("rate_text"),
+        field("date").alias("date_text"),
+        field("name").alias("name"),
+    )
+
+
 def normalize_rates(snapshots: DataFrame) -> DataFrame:
     """The typed rate table: one row per currency per snapshot, dirty values null.
 
