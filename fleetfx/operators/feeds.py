@@ -106,7 +106,7 @@ def exact_percentiles(values: DataFrame, group: str, value: str, percents: list[
 
 def quote_latency_percentiles(quotes: DataFrame) -> DataFrame:
     """Exact median and 99th-percentile delivery delay (microseconds) per source."""
-    once = quotes.select("quote_id", "source", "quoted_at", "received_at").dropDuplicates(["quote_id"])
+    once = quotes.select("quote_id", "source", "quoted_at", "received_at").distinct()
     delays = once.select("source", delay_micros().alias("delay_us"))
     pct = exact_percentiles(delays, "source", "delay_us", [50, 99])
     return pct.select(

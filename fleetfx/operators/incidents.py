@@ -345,14 +345,16 @@ def repair_after_accident(incidents: DataFrame, horizon_days: int = 30) -> DataF
     then finds the next repair in one pass.
     """
     keep = F.col(VIN).isNotNull() & F.col("incident_date").isNotNull()
-    rows = incidents.where(keep & (is_accident() | is_repair())).distinct()
+    rows = incidents.where(keep & (is_accident() | is_repair()))
     period = F.floor(F.unix_date("incident_date") / F.lit(horizon_days)).cast("bigint")
+    others = [c for c in INCIDENT_COLUMNS if c not in (VIN, "incident_date", "incident_id")]
     accidents = rows.where(is_accident()).select(
         VIN,
         period.alias("period"),
         F.col("incident_date"),
         F.lit(0).alias("kind"),
         F.col("incident_id"),
+        *others,
     )
     repairs = rows.where(is_repair()).select(
         VIN,
@@ -360,8 +362,15 @@ def repair_after_accident(incidents: DataFrame, horizon_days: int = 30) -> DataF
         F.col("incident_date"),
         F.lit(1).alias("kind"),
         F.col("incident_id"),
+        *others,
+    )
+    # One exchange on (VIN, period) serves both the removal of identical
+    # repeats (they share VIN and date, hence period) and the window.
+    events = (
+        accidents.unionByName(repairs)
+        .repartition(VIN, "period")
+        .dropDuplicates([VIN, "period", "incident_date", "kind", "incident_id", *others])
     )
-    events = accidents.unionByName(repairs)
     # Reverse order: later dates first; on one date repairs come before the
     # accident, so a running frame sees every repair on or after the accident.
     w = (

@@ -270,9 +270,9 @@ def delay_micros() -> Column:
 
 def late_quote_report(quotes: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """Per code and day: distinct quotes, late quotes and the worst delay in milliseconds."""
-    once = quotes.select("quote_id", "code", "date", "quoted_at", "received_at").dropDuplicates(
-        ["quote_id"]
-    )
+    # Rows sharing a quote_id are copies, so a hash distinct on the few
+    # columns used keeps one row per quote.
+    once = quotes.select("quote_id", "code", "date", "quoted_at", "received_at").distinct()
     delay = delay_micros()
     return once.groupBy("code", "date").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_quotes"),
