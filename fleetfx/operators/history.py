@@ -12,8 +12,6 @@ to the cluster's checkpoint folder and overwrites exactly those days.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +67,3 @@ def merge_into_history(batch: DataFrame, history_dir: str) -> None:
         .partitionBy(DAY)
         .parquet(history_dir)
     )
-
-
-def history_path(root: str, name: str = "rate_history") -> str:
-    return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"

@@ -253,8 +253,13 @@ def incident_dedup(incidents: DataFrame) -> DataFrame:
 
 
 def incident_id_conflicts(incidents: DataFrame) -> DataFrame:
-    """Incident ids that occur with at least two different full rows."""
-    versions = incidents.groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Incident ids that occur with at least two different full rows.
+
+    Rows are hashed on incident_id once; both the count of distinct full
+    rows and the count per id then run inside that partitioning.
+    """
+    by_id = incidents.repartition("incident_id")
+    versions = by_id.groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("incident_id")
         .agg(

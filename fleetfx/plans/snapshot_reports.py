@@ -107,7 +107,9 @@ def top_rates_per_snapshot(rates: DataFrame, n: int = 10) -> DataFrame:
     partition as the ranking, so both share one shuffle.
     """
     snap_key = ["source", "fetched_at"]
-    rows = rates.distinct()
+    # Hashing on the snapshot key once serves the removal of identical rows
+    # and both windows.
+    rows = rates.repartition(*snap_key).distinct()
     order = [
         F.desc_nulls_last("rate"),
         F.asc_nulls_last("code"),

@@ -33,6 +33,7 @@ HEADER = ",".join(INCIDENT_COLUMNS)
 # matched without deep backtracking.
 FIELD_PATTERN = r'\G(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
+# Reasons a line is quarantined, in the order they are checked.
 REASONS = ["field_count", "bad_id", "bad_year", "bad_date"]
 
 _INT = r"^[+-]?[0-9]+$"
