@@ -115,3 +115,37 @@ def quote_latency_percentiles(quotes: DataFrame) -> DataFrame:
         F.col("p50").cast("bigint").alias("p50_delay_us"),
         F.col("p99").cast("bigint").alias("p99_delay_us"),
     )
+
+
+def snapshot_coverage(snapshots: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Per decodable snapshot: listed currencies whose key is absent from the body.
+
+    The reference list is a scalar subquery producing one sorted array, so
+    each snapshot is checked with array functions and nothing is joined.
+    Keys are compared exactly, so an upper-case key does not cover its
+    currency.
+    """
+    listed = currencies.select(F.sort_array(F.collect_set("currency"))).scalar()
+    decoded = decode_snapshots(snapshots.select("source", "fetched_at", "body"))
+    keyed = decoded.where(F.col("entries").isNotNull()).select(
+        "source", "fetched_at", F.col("entries.currency").alias("present")
+    )
+    missing = F.sort_array(F.array_except(listed, F.col("present")))
+    return keyed.select(
+        "source",
+        "fetched_at",
+        F.size("present").cast("bigint").alias("n_entries"),
+        F.size(missing).cast("bigint").alias("n_missing"),
+        missing.alias("missing"),
+    )
+
+
+def feed_lag_daily(quotes: DataFrame, late_after_hours: int = 1) -> DataFrame:
+    """Per source and quote date: distinct quotes, late ones and their share."""
+    once = quotes.select("quote_id", "source", "date", "quoted_at", "received_at").distinct()
+    late = delay_micros() > F.lit(late_after_hours * 3_600_000_000)
+    agg = once.groupBy("source", "date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_quotes"),
+        F.count_if(late).cast("bigint").alias("n_late"),
+    )
+    return agg.withColumn("late_share", F.col("n_late") / F.col("n_quotes"))

@@ -430,3 +430,37 @@ def accident_report_lines(report: DataFrame) -> DataFrame:
     return report.select(
         F.concat_ws(",", "make_year", F.col("accident_count").cast("string")).alias("value")
     )
+
+
+def make_year_drift(incidents: DataFrame) -> DataFrame:
+    """Vehicles whose later complete records carry a make or year other than the donor's.
+
+    One row per VIN (non-null) with at least one such record: the donor's
+    make and year, the first disagreeing record (smallest incident_id, ties
+    by make then year) and how many complete records disagree.  It sizes how
+    often the first-donor rule hides a correction.
+    """
+    complete = incidents.where(F.col(VIN).isNotNull() & donor_candidate()).select(
+        VIN, "incident_id", "make", "year"
+    )
+    donors = vehicle_donors(complete).select(
+        VIN, F.col("make").alias("donor_make"), F.col("year").alias("donor_year")
+    )
+    differs = (F.col("make") != F.col("donor_make")) | (F.col("year") != F.col("donor_year"))
+    drift = complete.join(donors, VIN).where(differs)
+    return (
+        drift.groupBy(VIN, "donor_make", "donor_year")
+        .agg(
+            F.min(F.struct("incident_id", "make", "year")).alias("first"),
+            F.count(F.lit(1)).cast("bigint").alias("n_disagreeing"),
+        )
+        .select(
+            VIN,
+            "donor_make",
+            "donor_year",
+            F.col("first.incident_id").alias("first_incident_id"),
+            F.col("first.make").alias("first_make"),
+            F.col("first.year").alias("first_year"),
+            "n_disagreeing",
+        )
+    )

@@ -143,3 +143,7 @@ def make_year_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accident_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.accident_report_lines(accidents_per_vehicle(spark, tables_dir))
+
+
+def incident_make_year_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.make_year_drift(_incidents(spark, tables_dir))

@@ -179,3 +179,7 @@ def code_rate_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "quote_id",
         F.when(F.col("code").isNotNull(), F.create_map("code", "rate")).alias("code_rate"),
     )
+
+
+def quote_feed_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_lag_daily(_quotes(spark, tables_dir))

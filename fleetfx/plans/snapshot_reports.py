@@ -137,3 +137,8 @@ def rates_feed_fetch(spark: SparkSession, tables_dir: str, timeout: float = 5.0)
 
     endpoints = read_table(spark, tables_dir, "feed_endpoints").select("url", "active").distinct()
     return fetch_feeds(endpoints, timeout=timeout, active_only=False)
+
+
+def rate_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    currencies = read_table(spark, tables_dir, "currencies")
+    return feeds.snapshot_coverage(_snapshots(spark, tables_dir), currencies)

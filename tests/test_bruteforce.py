@@ -399,3 +399,26 @@ def test_forecast_follows_a_straight_line(spark):
     assert math.isclose(out["LIN"].forecast_close, 15.0, rel_tol=1e-9)
     assert out["LIN"].forecast_date == dt.date(2024, 1, 11)
     assert out["ONE"].forecast_close == 3.0 and out["ONE"].n_points == 1
+
+
+@pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
+def test_rate_snapshot_coverage(spark, tables):
+    listed = sorted({r["currency"] for r in rows_of(tables, "currencies")})
+    expected = []
+    for r in rows_of(tables, "rate_snapshots"):
+        body = r["body"]
+        if body is None or not body.strip():
+            continue
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        missing = sorted(set(listed) - set(obj))
+        expected.append(
+            (r["source"], r["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None),
+             len(obj), len(missing), tuple(missing))
+        )
+    got = [tuple(r[:4]) + (tuple(r[4]),) for r in sr.rate_snapshot_coverage(spark, tables).collect()]
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
