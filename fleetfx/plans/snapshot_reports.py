@@ -19,36 +19,44 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw snapshot bodies decoded to one row per currency entry, every field as text."""
     return snap.snapshot_scan(_snapshots(spark, tables_dir))
 
 
 def rates_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed rate table from raw snapshots, dirty values null."""
     return snap.normalize_rates(_snapshots(spark, tables_dir))
 
 
 def quote_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's code, rate text and date text, for entries that have all three."""
     return snap.quote_triples(_snapshots(spark, tables_dir), strict=False)
 
 
 def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every problem the strict rate rules find in the raw snapshots."""
     return snap.snapshot_problems(_snapshots(spark, tables_dir))
 
 
 def quote_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's code, rate, date and name fields, whichever exist."""
     return snap.quote_fields(_snapshots(spark, tables_dir))
 
 
 def snapshot_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per currency per snapshot, the rate fields as text columns."""
     return snap.snapshot_flatten(_snapshots(spark, tables_dir))
 
 
 def quote_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's feed date text and the calendar date written in it."""
     entries = snap.snapshot_entries(_snapshots(spark, tables_dir))
     text = snap.field("date")
     return entries.select("currency", text.alias("date_text"), feed_date(text).alias("date"))
 
 
 def quote_dates_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's feed date as yyyy-MM-dd text."""
     entries = snap.snapshot_entries(_snapshots(spark, tables_dir))
     text = snap.field("date")
     return entries.select(
@@ -57,12 +65,14 @@ def quote_dates_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rates_as_double(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's rate text and its value as a double."""
     entries = snap.snapshot_entries(_snapshots(spark, tables_dir))
     text = snap.field("rate")
     return entries.select("currency", text.alias("rate_text"), rate_as_double(text).alias("rate"))
 
 
 def rates_as_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's rate text as an exact decimal(28,14)."""
     entries = snap.snapshot_entries(_snapshots(spark, tables_dir))
     text = snap.field("rate")
     return entries.select(
@@ -87,14 +97,17 @@ def recast_rates(triples: DataFrame) -> DataFrame:
 
 
 def code_rate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and typed rate of every decoded entry."""
     return snap.normalize_rates(_snapshots(spark, tables_dir)).select("code", "rate")
 
 
 def snapshot_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot bodies stored more than once, by SHA-256."""
     return feeds.snapshot_duplicates(_snapshots(spark, tables_dir))
 
 
 def feed_endpoint_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed endpoint: snapshots, unusable bodies, last answer and last good answer."""
     endpoints = read_table(spark, tables_dir, "feed_endpoints")
     return feeds.feed_endpoint_health(endpoints, _snapshots(spark, tables_dir))
 
@@ -140,5 +153,6 @@ def rates_feed_fetch(spark: SparkSession, tables_dir: str, timeout: float = 5.0)
 
 
 def rate_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, listed currencies missing from the body."""
     currencies = read_table(spark, tables_dir, "currencies")
     return feeds.snapshot_coverage(_snapshots(spark, tables_dir), currencies)
