@@ -25,14 +25,17 @@ def is_well_formed(vin: Column) -> Column:
 
 
 def expected_check_digit(vin: Column) -> Column:
-    """The check character a well-formed VIN should carry: ``0``-``9`` or ``X`` for 10."""
-    digits = F.translate(vin, VIN_LETTERS, VIN_LETTER_VALUES)
-    total = None
-    for pos, weight in enumerate(VIN_WEIGHTS, start=1):
-        if weight == 0:
-            continue
-        term = F.substring(digits, pos, 1).cast("int") * F.lit(weight)
-        total = term if total is None else total + term
+    """The check character a well-formed VIN should carry: ``0``-``9`` or ``X`` for 10.
+
+    Letters become digits by transliteration; the weighted sum is one
+    ``aggregate`` over the 17 positions, a compact expression that compiles
+    quickly.  Characters that are not digits after transliteration count as
+    null, so the expression never fails on a malformed VIN.
+    """
+    digits = F.split(F.translate(vin, VIN_LETTERS, VIN_LETTER_VALUES), "")
+    weights = F.array(*[F.lit(w) for w in VIN_WEIGHTS])
+    products = F.zip_with(digits, weights, lambda d, w: d.try_cast("int") * w)
+    total = F.aggregate(products, F.lit(0), lambda acc, x: acc + x)
     rem = total % F.lit(11)
     return F.when(rem == 10, F.lit("X")).otherwise(rem.cast("string"))
 
