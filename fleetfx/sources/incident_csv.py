@@ -128,10 +128,12 @@ def _typed(classified: DataFrame) -> DataFrame:
     cols = []
     for i, f in enumerate(INCIDENTS.fields, start=1):
         value = _field(i)
+        # Valid lines were checked field by field; the lenient forms keep the
+        # typing safe however the optimizer orders the check and the cast.
         if f.name == "incident_date":
-            value = F.to_date(value, "yyyy-MM-dd")
+            value = F.try_to_date(value, F.lit("yyyy-MM-dd"))
         else:
-            value = value.cast(f.dataType)
+            value = value.try_cast(f.dataType)
         cols.append(value.alias(f.name))
     return classified.select("file_name", "line_no", *cols)
 
