@@ -131,7 +131,7 @@ def _typed(classified: DataFrame) -> DataFrame:
         # Valid lines were checked field by field; the lenient forms keep the
         # typing safe however the optimizer orders the check and the cast.
         if f.name == "incident_date":
-            value = F.try_to_date(value, F.lit("yyyy-MM-dd"))
+            value = F.try_to_date(value, "yyyy-MM-dd")
         else:
             value = value.try_cast(f.dataType)
         cols.append(value.alias(f.name))
