@@ -188,13 +188,19 @@ def run_quote_days(
     spark: SparkSession,
     landing_dir: str,
     output_dir: str,
-    state_dir: str,
+    state_dir: str | None,
     checkpoint_dir: str,
     lateness_hours: int = 24,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream landed quote files (parquet) through the day state (see the module description)."""
+    """Stream landed quote files (parquet) through the day state (see the module description).
+
+    The day state lives in ``state_dir``, by default ``<checkpoint_dir>/day_state``,
+    so that progress and state are kept and moved together.
+    """
+    if state_dir is None:
+        state_dir = default_state_dir(checkpoint_dir)
     quotes = (
         spark.readStream.schema(QUOTES)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -214,6 +220,10 @@ def run_quote_days(
     return query
 
 
+def default_state_dir(checkpoint_dir: str) -> str:
+    return f"{checkpoint_dir.rstrip('/')}/day_state"
+
+
 def read_quote_days(spark: SparkSession, output_dir: str, state_dir: str | None = None) -> DataFrame:
     """Current per-(code, date) result: appended finished days, plus open days when ``state_dir`` is given.
 
