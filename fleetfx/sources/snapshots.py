@@ -223,22 +223,45 @@ def snapshot_flatten(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def normalize_rates(snapshots: DataFrame) -> DataFrame:
-    """The typed rate table: one row per currency per snapshot, dirty values null.
+def normalize_rates(snapshots: DataFrame, strict: bool = False) -> DataFrame:
+    """The typed rate table: one row per currency per snapshot.
 
     ``rate`` is a JSON number or numeric text as a double; ``date`` is the
     calendar date written in the feed's date text, the same in every session
-    time zone.
+    time zone.  Leniently (the default) dirty values become nulls and bodies
+    that do not decode give no rows.  With ``strict=True`` the job fails on
+    the first body that does not decode and on the first entry with a
+    missing, null or non-numeric rate, an unreadable date or no name field;
+    a null name or code still passes.
     """
-    entries = snapshot_entries(snapshots)
+    if not strict:
+        return typed_entries(decode_snapshots(snapshots.select("source", "fetched_at", "body")))
+    decoded = decode_snapshots(snapshots.select("source", "fetched_at", "body"))
+    body_failure = F.raise_error(
+        F.concat(F.lit("snapshot body is "), F.col("status"), F.lit(": "), F.col("source"))
+    )
+    checked = decoded.select(
+        "source",
+        "fetched_at",
+        F.when(F.col("status") == F.lit(OK), F.col("entries"))
+        .otherwise(body_failure.cast(decoded.schema["entries"].dataType))
+        .alias("entries"),
+    )
+    entries = checked.select("source", "fetched_at", F.inline("entries"))
+    rate = rate_as_double(field("rate"))
+    date = feed_date(field("date"))
+
+    def fail(what):
+        return F.raise_error(F.concat(F.lit(f"snapshot entry has {what}: "), F.col("currency")))
+
     return entries.select(
         "source",
         "fetched_at",
         "currency",
         field("code").alias("code"),
-        rate_as_double(field("rate")).alias("rate"),
-        feed_date(field("date")).alias("date"),
-        field("name").alias("name"),
+        F.when(rate.isNotNull(), rate).otherwise(fail("no usable rate").cast("double")).alias("rate"),
+        F.when(date.isNotNull(), date).otherwise(fail("no readable date").cast("date")).alias("date"),
+        F.when(has_field("name"), field("name")).otherwise(fail("no name").cast("string")).alias("name"),
     )
 
 

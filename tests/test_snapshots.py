@@ -117,3 +117,24 @@ def test_strict_triples_fail_on_missing_field(spark):
     with pytest.raises(Exception, match="lacks code, rate or date"):
         snap.quote_triples(_snapshots(spark, body), strict=True).collect()
     assert snap.quote_triples(_snapshots(spark, body), strict=False).count() == 0
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<html>503</html>",
+        '{"a": {"code": "A", "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "x"}}',
+        '{"a": {"code": "A", "rate": "n/a", "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "x"}}',
+        '{"a": {"code": "A", "rate": 1, "date": "Fri, 30 Feb 2024 10:00:00 GMT", "name": "x"}}',
+        '{"a": {"code": "A", "rate": 1, "date": "Mon, 26 Aug 2024 23:57:21 GMT"}}',
+    ],
+)
+def test_strict_normalize_fails_on_dirty_input(spark, body):
+    with pytest.raises(Exception, match="snapshot (body|entry)"):
+        snap.normalize_rates(_snapshots(spark, body), strict=True).collect()
+
+
+def test_strict_normalize_accepts_clean_input_and_null_name(spark):
+    body = '{"a": {"code": null, "rate": 2, "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": null}}'
+    rows = snap.normalize_rates(_snapshots(spark, body, BODY), strict=True).collect()
+    assert len(rows) == 5
