@@ -7,9 +7,9 @@ quotes are ignored for the close and the range but counted.
 
 Per micro-batch, inside ``foreachBatch``:
 
-1. The batch is cut into key ranges in arrival order.  Each range's maximum
-   ``quoted_at`` and an exclusive running maximum over the ranges (a table of
-   one row per range) give every quote the maximum over everything read
+1. The batch is cut into spans of arrival time.  Each span's maximum
+   ``quoted_at`` and an exclusive running maximum over the spans (a table of
+   one row per span) give every quote the maximum over everything read
    before it, together with the maximum carried from earlier batches: an
    exact, distributed prefix scan.
 2. On-time usable quotes update the open days' state (close, low, high);
@@ -56,18 +56,25 @@ def _previous_version(spark: SparkSession, path: str, batch_id: int, schema: str
 
 
 def _with_prefix_max(rows: DataFrame, carried_max, ranges: int) -> DataFrame:
-    """Add ``seen_max``: the greatest quoted_at of all quotes read before each row."""
-    ordered = rows.repartitionByRange(ranges, "received_at", "quote_id").withColumn(
-        "_range", F.spark_partition_id()
-    )
+    """Add ``seen_max``: the greatest quoted_at of all quotes read before each row.
+
+    Rows are cut into ``ranges`` equal spans of received_at (a column, so one
+    hash exchange on it serves both the per-range maximum and the running
+    window inside each range); the spans are ordered like the stream.
+    """
+    micros = F.unix_micros("received_at")
+    lo = rows.select(F.min(micros)).scalar()
+    hi = rows.select(F.max(micros)).scalar()
+    span = F.width_bucket(micros, lo, hi + F.lit(1), F.lit(ranges))
+    ordered = rows.withColumn("_range", span).repartition("_range")
     per_range = ordered.groupBy("_range").agg(F.max("quoted_at").alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
     within = Window.partitionBy("_range").orderBy("received_at", "quote_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    scanned = ordered.join(F.broadcast(offsets), "_range").withColumn(
-        "_before_row", F.max("quoted_at").over(within)
+    scanned = ordered.withColumn("_before_row", F.max("quoted_at").over(within)).join(
+        F.broadcast(offsets), "_range"
     )
     seen = F.greatest(F.col("_before_row"), F.col("_before_range"), carried_max)
     return scanned.withColumn("seen_max", seen).drop("_range", "_before_row", "_before_range")
