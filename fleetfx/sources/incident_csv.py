@@ -187,15 +187,20 @@ def name_incident_columns(df: DataFrame) -> DataFrame:
 def read_incident_csv_positional(spark: SparkSession, folder: str, infer_schema: bool = False) -> DataFrame:
     """Spark's own CSV reader over the folder, columns named by position.
 
-    With ``infer_schema`` the reader makes an extra pass to guess types, as
-    a quick look at unknown files; otherwise every field stays text.  Lines
+    With ``infer_schema`` the reader makes an extra pass to guess types and
+    the column count, as a quick look at unknown files; otherwise the eight
+    positions are read as text with a fixed schema.  Lines
     that do not fit are kept by the reader's permissive mode, so this is for
     inspection; :func:`read_incident_csv` is the checked, typed path.
     """
     reader = (
         spark.read.option("header", "false")
         .option("recursiveFileLookup", "true")
-        .option("inferSchema", "true" if infer_schema else "false")
         .option("escape", '"')
     )
+    if infer_schema:
+        reader = reader.option("inferSchema", "true")
+    else:
+        positional = ", ".join(f"_c{i} string" for i in range(len(INCIDENT_COLUMNS)))
+        reader = reader.schema(positional)
     return name_incident_columns(reader.csv(folder))
