@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfx.schemas import INCIDENT_COLUMNS, INCIDENTS
+from fleetfx.sources.parallel import spread_small_scan
 
 HEADER = ",".join(INCIDENT_COLUMNS)
 
@@ -86,13 +87,27 @@ def _prepared(lines: DataFrame) -> DataFrame:
 
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
-    value = F.when(field.rlike(r'^"[^"]*+(?:""[^"]*+)*+"$'), inner).otherwise(field)
+    quoted = (
+        F.startswith(field, F.lit('"'))
+        & F.endswith(field, F.lit('"'))
+        & (F.length(field) >= 2)
+        & field.rlike(r'^"[^"]*+(?:""[^"]*+)*+"$')
+    )
+    value = F.when(quoted, inner).otherwise(field)
     return F.when(value != F.lit(""), value)
 
 
 def _split(prepared: DataFrame) -> DataFrame:
-    raw = F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1)
-    return prepared.withColumn("_fields", F.transform(raw, _unquote))
+    """Split into fields; lines without a double quote take a plain comma split."""
+    text = F.col("_text")
+    tokenized = F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), _unquote)
+    plain = F.transform(F.split(text, ",", -1), lambda f: F.when(f != F.lit(""), f))
+    fields = F.when(F.contains(text, F.lit('"')), tokenized).otherwise(plain)
+    # Guarding the split with the (always non-negative) partition id makes
+    # it non-deterministic, so the optimizer computes it once here instead of
+    # inlining the whole tokenizer into every filter on the checks.
+    once = F.when(F.spark_partition_id() >= 0, fields)
+    return prepared.withColumn("_fields", once)
 
 
 def _field(i: int) -> Column:
@@ -120,7 +135,7 @@ def _checks() -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-skipped lines with their split fields and ``reason`` (null when valid)."""
-    prepared = _prepared(lines).where(~F.col("_skip"))
+    prepared = _prepared(spread_small_scan(lines)).where(~F.col("_skip"))
     return _split(prepared).withColumn("reason", _checks())
 
 

@@ -1,0 +1,21 @@
+"""Parallelism of small scans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer tasks than cores.
+
+    A small file is a single scan task; when the per-row work is expensive
+    (JSON decoding, regular-expression parsing) one round-robin shuffle of
+    the rows lets every core take part.  Large inputs already arrive in many
+    splits and are returned unchanged, as are streaming frames.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 )
 
 from fleetfx.functions.feed_text import feed_date, is_decimal_text, rate_as_double
+from fleetfx.sources.parallel import spread_small_scan
 
 from fleetfx._shipping import ship_by_value
 
@@ -137,24 +138,9 @@ def _decode_udf(bodies: pd.Series) -> pd.DataFrame:
 _decode_once = _decode_udf.asNondeterministic()
 
 
-def _spread(snapshots: DataFrame) -> DataFrame:
-    """Spread the bodies over every core when the scan yields fewer tasks than cores.
-
-    A snapshot table has few, large rows; a small file is one scan task, and
-    decoding is the expensive step.  Large tables already arrive in many
-    splits and are left alone.
-    """
-    if snapshots.isStreaming:
-        return snapshots
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() < cores:
-        return snapshots.repartition(cores)
-    return snapshots
-
-
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``status`` and ``entries`` (array of currency, fields map, occurrences) per snapshot."""
-    decoded = _spread(snapshots).withColumn("_decoded", _decode_once(F.col("body")))
+    decoded = spread_small_scan(snapshots).withColumn("_decoded", _decode_once(F.col("body")))
     return decoded.select(
         *[c for c in snapshots.columns],
         F.col("_decoded.status").alias("status"),

@@ -69,3 +69,11 @@ def test_no_python_in_jvm_reports(spark, tables_dir, report):
 def test_snapshot_bodies_decoded_once(spark, tables_dir):
     text = plan(sr.rates_normalize(spark, tables_dir))
     assert text.count("ArrowEvalPython") == 1
+
+
+def test_csv_tokenizer_runs_once(spark, tables_dir):
+    from fleetfx.sources import incident_csv
+
+    lines = spark.read.parquet(f"{tables_dir}/incident_csv.parquet")
+    for build in (incident_csv.parse_incident_lines, incident_csv.incident_line_rejects):
+        assert plan(build(lines)).count("regexp_extract_all") == 1
