@@ -68,7 +68,7 @@ def _fetcher(timeout: float, max_bytes: int):
 def fetch_feeds(
     endpoints: DataFrame,
     timeout: float = 10.0,
-    max_bytes: int = 8 << 20,
+    max_bytes: int = 64 << 20,
     active_only: bool = True,
     parallelism: int | None = None,
 ) -> DataFrame:
@@ -76,7 +76,9 @@ def fetch_feeds(
 
     URLs are spread over ``parallelism`` tasks (default: one per URL up to the
     session's default parallelism), so slow endpoints do not queue behind
-    each other.  Non-2xx answers keep their status and carry no body.
+    each other.  Non-2xx answers keep their status and carry no body; a
+    body larger than ``max_bytes`` is reported as an error row rather than
+    stored cut short.
     """
     urls = endpoints
     if active_only:

@@ -46,7 +46,10 @@ def read_incident_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_name`` is the file's path relative to ``folder``.  Each file is
     read whole and split into lines, which keeps exact line numbers; CSV
-    batches are small files, read in parallel one task per file.
+    batches are small files, read in parallel one task per file, so a single
+    file must fit in one task's memory (and below 2 GB).  Tables that
+    already hold one row per line are parsed with
+    :func:`parse_incident_lines` without that bound.
     """
     root = folder.rstrip("/")
     files = (
