@@ -19,7 +19,7 @@ def reports():
                 yield pytest.param(fn, id=name)
 
 
-@pytest.mark.parametrize("report", reports())
+@pytest.mark.parametrize("report", list(reports()))
 def test_report_runs(spark, tables_dir, report):
     df = report(spark, tables_dir)
     schema = df.schema
