@@ -422,3 +422,99 @@ def test_rate_snapshot_coverage(spark, tables):
         )
     got = [tuple(r[:4]) + (tuple(r[4]),) for r in sr.rate_snapshot_coverage(spark, tables).collect()]
     assert sorted(got, key=_key) == sorted(expected, key=_key)
+
+
+# ---- snapshot entry reports ----------------------------------------------
+
+
+def decoded_entries(tables):
+    """Plain decode: one (row, key, fields-as-text, occurrences) per distinct key of each body."""
+    out = []
+    for r in rows_of(tables, "rate_snapshots"):
+        body = r["body"]
+        if body is None or not body.strip():
+            continue
+        try:
+            pairs = json.loads(body, object_pairs_hook=list, parse_float=str, parse_int=str, parse_constant=str)
+        except ValueError:
+            continue
+        if not isinstance(pairs, list) or (pairs and not isinstance(pairs[0], tuple)):
+            continue
+        counts = Counter(k for k, _ in pairs)
+        last = dict(pairs)
+        for key, value in last.items():
+            fields = None
+            if isinstance(value, list) and all(isinstance(p, tuple) for p in value):
+                fields = {}
+                for fk, fv in value:
+                    fields[fk] = fv if (fv is None or isinstance(fv, str)) else json.dumps(fv)
+            out.append((r, key, fields, counts[key]))
+    return out
+
+
+def _utc(ts):
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
+def test_snapshot_scan(spark, tables):
+    expected = [(r["source"], _utc(r["fetched_at"]), k, tuple(sorted((f or {}).items()))) for r, k, f, _ in decoded_entries(tables)]
+    got = [(r.source, r.fetched_at, r.currency, tuple(sorted((r.fields or {}).items()))) for r in sr.snapshot_scan(spark, tables).collect()]
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
+
+
+@pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
+def test_quote_triples_dates_and_decimals(spark, tables):
+    entries = decoded_entries(tables)
+    triples = [
+        (k, f.get("code"), f.get("rate"), f.get("date"))
+        for _, k, f, _ in entries
+        if f is not None and {"code", "rate", "date"} <= set(f)
+    ]
+    assert sorted(map(tuple, sr.quote_triples(spark, tables).collect()), key=_key) == sorted(triples, key=_key)
+    dates = [(k, (f or {}).get("date"), py_date((f or {}).get("date"))) for _, k, f, _ in entries]
+    assert sorted(map(tuple, sr.quote_dates(spark, tables).collect()), key=_key) == sorted(dates, key=_key)
+    import decimal
+
+    def dec(text):
+        if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text):
+            return None
+        q = decimal.Decimal(text).quantize(decimal.Decimal("1e-14"), rounding=decimal.ROUND_HALF_UP)
+        return None if abs(q) >= decimal.Decimal(10) ** 14 else q
+
+    decimals = [(k, (f or {}).get("rate"), dec((f or {}).get("rate"))) for _, k, f, _ in entries]
+    assert sorted(map(tuple, sr.rates_as_decimal(spark, tables).collect()), key=_key) == sorted(decimals, key=_key)
+
+
+@pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
+def test_snapshot_validation(spark, tables):
+    expected = []
+    for r in rows_of(tables, "rate_snapshots"):
+        body = r["body"]
+        key = (r["source"], _utc(r["fetched_at"]))
+        if body is None or not body.strip():
+            expected.append(key + (None, "empty"))
+            continue
+        try:
+            obj = json.loads(body, object_pairs_hook=list)
+            ok = isinstance(obj, list) and (not obj or isinstance(obj[0], tuple))
+        except ValueError:
+            ok = False
+        if not ok:
+            expected.append(key + (None, "not_json"))
+    for r, k, f, n in decoded_entries(tables):
+        key = (r["source"], _utc(r["fetched_at"]), k)
+        expected += [key + ("repeated_key",)] * (n - 1)
+        f = f or {}
+        if "rate" not in f:
+            expected.append(key + ("missing_rate",))
+        elif py_rate(f["rate"]) is None:
+            expected.append(key + ("bad_rate",))
+        if "date" not in f:
+            expected.append(key + ("missing_date",))
+        elif py_date(f["date"]) is None:
+            expected.append(key + ("bad_date",))
+        if "name" not in f:
+            expected.append(key + ("missing_name",))
+    got = [tuple(r) for r in sr.snapshot_validation(spark, tables).collect()]
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
