@@ -84,3 +84,29 @@ def test_snapshot_ingest_restart_appends_nothing(spark):
     assert read_rate_history(spark, history).count() == 2
     ingest_snapshot_files(spark, landing, history, ckpt)
     assert read_rate_history(spark, history).count() == 2
+
+
+def test_fetch_and_land_then_ingest(spark):
+    import datetime as _dt
+
+    from fleetfx.plans.jobs import fetch_and_land_job
+    from fleetfx.schemas import FEED_ENDPOINTS
+
+    folder = tempfile.mkdtemp(prefix="feed-")
+    # A made-up feed served from a local file, plus an endpoint that cannot answer.
+    feed = os.path.join(folder, "usd.json")
+    with open(feed, "w") as fh:
+        fh.write('{"aaa": {"code": "AAA", "rate": 2, "date": "Fri, 1 Mar 2024 10:00:00 GMT", "name": "A"}}')
+    endpoints = spark.createDataFrame(
+        [
+            (1, f"file://{feed}", "Local", "USD", True, _dt.date(2024, 1, 1)),
+            (2, "htps://broken.example/usd.json", "Broken", "USD", True, _dt.date(2024, 1, 1)),
+        ],
+        FEED_ENDPOINTS,
+    )
+    landing, errors, history, ckpt = _dirs("landing", "errors", "history", "ckpt")
+    assert fetch_and_land_job(endpoints, landing, errors, timeout=5) == {True: 1, False: 1}
+    ingest_snapshot_files(spark, landing, history, ckpt)
+    rows = read_rate_history(spark, history).collect()
+    assert [(r.currency, r.rate, r.date) for r in rows] == [("aaa", 2.0, _dt.date(2024, 3, 1))]
+    assert spark.read.parquet(errors).count() == 1
