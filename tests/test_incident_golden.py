@@ -10,6 +10,8 @@ from fleetfx.operators import incidents as inc
 from fleetfx.schemas import INCIDENTS
 from fleetfx.sources.incident_csv import read_incident_csv
 
+# Incident CSV rows made up for the test: two vehicles share a make and year,
+# one has two accidents, one has none.
 GOLDEN = """1,I,V1,Alder,Arc,2003,2002-03-01,first sale
 2,I,V2,Birch,Bay,2015,2014-03-01,first sale
 3,A,V1,,,,2014-06-01,front impact
@@ -24,6 +26,7 @@ GOLDEN = """1,I,V1,Alder,Arc,2003,2002-03-01,first sale
 12,A,V1,,,,2014-06-02,front impact
 """
 
+# Made-up edge cases of the donor rule, one vehicle per case.
 EDGE = """1,A,E1,,,,2020-01-01,no donor
 2,A,E2,,,,2020-01-01,accident before donor
 3,R,E2,Elm,,2010,2020-02-01,donor is a repair

@@ -26,6 +26,7 @@ def _bag(df):
 
 def test_late_donor_moves_accidents_to_the_corrected_label(spark):
     landing, table, ckpt = _dirs("landing", "table", "ckpt")
+    # Incident rows made up for the test.
     first = [
         (10, "I", "V1", "Oak", None, 2001, None, "later sale"),
         (11, "A", "V1", None, None, None, None, "accident"),
@@ -53,6 +54,7 @@ def _quote(qid, code, rate, quoted_at, received_at):
 def test_quote_days_ignore_and_count_late_quotes(spark):
     landing, out, ckpt = _dirs("landing", "out", "ckpt")
     t0 = dt.datetime(2024, 3, 1, 10, 0)
+    # Quotes made up for the test.
     first = [
         _quote(1, "AAA", 1.0, t0, t0 + dt.timedelta(seconds=5)),
         _quote(2, "AAA", 1.5, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=1, seconds=5)),
