@@ -117,7 +117,7 @@ def _field(i: int) -> Column:
     return F.try_element_at(F.col("_fields"), F.lit(i))
 
 
-def _checks() -> Column:
+def _first_failure() -> Column:
     """The first failing check of a split line, or null when the line is valid."""
     n = F.size("_fields")
     fid, year, date = _field(1), _field(6), _field(7)
@@ -139,7 +139,7 @@ def _checks() -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-skipped lines with their split fields and ``reason`` (null when valid)."""
     prepared = _prepared(spread_small_scan(lines)).where(~F.col("_skip"))
-    return _split(prepared).withColumn("reason", _checks())
+    return _split(prepared).withColumn("reason", _first_failure())
 
 
 def _typed(classified: DataFrame) -> DataFrame:
