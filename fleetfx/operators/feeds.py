@@ -61,43 +61,100 @@ def _log_bucket(value):
     return F.when(value >= 0, mag).otherwise(-mag - F.lit(1))
 
 
-def exact_percentiles(values: DataFrame, group: str, value: str, percents: list[int]) -> DataFrame:
+def _locate(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """From per-bucket counts (keys..., b, c, lo, hi, k) keep the bucket holding rank k.
+
+    ``k`` is the wanted rank within the current range; the result carries the
+    rank within the chosen bucket, its count and its exact value bounds.
+    """
+    w = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("_cum", F.sum("c").over(w))
+    chosen = cum.where((F.col("_cum") >= F.col("k")) & (F.col("_cum") - F.col("c") < F.col("k")))
+    return chosen.select(
+        *keys,
+        (F.col("k") - (F.col("_cum") - F.col("c"))).alias("k"),
+        "c",
+        "lo",
+        "hi",
+    )
+
+
+def exact_percentiles(
+    values: DataFrame,
+    group: str,
+    value: str,
+    percents: list[int],
+    max_sort_rows: int = 1_000_000,
+    sub_buckets: int = 4096,
+) -> DataFrame:
     """Exact nearest-rank percentiles of an integer column per group.
 
     The p-th percentile is the smallest value v with at least p percent of the
-    group's values <= v.  A first pass counts values per (group, log-bucket),
-    a small table; cumulative counts locate the bucket holding each target
-    rank; a second pass orders only the rows of those buckets.  No group is
-    ever sorted or held whole by one task.
+    group's values <= v, i.e. the value of rank ceil(p * n / 100).  No group
+    is sorted or gathered whole:
+
+    1. a histogram over (group, log-bucket) with each bucket's count and
+       exact minimum and maximum locates the bucket holding each target rank;
+    2. while a target bucket holds more than ``max_sort_rows`` rows and more
+       than one distinct value, its value range is split into
+       ``sub_buckets`` equal-width buckets and the histogram repeated on the
+       rows of that range only;
+    3. the rows of each final bucket are ordered and the rank picked (a
+       bucket holding a single value answers without ordering).
+
+    Each round reads only the rows inside the targets' ranges; the targets
+    table has one row per group and percentile.  Groups are matched by
+    equality, so a null group key is left out.
     """
-    data = values.select(F.col(group).alias("g"), F.col(value).alias("v")).withColumn(
-        "b", _log_bucket(F.col("v"))
+    data = values.select(F.col(group).alias("g"), F.col(value).cast("bigint").alias("v"))
+    counts = data.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    ranks = counts.select(
+        "g", "n", F.explode(F.array(*[F.lit(p) for p in percents])).alias("p")
+    ).withColumn("k", F.expr("(p * n + 99) div 100"))
+    hist = (
+        data.withColumn("b", _log_bucket(F.col("v")))
+        .groupBy("g", "b")
+        .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     )
-    hist = data.groupBy("g", "b").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(
-        "g", "b", "c", F.sum("c").over(w).alias("cum"), F.sum("c").over(Window.partitionBy("g")).alias("n")
-    )
-    targets = []
-    for p in percents:
-        rank = F.expr(f"({p} * n + 99) div 100")
-        t = cum.where((F.col("cum") >= rank) & (F.col("cum") - F.col("c") < rank)).select(
-            "g", "b", "n", F.lit(p).alias("p"), (rank - (F.col("cum") - F.col("c"))).alias("k")
+    targets = _locate(hist.join(ranks, "g"), ["g", "n", "p"])
+    targets = targets.persist()
+    for _ in range(16):
+        wide = targets.where((F.col("c") > max_sort_rows) & (F.col("lo") < F.col("hi")))
+        if wide.limit(1).count() == 0:
+            break
+        rows = data.join(F.broadcast(wide.select("g", "n", "p", "k", "lo", "hi")), "g").where(
+            F.col("v").between(F.col("lo"), F.col("hi"))
+        )
+        sub = F.width_bucket(
+            F.col("v").cast("double"),
+            F.col("lo").cast("double"),
+            F.col("hi").cast("double") + F.lit(1.0),
+            F.lit(sub_buckets),
+        )
+        sub_hist = (
+            rows.withColumn("b", sub)
+            .groupBy("g", "n", "p", "k", "b")
+            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
         )
-        targets.append(t)
-    target = targets[0]
-    for t in targets[1:]:
-        target = target.unionByName(t)
-    picked = data.join(target, ["g", "b"])
-    wb = Window.partitionBy("g", "b", "p").orderBy("v")
-    chosen = (
-        picked.withColumn("_pos", F.row_number().over(wb))
+        refined = _locate(sub_hist, ["g", "n", "p"])
+        narrow = targets.join(wide.select("g", "p"), ["g", "p"], "left_anti")
+        nxt = narrow.unionByName(refined.select(*narrow.columns)).persist()
+        targets.unpersist()
+        targets = nxt
+    single = targets.where(F.col("lo") == F.col("hi")).select("g", "n", "p", F.col("lo").alias("v"))
+    to_sort = targets.where(F.col("lo") < F.col("hi"))
+    picked_rows = data.join(F.broadcast(to_sort.select("g", "n", "p", "k", "lo", "hi")), "g").where(
+        F.col("v").between(F.col("lo"), F.col("hi"))
+    )
+    wb = Window.partitionBy("g", "p").orderBy("v")
+    picked = (
+        picked_rows.withColumn("_pos", F.row_number().over(wb))
         .where(F.col("_pos") == F.col("k"))
-        .groupBy("g", "n")
-        .pivot("p", percents)
-        .agg(F.first("v"))
+        .select("g", "n", "p", "v")
     )
-    return chosen.select(
+    answers = single.unionByName(picked)
+    result = answers.groupBy("g", "n").pivot("p", percents).agg(F.first("v"))
+    return result.select(
         F.col("g").alias(group),
         F.col("n").cast("bigint").alias("n"),
         *[F.col(str(p)).alias(f"p{p}") for p in percents],
