@@ -48,16 +48,23 @@ def daily_closes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def weekly_close_rates(quotes: DataFrame, days: int = 7) -> DataFrame:
-    """Closes of every code on the last ``days`` quote dates ending at the latest usable date."""
-    as_of = latest_usable_date(quotes)
-    recent = quotes.where(F.col("date") >= F.date_sub(as_of, days - 1))
+def weekly_close_rates(quotes: DataFrame, days: int = 7, as_of=None) -> DataFrame:
+    """Closes of every code on the ``days`` dates ending at ``as_of``.
+
+    ``as_of`` defaults to the latest usable date in the data, never the
+    clock, so a rerun over the same history gives the same week.
+    """
+    if as_of is None:
+        as_of = latest_usable_date(quotes)
+    else:
+        as_of = F.lit(as_of).cast("date")
+    recent = quotes.where((F.col("date") >= F.date_sub(as_of, days - 1)) & (F.col("date") <= as_of))
     return daily_closes(recent).select("code", "date", "close_rate")
 
 
-def weekly_top_currencies(quotes: DataFrame, n: int = 10, days: int = 7) -> DataFrame:
-    """The ``n`` codes with the highest latest close over the last week."""
-    weekly = weekly_close_rates(quotes, days)
+def weekly_top_currencies(quotes: DataFrame, n: int = 10, days: int = 7, as_of=None) -> DataFrame:
+    """The ``n`` codes with the highest latest close over the week ending at ``as_of``."""
+    weekly = weekly_close_rates(quotes, days, as_of)
     latest = weekly.groupBy("code").agg(
         F.max_by(F.struct("date", "close_rate"), "date").alias("c")
     )
