@@ -327,3 +327,23 @@ def rate_quantiles_approx(quotes: DataFrame, accuracy: int = 10_000) -> DataFram
         F.percentile_approx("rate", [0.5, 0.9], accuracy).alias("q"),
     )
     return agg.select("code", "n_rates", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def quote_gap_runs(currencies: DataFrame, quotes: DataFrame, min_days: int = 2) -> DataFrame:
+    """Runs of consecutive dates on which a listed code had no usable quote.
+
+    Missing (code, date) pairs come from :func:`missing_quote_days`; dates of
+    one run share ``date - row_number`` within their code (gaps and islands).
+    One row per run of at least ``min_days`` dates: code, first and last
+    date, and length.  The window holds one code's missing dates, at most
+    the days of the history.
+    """
+    missing = missing_quote_days(currencies, quotes)
+    w = Window.partitionBy("code").orderBy("date")
+    islands = missing.withColumn("_run", F.date_sub("date", F.row_number().over(w)))
+    runs = islands.groupBy("code", "_run").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).cast("bigint").alias("n_days"),
+    )
+    return runs.where(F.col("n_days") >= min_days).drop("_run")

@@ -218,3 +218,8 @@ def code_rate_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_feed_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and date, the share of quotes delivered more than an hour late."""
     return feeds.feed_lag_daily(_quotes(spark, tables_dir))
+
+
+def quote_gap_runs(spark: SparkSession, tables_dir: str, min_days: int = 2) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive dates without a usable quote, per listed code."""
+    return q.quote_gap_runs(_currencies(spark, tables_dir), _quotes(spark, tables_dir), min_days)
