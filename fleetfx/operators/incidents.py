@@ -464,3 +464,49 @@ def make_year_drift(incidents: DataFrame) -> DataFrame:
             "n_disagreeing",
         )
     )
+
+
+def vehicle_ownership_spans(incidents: DataFrame) -> DataFrame:
+    """Ownership spans between consecutive sale dates of each VIN, with their incidents.
+
+    A span starts on each date with a sale (type exactly ``I``) of a non-null
+    VIN and runs until the VIN's next sale date (``owned_to`` exclusive, null
+    for the open last span).  Accidents and repairs (types exactly ``A`` and
+    ``R``, repeats counted) dated inside a span are counted to it; records
+    before a VIN's first sale belong to no span.
+
+    Records are first reduced to one row per (VIN, date); the windows then
+    order days and spans per VIN, so a placeholder VIN costs one row per day
+    rather than one row per record.
+    """
+    dated = incidents.where(F.col(VIN).isNotNull() & F.col("incident_date").isNotNull())
+    days = dated.groupBy(VIN, "incident_date").agg(
+        F.min(F.when(is_sale(), F.col("incident_id"))).alias("sale_id"),
+        F.count_if(is_sale()).cast("bigint").alias("n_sales"),
+        F.count_if(is_accident()).cast("bigint").alias("n_accidents"),
+        F.count_if(is_repair()).cast("bigint").alias("n_repairs"),
+    )
+    running = Window.partitionBy(VIN).orderBy("incident_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    sale_day = F.when(F.col("sale_id").isNotNull(), F.col("incident_date"))
+    owned = days.withColumn("owned_from", F.last(sale_day, ignorenulls=True).over(running)).where(
+        F.col("owned_from").isNotNull()
+    )
+    spans = owned.groupBy(VIN, "owned_from").agg(
+        F.max("sale_id").alias("sale_id"),
+        F.sum("n_sales").cast("bigint").alias("n_sales"),
+        F.sum("n_accidents").cast("bigint").alias("n_accidents"),
+        F.sum("n_repairs").cast("bigint").alias("n_repairs"),
+    )
+    order = Window.partitionBy(VIN).orderBy("owned_from")
+    return spans.select(
+        VIN,
+        F.row_number().over(order).alias("span_no"),
+        "owned_from",
+        F.lead("owned_from").over(order).alias("owned_to"),
+        "sale_id",
+        "n_sales",
+        "n_accidents",
+        "n_repairs",
+    )

@@ -175,3 +175,8 @@ def accident_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_make_year_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles whose later complete records disagree with the donor's make and year."""
     return inc.make_year_drift(_incidents(spark, tables_dir))
+
+
+def vehicle_ownership_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans between consecutive sale dates of each VIN, with the accidents and repairs inside."""
+    return inc.vehicle_ownership_spans(_incidents(spark, tables_dir))
