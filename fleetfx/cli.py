@@ -1,7 +1,9 @@
 """Command line: list the reports or run one and write its result.
 
-    spark-submit --py-files fleetfx.zip -m fleetfx list
+    python -m fleetfx list
     python -m fleetfx run accidents_per_vehicle --tables /data/tables --out /data/out/apv
+    spark-submit --py-files fleetfx.zip fleetfx/__main__.py run daily_close_rates \
+        --tables /data/tables --out /data/out/closes
 
 Reports are the public functions of the plan modules that take
 ``(spark, tables_dir)``.
