@@ -24,17 +24,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetfx.schemas import INCIDENTS
+from fleetfx.streaming.versions import latest_version, version_path
 
 from fleetfx._shipping import ship_by_value
 
 ship_by_value(__name__)
 
-BATCH = "batch_id"
 STATE_SCHEMA = (
     "donor_id long, donor_make string, donor_year int, has_donor boolean, "
     "n_accidents long, label string, emitted long"
 )
 DELTA_SCHEMA = "make_year string, delta long"
+TABLE_SCHEMA = "make_year string, accident_count bigint"
 
 
 def _update_vehicle(
@@ -68,32 +69,19 @@ def _update_vehicle(
     yield pd.DataFrame(out, columns=["make_year", "delta"]).astype({"delta": "int64"})
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _fold_batch(table_dir: str):
     def fold(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
-        if _exists(spark, table_dir):
-            versions = spark.read.parquet(table_dir)
-            before = versions.where(F.col(BATCH) < batch_id)
-            latest = before.select(F.max(BATCH)).scalar()
-            previous = before.where(F.col(BATCH) == latest).select(
-                "make_year", F.col("accident_count").alias("delta")
-            )
-        else:
-            previous = spark.createDataFrame([], DELTA_SCHEMA)
+        previous = latest_version(spark, table_dir, TABLE_SCHEMA, before=batch_id).select(
+            "make_year", F.col("accident_count").alias("delta")
+        )
         table = (
             previous.unionByName(deltas.select("make_year", "delta"))
             .groupBy("make_year")
             .agg(F.sum("delta").cast("bigint").alias("accident_count"))
             .where(F.col("accident_count") > 0)
         )
-        table.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
+        table.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
     return fold
 
@@ -133,9 +121,5 @@ def run_accident_counts(
 
 
 def read_accident_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest version of the make-year count table."""
-    if not _exists(spark, table_dir):
-        return spark.createDataFrame([], "make_year string, accident_count bigint")
-    versions = spark.read.parquet(table_dir)
-    latest = versions.select(F.max(BATCH)).scalar()
-    return versions.where(F.col(BATCH) == latest).select("make_year", "accident_count")
+    """The latest committed version of the make-year count table."""
+    return latest_version(spark, table_dir, TABLE_SCHEMA)

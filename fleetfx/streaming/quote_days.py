@@ -33,26 +33,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfx.schemas import QUOTES
+from fleetfx.streaming.versions import all_versions, latest_version, version_path
 
-BATCH = "batch_id"
 OPEN_COLUMNS = ["code", "date", "close", "low", "high", "n_late"]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _previous_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The state version written by the latest batch before ``batch_id`` (empty if none)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path)
-    before = versions.where(F.col(BATCH) < batch_id)
-    latest = before.select(F.max(BATCH)).scalar()
-    return before.where(F.col(BATCH) == latest).drop(BATCH)
+CLOSE_TYPE = "struct<quoted_at:timestamp,quote_id:bigint,rate:double>"
+OPEN_SCHEMA = f"code string, date date, close {CLOSE_TYPE}, low double, high double, n_late bigint"
+OUTPUT_SCHEMA = "code string, date date, close_rate double, low double, high double, n_late bigint"
 
 
 def _with_prefix_max(rows: DataFrame, carried_max, ranges: int) -> DataFrame:
@@ -107,7 +93,7 @@ def day_state_batch(
     spark = batch.sparkSession
     max_path = f"{state_dir}/max"
     open_path = f"{state_dir}/open"
-    prev_max = _previous_version(spark, max_path, batch_id, "max_quoted_at timestamp")
+    prev_max = latest_version(spark, max_path, "max_quoted_at timestamp", before=batch_id)
     carried = prev_max.select(F.max("max_quoted_at")).scalar()
 
     rows = batch.select("code", "date", "rate", "quoted_at", "quote_id", "received_at")
@@ -121,7 +107,7 @@ def day_state_batch(
             spark.range(1)
             .select(new_max.alias("max_quoted_at"))
             .write.mode("overwrite")
-            .parquet(f"{max_path}/{BATCH}={batch_id}")
+            .parquet(version_path(max_path, batch_id))
         )
 
         on_time = scanned.where(~F.col("late")).groupBy("code", "date").agg(
@@ -133,16 +119,12 @@ def day_state_batch(
         late_counts = scanned.where(F.col("late")).groupBy("code", "date").agg(
             F.count(F.lit(1)).cast("bigint").alias("n_late")
         )
-        open_schema = (
-            "code string, date date, close struct<quoted_at:timestamp,quote_id:bigint,rate:double>, "
-            "low double, high double, n_late bigint"
-        )
-        previous = _previous_version(spark, open_path, batch_id, open_schema)
+        previous = latest_version(spark, open_path, OPEN_SCHEMA, before=batch_id)
         # Days before the horizon of the previous batches are already appended.
         closed_before = F.unix_date("date") < _horizon_day(carried, lateness_hours)
         late_open = late_counts.where(~F.coalesce(closed_before, F.lit(False)))
         late_closed = late_counts.where(F.coalesce(closed_before, F.lit(False)))
-        no_close = "struct<quoted_at:timestamp,quote_id:bigint,rate:double>"
+        no_close = CLOSE_TYPE
         merged = (
             previous.unionByName(on_time)
             .unionByName(
@@ -182,9 +164,9 @@ def day_state_batch(
                 "n_late",
             )
         )
-        out_rows.write.mode("overwrite").parquet(f"{output_dir}/{BATCH}={batch_id}")
+        out_rows.write.mode("overwrite").parquet(version_path(output_dir, batch_id))
         merged.where(~finished).select(*OPEN_COLUMNS).write.mode("overwrite").parquet(
-            f"{open_path}/{BATCH}={batch_id}"
+            version_path(open_path, batch_id)
         )
         merged.unpersist()
     finally:
@@ -235,27 +217,15 @@ def read_quote_days(spark: SparkSession, output_dir: str, state_dir: str | None
     """Current per-(code, date) result: appended finished days, plus open days when ``state_dir`` is given.
 
     Rows of a day appended in several batches (its close, then late counts)
-    are merged; days without an on-time usable quote are left out.
+    are merged; days without an on-time usable quote are left out.  Only
+    committed batch folders are read.
     """
-    parts = []
-    cols = ["code", "date", "close_rate", "low", "high", "n_late"]
-    if _exists(spark, output_dir):
-        parts.append(spark.read.parquet(output_dir).select(*cols))
-    if state_dir is not None and _exists(spark, f"{state_dir}/open"):
-        versions = spark.read.parquet(f"{state_dir}/open")
-        latest = versions.select(F.max(BATCH)).scalar()
-        parts.append(
-            versions.where(F.col(BATCH) == latest).select(
-                "code", "date", F.col("close.rate").alias("close_rate"), "low", "high", "n_late"
-            )
-        )
-    if not parts:
-        return spark.createDataFrame(
-            [], "code string, date date, close_rate double, low double, high double, n_late bigint"
+    rows = all_versions(spark, output_dir, OUTPUT_SCHEMA)
+    if state_dir is not None:
+        open_days = latest_version(spark, f"{state_dir}/open", OPEN_SCHEMA).select(
+            "code", "date", F.col("close.rate").alias("close_rate"), "low", "high", "n_late"
         )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        rows = rows.unionByName(open_days)
     return (
         rows.groupBy("code", "date")
         .agg(
