@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfx.schemas import NORMALIZED_RATES
+from fleetfx.streaming.versions import exists
 
 KEY = ["source", "fetched_at", "currency"]
 VALUES = ["code", "rate", "date", "name"]
@@ -32,16 +33,9 @@ def resolve_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"v.{c}").alias(c) for c in VALUES])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     cols = [f.name for f in NORMALIZED_RATES.fields]
-    if not _exists(spark, history_dir):
+    if not exists(spark, history_dir):
         return spark.createDataFrame([], NORMALIZED_RATES)
     return spark.read.parquet(history_dir).select(*cols)
 
@@ -50,7 +44,7 @@ def merge_into_history(batch: DataFrame, history_dir: str) -> None:
     """Insert new keys and update existing ones; a rerun of the same batch changes nothing."""
     spark = batch.sparkSession
     incoming = batch.select(*KEY, *VALUES).withColumn(DAY, _fetched_day())
-    if _exists(spark, history_dir):
+    if exists(spark, history_dir):
         days = incoming.select(DAY).distinct()
         current = spark.read.parquet(history_dir).join(days, DAY, "left_semi")
         rows = current.select(*KEY, *VALUES).unionByName(incoming.drop(DAY))

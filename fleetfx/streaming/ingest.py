@@ -18,9 +18,9 @@ from fleetfx.schemas import INCIDENTS, QUOTES, SNAPSHOTS
 from fleetfx.sources import incident_csv
 from fleetfx.sources.feed_fetch import LANDING_TIMESTAMP_FORMAT
 from fleetfx.sources.snapshots import normalize_rates
+from fleetfx.streaming.versions import all_versions, version_path
 
 INCIDENT_TABLE_COLUMNS = ["file_name", "line_no"] + [f.name for f in INCIDENTS.fields]
-BATCH = "batch_id"
 
 
 def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -51,6 +51,7 @@ def ingest_incident_files(
     written to its own ``batch_id=<n>`` folder in overwrite mode, so a batch
     replayed after a failure replaces its own partial output instead of
     adding to it: together with the checkpoint this is exactly-once.
+    Readers take only committed folders (see :mod:`fleetfx.streaming.versions`).
     """
     reader = (
         spark.readStream.format("text")
@@ -67,8 +68,8 @@ def ingest_incident_files(
         classified = incident_csv.classify_lines(lines).persist()
         try:
             valid, rejects = incident_csv.split_valid_and_rejects_from(classified)
-            valid.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
-            rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/{BATCH}={batch_id}")
+            valid.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+            rejects.write.mode("overwrite").parquet(version_path(quarantine_dir, batch_id))
         finally:
             classified.unpersist()
 
@@ -76,9 +77,20 @@ def ingest_incident_files(
     return _run(writer, available_now, processing_time)
 
 
+INCIDENT_TABLE_SCHEMA = "file_name string, line_no int, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in INCIDENTS.fields
+)
+REJECTS_SCHEMA = "file_name string, line_no int, line string, reason string"
+
+
 def read_ingested_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The appended incident table, without the batch folders' column."""
-    return spark.read.parquet(table_dir).select(*INCIDENT_TABLE_COLUMNS)
+    """The appended incident table: every committed batch folder."""
+    return all_versions(spark, table_dir, INCIDENT_TABLE_SCHEMA).select(*INCIDENT_TABLE_COLUMNS)
+
+
+def read_ingest_rejects(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The quarantined lines of every committed batch folder."""
+    return all_versions(spark, quarantine_dir, REJECTS_SCHEMA)
 
 
 def ingest_snapshot_files(
@@ -115,6 +127,7 @@ def ingest_snapshot_files(
 
 
 def read_rate_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The appended rate history; the file sink's log limits it to committed batches."""
     cols = ["source", "fetched_at", "currency", "code", "rate", "date", "name"]
     return spark.read.parquet(history_dir).select(*cols)
 
