@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfx.schemas import NORMALIZED_RATES
-from fleetfx.streaming.versions import exists
+from fleetfx.session import path_exists
 
 KEY = ["source", "fetched_at", "currency"]
 VALUES = ["code", "rate", "date", "name"]
@@ -35,7 +35,7 @@ def resolve_keys(rows: DataFrame) -> DataFrame:
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     cols = [f.name for f in NORMALIZED_RATES.fields]
-    if not exists(spark, history_dir):
+    if not path_exists(spark, history_dir):
         return spark.createDataFrame([], NORMALIZED_RATES)
     return spark.read.parquet(history_dir).select(*cols)
 
@@ -44,7 +44,7 @@ def merge_into_history(batch: DataFrame, history_dir: str) -> None:
     """Insert new keys and update existing ones; a rerun of the same batch changes nothing."""
     spark = batch.sparkSession
     incoming = batch.select(*KEY, *VALUES).withColumn(DAY, _fetched_day())
-    if exists(spark, history_dir):
+    if path_exists(spark, history_dir):
         days = incoming.select(DAY).distinct()
         current = spark.read.parquet(history_dir).join(days, DAY, "left_semi")
         rows = current.select(*KEY, *VALUES).unionByName(incoming.drop(DAY))

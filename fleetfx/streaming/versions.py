@@ -21,11 +21,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids under ``root`` whose folder was committed, ascending."""
     pattern, fs = _fs(spark, f"{root.rstrip('/')}/{BATCH}=*/_SUCCESS")
