@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from fleetfx.plans import incident_reports as ir
 from fleetfx.plans import rate_reports as rr
@@ -533,3 +535,43 @@ def test_exact_percentiles_with_refinement(spark, max_sort_rows):
         n = len(vals)
         expected = (n, vals[(50 * n + 99) // 100 - 1], vals[(99 * n + 99) // 100 - 1])
         assert got[g] == expected, g
+
+
+# ---- CSV lines, generated ---------------------------------------------------
+
+
+FIELD = st.sampled_from(
+    ["", "7", "-3", "INC-9", "A", " A ", "x,y", '"q,uoted"', '"say ""hi"""', '"open', 'mid"quote',
+     "2024-02-29", "2023-02-29", "12/01/2020", "n/a", "2015", "Ünïcode"]
+)
+
+
+def classify_py(file_name, line_no, line):
+    text = line[1:] if line_no == 1 and line.startswith("﻿") else line
+    if text.endswith("\r"):
+        text = text[:-1]
+    if re.fullmatch(r"\s*", text) or text == HEADER:
+        return None
+    f = [x if x != "" else None for x in split_fields(text)]
+    if len(f) != 8:
+        return "field_count"
+    if f[0] is None or not is_int(f[0], 64):
+        return "bad_id"
+    if f[5] is not None and not is_int(f[5], 32):
+        return "bad_year"
+    if f[6] is not None and not is_date(f[6]):
+        return "bad_date"
+    return "ok"
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.lists(FIELD, min_size=1, max_size=10).map(",".join), min_size=1, max_size=25))
+def test_generated_csv_lines(spark, lines):
+    from fleetfx.sources import incident_csv
+
+    # Made-up lines of one file, numbered from 1.
+    rows = [("gen.csv", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {(r.line_no, r.reason or "ok") for r in incident_csv.classify_lines(df).select("line_no", "reason").collect()}
+    expected = {(n, c) for n, c in ((ln, classify_py(f, ln, t)) for f, ln, t in rows) if c is not None}
+    assert got == expected
