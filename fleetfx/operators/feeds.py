@@ -103,7 +103,8 @@ def exact_percentiles(
        bucket holding a single value answers without ordering).
 
     Each round reads only the rows inside the targets' ranges; the targets
-    table has one row per group and percentile.  Groups are matched by
+    table has one row per group and percentile, and adaptive execution
+    broadcasts it once its measured size is known to be small.  Groups are matched by
     equality, so a null group key is left out.
     """
     data = values.select(F.col(group).alias("g"), F.col(value).cast("bigint").alias("v"))
@@ -122,7 +123,7 @@ def exact_percentiles(
         wide = targets.where((F.col("c") > max_sort_rows) & (F.col("lo") < F.col("hi")))
         if wide.limit(1).count() == 0:
             break
-        rows = data.join(F.broadcast(wide.select("g", "n", "p", "k", "lo", "hi")), "g").where(
+        rows = data.join(wide.select("g", "n", "p", "k", "lo", "hi"), "g").where(
             F.col("v").between(F.col("lo"), F.col("hi"))
         )
         sub = F.width_bucket(
@@ -143,7 +144,7 @@ def exact_percentiles(
         targets = nxt
     single = targets.where(F.col("lo") == F.col("hi")).select("g", "n", "p", F.col("lo").alias("v"))
     to_sort = targets.where(F.col("lo") < F.col("hi"))
-    picked_rows = data.join(F.broadcast(to_sort.select("g", "n", "p", "k", "lo", "hi")), "g").where(
+    picked_rows = data.join(to_sort.select("g", "n", "p", "k", "lo", "hi"), "g").where(
         F.col("v").between(F.col("lo"), F.col("hi"))
     )
     wb = Window.partitionBy("g", "p").orderBy("v")
