@@ -316,7 +316,9 @@ def vehicle_incident_timeline(incidents: DataFrame) -> DataFrame:
         F.row_number().over(day).alias("rn"),
         F.lag("incident_id").over(day).alias("lag_id"),
     )
-    day_last = base.groupBy(VIN, "incident_date").agg(F.max("incident_id").alias("last_id"))
+    # Built from the windowed rows, which are already partitioned by (VIN,
+    # day): no second scan and no extra shuffle of the records.
+    day_last = within.groupBy(VIN, "incident_date").agg(F.max("incident_id").alias("last_id"))
     vin_days = Window.partitionBy(VIN).orderBy("incident_date")
     prev_day = day_last.select(
         VIN,
