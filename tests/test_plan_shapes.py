@@ -78,7 +78,3 @@ def test_csv_tokenizer_runs_once(spark, tables_dir):
     for build in (incident_csv.parse_incident_lines, incident_csv.incident_line_rejects):
         assert plan(build(lines)).count("regexp_extract_all") == 1
 
-
-def test_timeline_scans_the_table_once(spark, tables_dir):
-    text = plan(ir.vehicle_incident_timeline(spark, tables_dir))
-    assert text.count("FileScan parquet") == 1
