@@ -28,11 +28,12 @@ from fleetfx.sources.parallel import spread_small_scan
 
 HEADER = ",".join(INCIDENT_COLUMNS)
 
-# One CSV field at the current position: a quoted field (ending at a comma or
-# the end of the line) or any run of characters without a comma.  The loops
+# One CSV field after its separating comma (the line is matched with a comma
+# put in front, so no match is empty): a quoted field ending at a comma or
+# the end of the line, or any run of characters without a comma.  The loops
 # are possessive and unrolled, so a field thousands of characters long is
 # matched without deep backtracking.
-FIELD_PATTERN = r'\G(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+FIELD_PATTERN = r'\G,("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 # Reasons a line is quarantined, in the order they are checked.
 REASONS = ["field_count", "bad_id", "bad_year", "bad_date"]
@@ -103,7 +104,9 @@ def _unquote(field: Column) -> Column:
 def _split(prepared: DataFrame) -> DataFrame:
     """Split into fields; lines without a double quote take a plain comma split."""
     text = F.col("_text")
-    tokenized = F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), _unquote)
+    tokenized = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), _unquote
+    )
     plain = F.transform(F.split(text, ",", -1), lambda f: F.when(f != F.lit(""), f))
     fields = F.when(F.contains(text, F.lit('"')), tokenized).otherwise(plain)
     # Guarding the split with the (always non-negative) partition id makes

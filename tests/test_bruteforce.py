@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from fleetfx.plans import incident_reports as ir
@@ -566,6 +566,7 @@ def classify_py(file_name, line_no, line):
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=st.lists(st.lists(FIELD, min_size=1, max_size=10).map(",".join), min_size=1, max_size=25))
+@example(lines=[',,,,,x,y,"q,uoted"'])
 def test_generated_csv_lines(spark, lines):
     from fleetfx.sources import incident_csv
 
