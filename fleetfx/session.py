@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,9 +16,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage or keep streaming progress write below this folder,
-    so that a lost executor never takes durable state with it.
+    so that a lost executor never takes durable state with it.  Only a session
+    that runs in one local process may leave the folder unset; it then gets a
+    temporary one.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="fleetfx-"))
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
