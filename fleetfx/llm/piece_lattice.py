@@ -29,7 +29,7 @@ class PieceLattice:
     """Segmentation with the pieces of a SentencePiece byte-pair model."""
 
     def __init__(self, model: bytes, cached_words: int = 300_000):
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [processor.id_to_piece(i) for i in range(processor.vocab_size())]
         special = [processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i) for i in range(len(self.pieces))]
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i]}
@@ -123,7 +123,9 @@ class PieceLattice:
             word = match[0]
             ids = self._words.get(word)
             if ids is None:
-                ids = array("i", [i for piece in self.segment(word) for i in self._ids(piece)]).tobytes()
+                # The model's own encoder puts a space before what it gets; a word cut by a chunk's start has none.
+                found = self.processor.encode(word[1:]) if len(word) > 1 and word[0] == SPACE else [i for p in self.segment(word) for i in self._ids(p)]
+                ids = array("i", found).tobytes()
                 if len(word) <= 64:
                     if len(self._words) >= self._most:
                         self._words.clear()
