@@ -1,6 +1,6 @@
 """R-tree over count vectors, to find sets whose overlap can reach a Jaccard similarity of 3/4.
 
-A set's members are hashed into 64 groups and the counts by group are its
+A set's members are hashed into 1024 groups and the counts by group are its
 point.  Two sets share at most the sum of the smaller counts; a tree node
 keeps the largest counts below it, so the same sum bounds whole subtrees.
 """
@@ -15,13 +15,15 @@ from fleetfx._shipping import ship_by_value
 
 ship_by_value(__name__)
 
-GROUPS = 64
+# With fewer groups than a sixteenth of a set's size, unrelated sets would pass the bound too.
+GROUPS = 1024
+_FULL = 255
 _LEAF = 16
 
 
 def group_counts(members: np.ndarray) -> np.ndarray:
     """Point of a set of unsigned 64-bit hashes."""
-    return np.minimum(np.bincount((members >> np.uint64(58)).astype(np.int64), minlength=GROUPS), 65535).astype(np.uint16)
+    return np.minimum(np.bincount((members >> np.uint64(54)).astype(np.int64), minlength=GROUPS), _FULL).astype(np.uint8)
 
 
 def similar(shared, total):
@@ -57,10 +59,11 @@ def spanning_links(
     """Links that connect all sets whose pairs pass the bound and ``confirm``.
 
     Pairs that are connected already are not looked at, so a cluster of
-    near copies costs little more than its size.  Counts at the limit of 16
-    bits count as unbounded.
+    near copies costs little more than its size.  Counts of 255 stand for that
+    or more and count as unbounded.
     """
-    points = np.where(points == 65535, 1 << 40, points.astype(np.int64))
+    if (points == _FULL).any():
+        points = np.where(points == _FULL, 1 << 24, points.astype(np.int32))
     sizes = sizes.astype(np.int64)
     forest, links = _Forest(len(sizes)), []
 
@@ -74,7 +77,7 @@ def spanning_links(
         return top, int(sizes[rows].min()), rows, children
 
     def leaves(a: np.ndarray, b: np.ndarray) -> None:
-        bound = np.minimum(points[a][:, None], points[b][None]).sum(axis=2)
+        bound = np.minimum(points[a][:, None], points[b][None]).sum(axis=2, dtype=np.int64)
         for i, j in np.argwhere(similar(bound, sizes[a][:, None] + sizes[b][None])):
             x, y = int(a[i]), int(b[j])
             if x != y and (p := forest.root(x)) != (q := forest.root(y)) and confirm(x, y):
@@ -86,7 +89,7 @@ def spanning_links(
     todo = [(whole, whole)]
     while todo:
         a, b = todo.pop()
-        if a is not b and not similar(int(np.minimum(a[0], b[0]).sum()), a[1] + b[1]):
+        if a is not b and not similar(int(np.minimum(a[0], b[0]).sum(dtype=np.int64)), a[1] + b[1]):
             continue
         if a is b and a[3]:
             todo += [(a[3][0], a[3][1]), (a[3][0], a[3][0]), (a[3][1], a[3][1])]

@@ -76,7 +76,7 @@ def _described(texts: DataFrame, common: np.ndarray) -> DataFrame:
             out = {"doc_id": doc_ids, "n": [], "digest": [], "first": [], "point": []}
             for text in raw:
                 members = shingles(text)
-                late = np.isin(members, common) if len(common) else np.zeros(len(members), bool)
+                late = np.searchsorted(common, members, "right") > np.searchsorted(common, members)
                 first = len(members) - (75 * len(members) + 99) // 100 + 1 if len(members) else 0
                 out["n"].append(len(members))
                 out["digest"].append(hashlib.md5(members.tobytes()).digest())
@@ -93,7 +93,7 @@ def _within_bound():
     """Links between sets whose count vectors leave room for a similarity of 3/4."""
 
     def pairs_of(rows: list[dict]) -> list[tuple[int, int]]:
-        points = np.frombuffer(b"".join(r["point"] for r in rows), np.uint16).reshape(-1, GROUPS)
+        points = np.frombuffer(b"".join(r["point"] for r in rows), np.uint8).reshape(-1, GROUPS)
         return spanning_links(points, np.array([r["n"] for r in rows]))
 
     return pairs_of
