@@ -60,7 +60,9 @@ def _gram_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def resample(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, seed: int = 7, keep: int | None = None) -> DataFrame:
+def resample(
+    docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, seed: int = 7, keep: int | None = None, prior: float = PRIOR
+) -> DataFrame:
     """(doc_id, log_weight, sample_key, selected) for each row of ``docs`` (``doc_id``, ``text``).
 
     The target model learns from documents whose ``labels.quality`` is 1,
@@ -86,7 +88,7 @@ def resample(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, seed:
     marked = texts.join(F.broadcast(good), texts["doc_id"] == good["_id"], "left")
     counts = _gram_counts(marked.select("text", F.col("_id").isNotNull().alias("target")))
     corpus = (counts[0] + 1) / (counts[0] + 1).sum()
-    ratio = np.log((counts[1] + PRIOR * corpus) / (counts[1].sum() + PRIOR) / corpus)
+    ratio = np.log((counts[1] + prior * corpus) / (counts[1].sum() + prior) / corpus)
 
     def make():
         def weigh(doc_ids, raw):
