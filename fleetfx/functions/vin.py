@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WELL_FORMED = r"^[0-9A-HJ-NPR-Z]{17}$"
+WELL_FORMED = r"^[0-9A-HJ-NPR-Z]{17}\z"
 
 # Transliteration of VIN letters to digits for the check-digit sum
 # (I, O and Q never occur in a VIN).
@@ -44,7 +44,7 @@ def vin_class(vin: Column) -> Column:
     """First defect of a VIN, in a fixed order, or ``ok``."""
     return (
         F.when(vin.isNull(), F.lit("null"))
-        .when(vin.rlike(r"\s"), F.lit("whitespace"))
+        .when(vin.rlike(r"(?U)\s"), F.lit("whitespace"))
         .when(F.char_length(vin) != 17, F.lit("bad_length"))
         .when(vin.rlike("[a-z]"), F.lit("lower_case"))
         .when(vin.rlike("[^A-Z0-9]|[IOQ]"), F.lit("bad_char"))
@@ -58,5 +58,5 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 def canonical_vin(vin: Column) -> Column:
     """VIN with surrounding white space removed and ASCII letters upper-cased."""
-    trimmed = F.regexp_replace(vin, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(vin, r"(?U)^\s+|\s+\z", "")
     return F.translate(trimmed, _LOWER, _LOWER.upper())

@@ -84,7 +84,6 @@ def exact_percentiles(
     group: str,
     value: str,
     percents: list[int],
-    max_sort_rows: int = 1_000_000,
     sub_buckets: int = 4096,
 ) -> DataFrame:
     """Exact nearest-rank percentiles of an integer column per group.
@@ -93,67 +92,43 @@ def exact_percentiles(
     group's values <= v, i.e. the value of rank ceil(p * n / 100).  No group
     is sorted or gathered whole:
 
-    1. a histogram over (group, log-bucket) with each bucket's count and
+    1. rows are reduced to one per group and value, with its count;
+    2. a histogram over (group, log-bucket) with each bucket's count and
        exact minimum and maximum locates the bucket holding each target rank;
-    2. while a target bucket holds more than ``max_sort_rows`` rows and more
-       than one distinct value, its value range is split into
-       ``sub_buckets`` equal-width buckets and the histogram repeated on the
-       rows of that range only;
-    3. the rows of each final bucket are ordered and the rank picked (a
-       bucket holding a single value answers without ordering).
+    3. until every target bucket holds a single value, its value range is
+       split into ``sub_buckets`` equal buckets and the histogram repeated on
+       the values of that range only.
 
     Each round reads only the rows inside the targets' ranges; the targets
     table has one row per group and percentile, and adaptive execution
     broadcasts it once its measured size is known to be small.  Groups are matched by
     equality, so a null group key is left out.
     """
-    data = values.select(F.col(group).alias("g"), F.col(value).cast("bigint").alias("v"))
-    counts = data.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    data = (
+        values.select(F.col(group).alias("g"), F.col(value).cast("bigint").alias("v"))
+        .groupBy("g", "v")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .persist()
+    )
+    bucket = [F.sum("rows").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")]
+    hist = data.withColumn("b", _log_bucket(F.col("v"))).groupBy("g", "b").agg(*bucket).persist()
+    counts = hist.groupBy("g").agg(F.sum("c").alias("n"))
     ranks = counts.select(
         "g", "n", F.explode(F.array(*[F.lit(p) for p in percents])).alias("p")
     ).withColumn("k", F.expr("(p * n + 99) div 100"))
-    hist = (
-        data.withColumn("b", _log_bucket(F.col("v")))
-        .groupBy("g", "b")
-        .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-    )
-    targets = _locate(hist.join(ranks, "g"), ["g", "n", "p"])
-    targets = targets.persist()
-    for _ in range(16):
-        wide = targets.where((F.col("c") > max_sort_rows) & (F.col("lo") < F.col("hi")))
-        if wide.limit(1).count() == 0:
-            break
-        rows = data.join(wide.select("g", "n", "p", "k", "lo", "hi"), "g").where(
-            F.col("v").between(F.col("lo"), F.col("hi"))
-        )
-        sub = F.width_bucket(
-            F.col("v").cast("double"),
-            F.col("lo").cast("double"),
-            F.col("hi").cast("double") + F.lit(1.0),
-            F.lit(sub_buckets),
-        )
-        sub_hist = (
-            rows.withColumn("b", sub)
-            .groupBy("g", "n", "p", "k", "b")
-            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        )
-        refined = _locate(sub_hist, ["g", "n", "p"])
-        narrow = targets.join(wide.select("g", "p"), ["g", "p"], "left_anti")
-        nxt = narrow.unionByName(refined.select(*narrow.columns)).persist()
+    targets = _locate(hist.join(ranks, "g"), ["g", "n", "p"]).persist()
+    while targets.where("lo < hi").limit(1).count():
+        wide = targets.where("lo < hi").select("g", "n", "p", "k", "lo", "hi")
+        rows = data.join(wide, "g").where(F.col("v").between(F.col("lo"), F.col("hi")))
+        sub = F.expr(f"(v - lo) div ((hi - lo) div {sub_buckets} + 1)")
+        refined = _locate(rows.withColumn("b", sub).groupBy("g", "n", "p", "k", "b").agg(*bucket), ["g", "n", "p"])
+        nxt = targets.where("lo = hi").unionByName(refined.select(*targets.columns)).persist()
+        nxt.count()
         targets.unpersist()
         targets = nxt
-    single = targets.where(F.col("lo") == F.col("hi")).select("g", "n", "p", F.col("lo").alias("v"))
-    to_sort = targets.where(F.col("lo") < F.col("hi"))
-    picked_rows = data.join(to_sort.select("g", "n", "p", "k", "lo", "hi"), "g").where(
-        F.col("v").between(F.col("lo"), F.col("hi"))
-    )
-    wb = Window.partitionBy("g", "p").orderBy("v")
-    picked = (
-        picked_rows.withColumn("_pos", F.row_number().over(wb))
-        .where(F.col("_pos") == F.col("k"))
-        .select("g", "n", "p", "v")
-    )
-    answers = single.unionByName(picked)
+    hist.unpersist()
+    data.unpersist()
+    answers = targets.select("g", "n", "p", F.col("lo").alias("v"))
     result = answers.groupBy("g", "n").pivot("p", percents).agg(F.first("v"))
     return result.select(
         F.col("g").alias(group),

@@ -45,8 +45,10 @@ def merge_into_history(batch: DataFrame, history_dir: str) -> None:
     spark = batch.sparkSession
     incoming = batch.select(*KEY, *VALUES).withColumn(DAY, _fetched_day())
     if path_exists(spark, history_dir):
-        days = incoming.select(DAY).distinct()
-        current = spark.read.parquet(history_dir).join(days, DAY, "left_semi")
+        # One value for each day of the batch, so that only their folders are read.
+        days = [r[0] for r in incoming.select(DAY).distinct().collect()]
+        touched = F.col(DAY).isin([d for d in days if d is not None])
+        current = spark.read.parquet(history_dir).where(touched | F.col(DAY).isNull() if None in days else touched)
         rows = current.select(*KEY, *VALUES).unionByName(incoming.drop(DAY))
     else:
         rows = incoming.drop(DAY)
@@ -55,7 +57,7 @@ def merge_into_history(batch: DataFrame, history_dir: str) -> None:
     # so the overwrite never reads files it is replacing.
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(DAY)
+        merged.repartition(DAY, F.pmod(F.xxhash64(*KEY), F.lit(8)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)

@@ -74,8 +74,14 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, k: int = 20
 def stratified_sample(
     rows: DataFrame, stratum, fractions: dict[str, float], default: float, seed: int
 ) -> DataFrame:
-    """Keep each row independently with its stratum's probability; repeatable for a seed."""
+    """Keep each row independently with its stratum's probability.
+
+    ``rows`` is read from files.  A row's draw depends on the seed, its file's
+    name and its place there, so any way of splitting the files gives the same
+    sample.
+    """
     prob = F.lit(default)
     for value, fraction in fractions.items():
         prob = F.when(stratum == F.lit(value), F.lit(fraction)).otherwise(prob)
-    return rows.where(F.rand(seed) < prob)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return rows.where(F.pmod(place, F.lit(1 << 40)) < prob * (1 << 40))

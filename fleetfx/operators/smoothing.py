@@ -7,7 +7,8 @@ aggregates.
 
 from __future__ import annotations
 
-import numpy as np
+import itertools
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,14 +32,9 @@ def close_rate_ewma(quotes: DataFrame, alpha: float = 0.3) -> DataFrame:
 
     def ewma(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        values = pdf["close_rate"].to_numpy(dtype="float64")
-        out = np.empty_like(values)
-        acc = 0.0
-        for i, x in enumerate(values):
-            acc = x if i == 0 else alpha * x + (1.0 - alpha) * acc
-            out[i] = acc
+        out = pdf["close_rate"].ewm(alpha=alpha, adjust=False).mean()
         return pd.DataFrame(
-            {"code": pdf["code"], "date": pdf["date"], "close_rate": values, "ewma": out}
+            {"code": pdf["code"], "date": pdf["date"], "close_rate": pdf["close_rate"], "ewma": out}
         )
 
     return closes.groupBy("code").applyInPandas(
@@ -46,7 +42,7 @@ def close_rate_ewma(quotes: DataFrame, alpha: float = 0.3) -> DataFrame:
     )
 
 
-def rate_outlier_filter(quotes: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def rate_outlier_filter(quotes: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Repeated ``sigmas``-sigma clipping of each code's quotes per day.
 
     Each round computes the mean and population standard deviation of the
@@ -69,7 +65,7 @@ def rate_outlier_filter(quotes: DataFrame, sigmas: float = 3.0, max_rounds: int
     spark = quotes.sparkSession
     reliable = spark.sparkContext.getCheckpointDir() is not None
     current = rows.persist()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         kept_rate = F.when(F.col("kept"), F.col("rate"))
         # Two passes: deviations are taken around the very mean each rate is
         # compared with, so a group of equal rates never loses one to rounding.

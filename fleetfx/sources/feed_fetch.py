@@ -29,38 +29,32 @@ FETCHED = "source string, fetched_at timestamp, body string, http_status int, er
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _fetch_one(url: str, timeout: float, max_bytes: int):
+def _fetch_one(url: str, timeout: float):
     started = dt.datetime.now(dt.timezone.utc)
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            raw = resp.read(max_bytes + 1)
-            if len(raw) > max_bytes:
-                return started, None, resp.status, f"body larger than {max_bytes} bytes"
-            return started, raw.decode("utf-8", errors="replace"), resp.status, None
+            return started, resp.read().decode("utf-8", errors="backslashreplace"), resp.status, None
     except urllib.error.HTTPError as err:
         return started, None, err.code, f"HTTPError: {err.code} {err.reason}"
     except Exception as err:  # every failure becomes a row, never a failed task
         return started, None, None, f"{type(err).__name__}: {err}"
 
 
-def _fetcher(timeout: float, max_bytes: int):
+def _fetcher(timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            # One frame per URL, so a task holds one body at a time.
             for url in batch["url"]:
-                started, body, status, error = _fetch_one(url, timeout, max_bytes)
-                rows.append(
+                started, body, status, error = _fetch_one(url, timeout)
+                yield pd.DataFrame(
                     {
-                        "source": url,
-                        "fetched_at": pd.Timestamp(started),
-                        "body": body,
-                        "http_status": status,
-                        "error": error,
+                        "source": [url],
+                        "fetched_at": [pd.Timestamp(started)],
+                        "body": [body],
+                        "http_status": pd.array([status], dtype="Int32"),
+                        "error": [error],
                     }
                 )
-            yield pd.DataFrame(
-                rows, columns=["source", "fetched_at", "body", "http_status", "error"]
-            ).astype({"http_status": "Int32"})
 
     return fetch
 
@@ -68,25 +62,24 @@ def _fetcher(timeout: float, max_bytes: int):
 def fetch_feeds(
     endpoints: DataFrame,
     timeout: float = 10.0,
-    max_bytes: int = 64 << 20,
     active_only: bool = True,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """One raw snapshot row per endpoint URL: source, fetched_at, body, http_status, error.
+    r"""One raw snapshot row per endpoint URL: source, fetched_at, body, http_status, error.
 
     URLs are spread over ``parallelism`` tasks (default: one per URL up to the
     session's default parallelism), so slow endpoints do not queue behind
-    each other.  Non-2xx answers keep their status and carry no body; a
-    body larger than ``max_bytes`` is reported as an error row rather than
-    stored cut short.
+    each other; a URL listed more than once is fetched once.  Bodies are
+    stored whole, with bytes that aren't UTF-8 written as ``\xNN``.  Non-2xx
+    answers keep their status and carry no body.
     """
     urls = endpoints
     if active_only:
         urls = urls.where(F.col("active"))
-    urls = urls.select("url").where(F.col("url").isNotNull())
+    urls = urls.select("url").where(F.col("url").isNotNull()).distinct()
     spark = endpoints.sparkSession
     n = parallelism or spark.sparkContext.defaultParallelism
-    return urls.repartition(n).mapInPandas(_fetcher(timeout, max_bytes), FETCHED)
+    return urls.repartition(n).mapInPandas(_fetcher(timeout), FETCHED)
 
 
 def land_snapshots(snapshots: DataFrame, landing_dir: str) -> None:

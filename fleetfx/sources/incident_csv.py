@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfx.schemas import INCIDENT_COLUMNS, INCIDENTS
-from fleetfx.sources.parallel import spread_small_scan
 
 HEADER = ",".join(INCIDENT_COLUMNS)
 
@@ -38,8 +37,8 @@ FIELD_PATTERN = r'\G,("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 # Reasons a line is quarantined, in the order they are checked.
 REASONS = ["field_count", "bad_id", "bad_year", "bad_date"]
 
-_INT = r"^[+-]?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT = r"^[+-]?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_incident_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +140,7 @@ def _first_failure() -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-skipped lines with their split fields and ``reason`` (null when valid)."""
-    prepared = _prepared(spread_small_scan(lines)).where(~F.col("_skip"))
+    prepared = _prepared(lines).where(~F.col("_skip"))
     return _split(prepared).withColumn("reason", _first_failure())
 
 
@@ -205,23 +204,12 @@ def name_incident_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*INCIDENT_COLUMNS)
 
 
-def read_incident_csv_positional(spark: SparkSession, folder: str, infer_schema: bool = False) -> DataFrame:
-    """Spark's own CSV reader over the folder, columns named by position.
+def read_incident_csv_positional(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of every line as text, named by position.
 
-    With ``infer_schema`` the reader makes an extra pass to guess types and
-    the column count, as a quick look at unknown files; otherwise the eight
-    positions are read as text with a fixed schema.  Lines
-    that do not fit are kept by the reader's permissive mode, so this is for
-    inspection; :func:`read_incident_csv` is the checked, typed path.
+    Only lines of exactly eight fields have them; the others are set aside by
+    :func:`incident_line_rejects` with the reason ``field_count``.
     """
-    reader = (
-        spark.read.option("header", "false")
-        .option("recursiveFileLookup", "true")
-        .option("escape", '"')
-    )
-    if infer_schema:
-        reader = reader.option("inferSchema", "true")
-    else:
-        positional = ", ".join(f"_c{i} string" for i in range(len(INCIDENT_COLUMNS)))
-        reader = reader.schema(positional)
-    return name_incident_columns(reader.csv(folder))
+    fields = _split(_prepared(read_incident_lines(spark, folder)).where(~F.col("_skip")))
+    whole = fields.where(F.size("_fields") == len(INCIDENT_COLUMNS))
+    return name_incident_columns(whole.select(*[_field(i + 1).alias(f"_c{i}") for i in range(len(INCIDENT_COLUMNS))]))

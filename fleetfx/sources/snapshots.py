@@ -15,6 +15,7 @@ Spark expressions.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,6 @@ from pyspark.sql.types import (
 )
 
 from fleetfx.functions.feed_text import feed_date, is_decimal_text, rate_as_double
-from fleetfx.sources.parallel import spread_small_scan
 
 from fleetfx._shipping import ship_by_value
 
@@ -54,12 +54,27 @@ DECODED_TYPE = StructType(
     ]
 )
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
 # Body status values.
 OK = "ok"
 EMPTY = "empty"
 NOT_JSON = "not_json"
 
 
+class _Number(str):
+    """A number as written."""
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _valid(text: str) -> str:
+    """Text without halves of surrogate pairs, which no encoding can hold."""
+    return _SURROGATE.sub("\ufffd", text)
+
+
 class _Pairs(list):
     """Key/value pairs of one JSON object, in order, repeats kept."""
 
@@ -67,21 +82,17 @@ class _Pairs(list):
 def _as_text(value):
     if value is None:
         return None
-    if isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, _Pairs):
-        return json.dumps({k: _plain(v) for k, v in value}, ensure_ascii=False)
-    return json.dumps(_plain(value), ensure_ascii=False)
+    return _valid(str(value) if isinstance(value, str) else _as_json(value))
 
 
-def _plain(value):
+def _as_json(value):
+    if isinstance(value, _Number):
+        return str(value)
     if isinstance(value, _Pairs):
-        return {k: _plain(v) for k, v in value}
+        return "{" + ", ".join(f"{_as_json(k)}: {_as_json(v)}" for k, v in dict(value).items()) + "}"
     if isinstance(value, list):
-        return [_plain(v) for v in value]
-    return value
+        return "[" + ", ".join(map(_as_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def decode_body(body):
@@ -89,20 +100,25 @@ def decode_body(body):
 
     Numbers come back as the text written in the body.  Each top-level key
     gives one entry, holding the fields of its last value and the number of
-    times the key occurs.
+    times the key occurs.  Whatever is not a JSON object, or nested too
+    deeply to read, is ``not_json``.
     """
     if body is None or not body.strip():
         return EMPTY, None
     try:
-        top = json.loads(
-            body,
-            object_pairs_hook=_Pairs,
-            parse_float=str,
-            parse_int=str,
-            parse_constant=str,
-        )
-    except ValueError:
+        return _decode_object(body)
+    except (ValueError, RecursionError):
         return NOT_JSON, None
+
+
+def _decode_object(body):
+    top = json.loads(
+        body,
+        object_pairs_hook=_Pairs,
+        parse_float=_Number,
+        parse_int=_Number,
+        parse_constant=_no_constant,
+    )
     if not isinstance(top, _Pairs):
         return NOT_JSON, None
     last = {}
@@ -115,11 +131,11 @@ def decode_body(body):
         if isinstance(value, _Pairs):
             fields = {}
             for fk, fv in value:
-                fields[fk] = _as_text(fv)
+                fields[_valid(fk)] = _as_text(fv)
             field_items = fields
         else:
             field_items = None
-        entries.append({"currency": key, "fields": field_items, "occurrences": counts[key]})
+        entries.append({"currency": _valid(key), "fields": field_items, "occurrences": counts[key]})
     return OK, entries
 
 
@@ -140,7 +156,7 @@ _decode_once = _decode_udf.asNondeterministic()
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``status`` and ``entries`` (array of currency, fields map, occurrences) per snapshot."""
-    decoded = spread_small_scan(snapshots).withColumn("_decoded", _decode_once(F.col("body")))
+    decoded = snapshots.withColumn("_decoded", _decode_once(F.col("body")))
     return decoded.select(
         *[c for c in snapshots.columns],
         F.col("_decoded.status").alias("status"),

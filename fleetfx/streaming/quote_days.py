@@ -87,7 +87,6 @@ def day_state_batch(
     state_dir: str,
     output_dir: str,
     lateness_hours: int = 24,
-    ranges: int = 8,
 ) -> None:
     """Process one micro-batch of deduplicated quotes (see the module description)."""
     spark = batch.sparkSession
@@ -96,13 +95,15 @@ def day_state_batch(
     prev_max = latest_version(spark, max_path, "max_quoted_at timestamp", before=batch_id)
     carried = prev_max.select(F.max("max_quoted_at")).scalar()
 
-    rows = batch.select("code", "date", "rate", "quoted_at", "quote_id", "received_at")
+    # Reading the batch again would run the stream's deduplication again.
+    rows = batch.select("code", "date", "rate", "quoted_at", "quote_id", "received_at").persist()
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     scanned = _with_prefix_max(rows, carried, ranges)
     late_us = F.unix_micros("seen_max") - F.unix_micros("quoted_at")
     late = F.coalesce(late_us > F.lit(lateness_hours * 3_600_000_000), F.lit(False))
     scanned = scanned.withColumn("late", late).where(_usable()).persist()
     try:
-        new_max = F.greatest(carried, batch.select(F.max("quoted_at")).scalar())
+        new_max = F.greatest(carried, rows.select(F.max("quoted_at")).scalar())
         (
             spark.range(1)
             .select(new_max.alias("max_quoted_at"))
@@ -171,6 +172,7 @@ def day_state_batch(
         merged.unpersist()
     finally:
         scanned.unpersist()
+        rows.unpersist()
 
 
 def run_quote_days(

@@ -1,4 +1,4 @@
-"""Golden and edge cases of the donor rule, from small CSV files written by the test."""
+"""Small fleets and edge cases of the donor rule, from small CSV files written by the test."""
 
 import os
 import tempfile
@@ -10,20 +10,18 @@ from fleetfx.operators import incidents as inc
 from fleetfx.schemas import INCIDENTS
 from fleetfx.sources.incident_csv import read_incident_csv
 
-# Incident CSV rows made up for the test: two vehicles share a make and year,
-# one has two accidents, one has none.
-GOLDEN = """1,I,V1,Alder,Arc,2003,2002-03-01,first sale
-2,I,V2,Birch,Bay,2015,2014-03-01,first sale
-3,A,V1,,,,2014-06-01,front impact
-4,R,V1,,,,2014-06-20,gearbox
-5,I,V3,Birch,Bow,2015,2014-04-01,first sale
-6,I,V4,Birch,Bolt,2016,2015-04-01,first sale
-7,A,V3,,,,2015-11-01,side impact
-8,A,V4,,,,2015-06-01,rolled over
-9,I,V5,Cedar,Cove,2017,2016-04-01,first sale
-10,R,V5,,,,2020-02-01,brakes
-11,A,V2,,,,2020-06-01,side impact
-12,A,V1,,,,2014-06-02,front impact
+# Records made up for the test.  The van's accident was filed before its sale,
+# the car was never sold here, and the taxi's first full record is a repair.
+FLEET = """70,A,VAN-7,,,,2011-09-14,hail on the roof
+71,R,VAN-7,,,,2011-09-30,new roof panel
+72,I,VAN-7,Quokka,Hopper,2009,2009-05-02,sold to a bakery
+73,I,BUS-2,Wombat,Stretch,2012,2012-01-20,sold to a school
+74,A,BUS-2,,,,2013-02-11,slid into a ditch
+75,A,BUS-2,,,,2013-02-12,hit again while being towed
+76,A,BUS-2,,,,2018-10-01,mirror torn off
+77,A,CAR-9,,,,2019-03-03,stone on the windscreen
+78,R,TAXI-4,Quokka,Hopper,2009,2015-06-06,new clutch
+79,A,TAXI-4,Wombat,,2020,2016-07-07,bumped at a light
 """
 
 # Made-up edge cases of the donor rule, one vehicle per case.
@@ -57,14 +55,14 @@ def _bag(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_golden_per_vehicle(spark):
-    report = inc.accidents_per_vehicle(_read(spark, GOLDEN))
-    assert _bag(report) == [("Alder-2003", 2), ("Birch-2015", 1), ("Birch-2015", 1), ("Birch-2016", 1)]
+def test_accidents_of_each_vehicle(spark):
+    report = inc.accidents_per_vehicle(_read(spark, FLEET))
+    assert _bag(report) == [("Quokka-2009", 1), ("Quokka-2009", 1), ("Wombat-2012", 3)]
 
 
-def test_golden_merged(spark):
-    merged = inc.accidents_by_make_year(inc.accidents_per_vehicle(_read(spark, GOLDEN)))
-    assert _bag(merged) == [("Alder-2003", 2), ("Birch-2015", 2), ("Birch-2016", 1)]
+def test_accidents_of_each_make_and_year(spark):
+    merged = inc.accidents_by_make_year(inc.accidents_per_vehicle(_read(spark, FLEET)))
+    assert _bag(merged) == [("Quokka-2009", 2), ("Wombat-2012", 3)]
 
 
 def test_edge_cases(spark):

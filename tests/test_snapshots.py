@@ -13,17 +13,17 @@ from fleetfx.sources import snapshots as snap
 # A made-up snapshot: an extra field, an integer rate, a one-digit day, a
 # trailing space, a non-ASCII name, a quoted rate and a tie.
 BODY = (
-    '{"aaa": {"code": "AAA", "rate": 1.25, "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "Alpha", "extra": 0.8},'
+    '{"aaa": {"code": "AAA", "rate": 1.25, "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": "Alpha", "extra": 0.8},'
     ' "bbb": {"code": "BBB", "rate": 1, "date": "Mon, 2 Sep 2024 00:00:01 GMT", "name": "Beta "},'
-    ' "ddd": {"code": "DDD", "rate": 591.5, "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "D\\u00e9lta"},'
-    ' "ccc": {"code": "CCC", "rate": "591.5", "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "Gamma"}}'
+    ' "ddd": {"code": "DDD", "rate": 591.5, "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": "D\\u00e9lta"},'
+    ' "ccc": {"code": "CCC", "rate": "591.5", "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": "Gamma"}}'
 )
 
 EXPECTED = [
-    ("aaa", "AAA", 1.25, dt.date(2024, 8, 26), "Alpha"),
+    ("aaa", "AAA", 1.25, dt.date(2024, 4, 4), "Alpha"),
     ("bbb", "BBB", 1.0, dt.date(2024, 9, 2), "Beta "),
-    ("ccc", "CCC", 591.5, dt.date(2024, 8, 26), "Gamma"),
-    ("ddd", "DDD", 591.5, dt.date(2024, 8, 26), "Délta"),
+    ("ccc", "CCC", 591.5, dt.date(2024, 4, 4), "Gamma"),
+    ("ddd", "DDD", 591.5, dt.date(2024, 4, 4), "Délta"),
 ]
 
 T0 = dt.datetime(2024, 9, 2, 8, 0, 0)
@@ -82,12 +82,12 @@ def test_bad_bodies_give_no_rows_and_one_problem(spark, body, problem):
 
 def test_entry_problems_in_order(spark):
     entries = {
-        "nor": {"code": "NOR", "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "No rate"},
+        "nor": {"code": "NOR", "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": "No rate"},
         "bad": {"code": "BAD", "rate": "n/a", "date": "Fri, 30 Feb 2024 10:00:00 GMT"},
-        "zon": {"code": "ZON", "rate": 1.5, "date": "Mon, 26 Aug 2024 23:57:21 +0200", "name": None},
-        "nul": {"code": None, "rate": None, "date": "Mon, 26 Aug 2024 23:57:21 UTC", "name": "x"},
+        "zon": {"code": "ZON", "rate": 1.5, "date": "Thu, 4 Apr 2024 22:41:09 +0200", "name": None},
+        "nul": {"code": None, "rate": None, "date": "Thu, 4 Apr 2024 22:41:09 UTC", "name": "x"},
     }
-    body = json.dumps(entries)[:-1] + ', "nor": {"code": "NOR", "rate": 3, "date": "Mon, 26 Aug 2024 23:57:21 GMT"}}'
+    body = json.dumps(entries)[:-1] + ', "nor": {"code": "NOR", "rate": 3, "date": "Thu, 4 Apr 2024 22:41:09 GMT"}}'
     got = sorted((r.currency, r.problem) for r in snap.snapshot_problems(_snapshots(spark, body)).collect())
     assert got == sorted(
         [
@@ -123,10 +123,10 @@ def test_strict_triples_fail_on_missing_field(spark):
     "body",
     [
         "<html>503</html>",
-        '{"a": {"code": "A", "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "x"}}',
-        '{"a": {"code": "A", "rate": "n/a", "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": "x"}}',
+        '{"a": {"code": "A", "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": "x"}}',
+        '{"a": {"code": "A", "rate": "n/a", "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": "x"}}',
         '{"a": {"code": "A", "rate": 1, "date": "Fri, 30 Feb 2024 10:00:00 GMT", "name": "x"}}',
-        '{"a": {"code": "A", "rate": 1, "date": "Mon, 26 Aug 2024 23:57:21 GMT"}}',
+        '{"a": {"code": "A", "rate": 1, "date": "Thu, 4 Apr 2024 22:41:09 GMT"}}',
     ],
 )
 def test_strict_normalize_fails_on_dirty_input(spark, body):
@@ -135,6 +135,6 @@ def test_strict_normalize_fails_on_dirty_input(spark, body):
 
 
 def test_strict_normalize_accepts_clean_input_and_null_name(spark):
-    body = '{"a": {"code": null, "rate": 2, "date": "Mon, 26 Aug 2024 23:57:21 GMT", "name": null}}'
+    body = '{"a": {"code": null, "rate": 2, "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": null}}'
     rows = snap.normalize_rates(_snapshots(spark, body, BODY), strict=True).collect()
     assert len(rows) == 5
