@@ -8,7 +8,7 @@ the vehicle, even records with values of their own.  A vehicle whose donor has
 make ``''`` or year ``0`` is unusable and is dropped; a later donor is not
 tried.
 
-Every operator here is one or two hash aggregations with map-side partial
+Every operator here is one or two aggregations with map-side partial
 aggregation, so a placeholder VIN that holds a large share of all rows costs a
 few partial-aggregate rows per task instead of one overloaded reducer.
 """
@@ -280,7 +280,8 @@ def time_to_first_accident(incidents: DataFrame) -> DataFrame:
         .groupBy(VIN)
         .agg(F.min("incident_date").alias("first_sale_date"))
     )
-    accidents = dated.where(is_accident()).select(VIN, F.col("incident_date").alias("acc_date"))
+    # One row per VIN and day, so a VIN with very many records joins few.
+    accidents = dated.where(is_accident()).select(VIN, F.col("incident_date").alias("acc_date")).distinct()
     joined = accidents.join(sales, VIN).where(F.col("acc_date") >= F.col("first_sale_date"))
     return (
         joined.groupBy(VIN, "first_sale_date")
@@ -303,11 +304,9 @@ def vehicle_incident_timeline(incidents: DataFrame) -> DataFrame:
     of a day takes its predecessor from a small per-(VIN, day) table.
     """
     base = incidents.where(F.col(VIN).isNotNull() & F.col("incident_date").isNotNull()).select(
-        "incident_id", "incident_type", VIN, "make", "model", "year", "incident_date", "description"
-    )
-    day = Window.partitionBy(VIN, "incident_date").orderBy(
-        "incident_id", "incident_type", "make", "model", "year", "description"
+        "incident_id", "incident_type", VIN, "incident_date"
     )
+    day = Window.partitionBy(VIN, "incident_date").orderBy("incident_id", "incident_type")
     within = base.select(
         "incident_id",
         VIN,
@@ -447,12 +446,16 @@ def make_year_drift(incidents: DataFrame) -> DataFrame:
         VIN, F.col("make").alias("donor_make"), F.col("year").alias("donor_year")
     )
     differs = (F.col("make") != F.col("donor_make")) | (F.col("year") != F.col("donor_year"))
-    drift = complete.join(donors, VIN).where(differs)
+    # One row per VIN, make and year before the join.
+    versions = complete.groupBy(VIN, "make", "year").agg(
+        F.min("incident_id").alias("incident_id"), F.count(F.lit(1)).alias("n")
+    )
+    drift = versions.join(donors, VIN).where(differs)
     return (
         drift.groupBy(VIN, "donor_make", "donor_year")
         .agg(
             F.min(F.struct("incident_id", "make", "year")).alias("first"),
-            F.count(F.lit(1)).cast("bigint").alias("n_disagreeing"),
+            F.sum("n").cast("bigint").alias("n_disagreeing"),
         )
         .select(
             VIN,
