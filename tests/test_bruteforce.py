@@ -522,14 +522,14 @@ def test_snapshot_validation(spark, tables):
     assert sorted(got, key=_key) == sorted(expected, key=_key)
 
 
-@pytest.mark.parametrize("max_sort_rows", [1, 3, 1_000_000])
-def test_exact_percentiles_with_refinement(spark, max_sort_rows):
+@pytest.mark.parametrize("sub_buckets", [2, 16, 4096])
+def test_exact_percentiles_with_refinement(spark, sub_buckets):
     from fleetfx.operators.feeds import exact_percentiles
 
     # Made-up values: a wide spread, a heavy repeated value and negatives.
     rows = [("a", v) for v in list(range(-50, 950, 7)) + [400] * 60] + [("b", 5)] + [("c", v * v) for v in range(40)]
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {r.g: (r.n, r.p50, r.p99) for r in exact_percentiles(df, "g", "v", [50, 99], max_sort_rows=max_sort_rows, sub_buckets=4).collect()}
+    got = {r.g: (r.n, r.p50, r.p99) for r in exact_percentiles(df, "g", "v", [50, 99], sub_buckets=sub_buckets).collect()}
     for g in {"a", "b", "c"}:
         vals = sorted(v for k, v in rows if k == g)
         n = len(vals)
