@@ -55,15 +55,27 @@ def line_shingles(line: str) -> np.ndarray:
     return np.unique(char_shingles([line])[0])
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """Smallest hash in each bin, a row for each line; an empty bin takes over the one before it."""
+def _signatures(lines: list[str]) -> np.ndarray:
     hashes, line = char_shingles(lines)
     found = np.full(len(lines) * BINS, _EMPTY, np.uint32)
     np.minimum.at(found, line * BINS + (hashes >> np.uint64(58)).astype(np.int64), (hashes >> np.uint64(20)).astype(np.uint32))
     found = found.reshape(-1, BINS)
-    while (empty := found == _EMPTY).any():
-        found = np.where(empty, np.roll(found, 1, axis=1), found)
-    return found
+    # The last filled bin up to each one, looking back past the first to the end.
+    twice = np.tile(found != _EMPTY, 2)
+    filled = np.maximum.accumulate(np.where(twice, np.arange(2 * BINS), 0), axis=1)[:, BINS:] % BINS
+    return np.take_along_axis(found, filled, axis=1)
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """Smallest hash in each bin, a row for each line; an empty bin takes over the one before it."""
+    parts, at, size = [], 0, 0
+    for i, line in enumerate(lines):
+        size += len(line)
+        # Arrays of this size stay in the processor's cache.
+        if size > 1 << 15 or i == len(lines) - 1:
+            parts.append(_signatures(lines[at : i + 1]))
+            at, size = i + 1, 0
+    return np.concatenate(parts)
 
 
 def _band_keys(signature: np.ndarray) -> np.ndarray:
