@@ -28,7 +28,7 @@ ship_by_value(__name__)
 _TOKEN = re.compile(rb"[0-9A-Za-z_\x80-\xff]+|[^\s0-9A-Za-z_\x80-\xff]+")
 BUCKETS = 1 << 14
 # Occurrences by which the target model leans on the corpus model, so that few labels give weights near 1.
-PRIOR = 64 * BUCKETS
+PRIOR = 256 * BUCKETS
 
 
 def ngram_buckets(text: bytes | None) -> np.ndarray:
