@@ -2,17 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfx._shipping import ship_by_value
-
-ship_by_value(__name__)
-
-
 
 def distinct_vins_per_make(incidents: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct VINs per make with mergeable HLL sketches.
@@ -27,47 +19,19 @@ def distinct_vins_per_make(incidents: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def _misra_gries(column: str, k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    whenever more than ``k`` counters exist, the (k+1)-th largest count is
-    subtracted from all and non-positive counters are dropped.  A value's
-    count is under-estimated by at most (rows of the partition) / (k + 1).
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for batch in batches:
-            for key, count in batch[column].value_counts(dropna=True).items():
-                counters[key] = counters.get(key, 0) + int(count)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        yield pd.DataFrame(
-            {column: pd.Series(list(counters), dtype=object), "est": pd.Series(list(counters.values()), dtype="int64")}
-        )
-
-    return summarize
-
-
-def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Values holding at least ``share`` of all rows, with estimated counts, in one pass.
 
-    Every partition keeps a Misra-Gries summary of ``k`` counters; Spark sums
-    the summaries by value.  The summed estimate is low by at most N/(k+1),
-    so a value is reported when its estimate reaches ``share * N - N/(k+1)``:
-    every value at ``share`` or above is reported and nothing below
-    ``share - 2N/(k+1)`` is.  Null values count in N but are never reported.
+    The frequent-items sketch behind ``approx_top_k`` never estimates a count
+    low, and high by at most 3.5 / ``tracked`` of all rows.  So every value at
+    ``share`` or above is reported and nothing below ``share`` less that error
+    is.  Null values count as rows but are never reported.
     """
-    n_rows = rows.select(F.count(F.lit(1))).scalar()
-    summaries = rows.select(column).mapInPandas(
-        _misra_gries(column, k), f"{column} string, est long"
-    )
-    merged = summaries.groupBy(column).agg(F.sum("est").alias("est_rows"))
-    threshold = n_rows * F.lit(share) - n_rows / F.lit(k + 1)
-    return merged.where(F.col("est_rows") >= threshold).select(
-        column, F.col("est_rows").cast("bigint").alias("est_rows")
+    most = int(2 / share)
+    top = F.expr(f"approx_top_k(`{column}`, {most}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = rows.agg(F.count(F.lit(1)).alias("n_rows"), top.alias("top")).select("n_rows", F.inline("top"))
+    return found.where(F.col("count") >= F.col("n_rows") * F.lit(share)).select(
+        F.col("item").alias(column), F.col("count").cast("bigint").alias("est_rows")
     )
 
 

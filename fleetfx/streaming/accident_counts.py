@@ -5,8 +5,9 @@ so far (smallest incident_id among records with make and year, ties by make
 then year), the accident count, and the label and count this vehicle last
 contributed.  When a batch changes a vehicle, it emits a retraction of its
 old contribution and its new one, so a donor arriving after the accidents
-moves them to the corrected label.  Per-vehicle state is constant in size,
-so a placeholder VIN with a large share of all rows costs nothing extra.
+moves them to the corrected label.  Records are reduced to one donor and one
+count per vehicle where they are read, so a placeholder VIN with a large share
+of all rows sends a few rows to its state, not all of them.
 
 Each batch folds the contributions into the label table, which holds one row
 per make-year label and is written as a new version per batch id; a
@@ -34,10 +35,23 @@ STATE_SCHEMA = (
     "donor_id long, donor_make string, donor_year int, has_donor boolean, "
     "n_accidents long, label string, emitted long"
 )
+REDUCED_SCHEMA = "vin_number string, incident_id long, make string, year int, n_accidents long"
 DELTA_SCHEMA = "make_year string, delta long"
 TABLE_SCHEMA = "make_year string, accident_count bigint"
 
 
+def _reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each vehicle's first complete record and its number of accidents, by Arrow batch."""
+    columns = ["vin_number", "incident_id", "make", "year", "n_accidents"]
+    for pdf in batches:
+        complete = pdf[pdf["make"].notna() & pdf["year"].notna()]
+        donors = complete.sort_values(["incident_id", "make", "year"]).drop_duplicates("vin_number")
+        yield donors.assign(n_accidents=0)[columns]
+        accidents = pdf[pdf["incident_type"] == "A"].groupby("vin_number", dropna=False).size()
+        counts = accidents.reset_index(name="n_accidents")
+        yield counts.assign(incident_id=0, make=None, year=None)[columns]
+
+
 def _update_vehicle(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -48,7 +62,7 @@ def _update_vehicle(
             None, None, None, False, 0, None, 0,
         )
     for pdf in batches:
-        n_acc += int((pdf["incident_type"] == "A").sum())
+        n_acc += int(pdf["n_accidents"].sum())
         cand = pdf[pdf["make"].notna() & pdf["year"].notna()]
         if len(cand):
             best = cand.sort_values(["incident_id", "make", "year"]).iloc[0]
@@ -101,7 +115,7 @@ def run_accident_counts(
     rows = reader.parquet(landing_dir).select(
         "vin_number", "incident_id", "incident_type", "make", "year"
     )
-    deltas = rows.groupBy("vin_number").applyInPandasWithState(
+    deltas = rows.mapInPandas(_reduce, REDUCED_SCHEMA).groupBy("vin_number").applyInPandasWithState(
         _update_vehicle,
         outputStructType=DELTA_SCHEMA,
         stateStructType=STATE_SCHEMA,
