@@ -21,17 +21,18 @@ from fleetfx.llm.scratch import Scratch
 
 ship_by_value(__name__)
 
-SHINGLE = 12
+# Short enough that a changed word leaves most of a short line's shingles as they are.
+SHINGLE = 5
 BINS = 64
 BAND_ROWS = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-# Powers of it, by which rolled hashes of 2 and 4 characters are shifted.
-_MIX2, _MIX4 = (np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in (2, 4))
+# Its square, by which rolled hashes of 2 characters are shifted.
+_MIX2 = np.uint64(pow(0x9E3779B97F4A7C15, 2, 1 << 64))
 _EMPTY = np.uint32(0xFFFFFFFF)
 
 
 def char_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all 12-character shingles of the lines, and each one's line.
+    """Hashes of all 5-character shingles of the lines, and each one's line.
 
     A shorter line is one shingle.
     """
@@ -41,8 +42,7 @@ def char_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.concatenate([[0], np.cumsum(np.maximum(lengths + 1, SHINGLE))[:-1]])
     two = codes[:-1] * _MIX + codes[1:]
     four = two[:-2] * _MIX2 + two[2:]
-    eight = four[:-4] * _MIX4 + four[4:]
-    rolled = eight[: len(codes) - SHINGLE + 1] * _MIX4 + four[8:]
+    rolled = four[:-1] * _MIX + codes[4:]
     rolled ^= rolled >> np.uint64(31)
     rolled *= _MIX
     counts = np.maximum(lengths - SHINGLE + 1, 1)

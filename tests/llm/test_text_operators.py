@@ -181,6 +181,13 @@ def test_near_lines_keep_the_first(spark):
     assert left == {1: texts[1][1], 2: texts[2][1], 5: None}
 
 
+def test_short_lines_with_one_word_changed_are_near(spark):
+    line = "Minutes of the meeting of the town council are kept in the library"
+    texts = [(1, line), (2, line.replace("town", "city")), (3, line.replace("of the town ", "of town ")), (4, "Minutes of another meeting")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r["doc_id"]: r["component_doc_id"] for r in line_dedup.duplicate_lines(frame).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_license_places(spark):
     text = "MIT License; the mit license. GNU General\nPublic License! Apache-license"
     notice = "Licensed under the terms of the GNU General Public License, version 3"
