@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import re
 from collections.abc import Callable, Iterator
 
@@ -47,11 +48,21 @@ class _Words(dict):
         return ids
 
 
-def encoder(rank_lines: bytes, cached_words: int = 400_000) -> Callable[[str], bytes]:
+def added_tokens(tokenizer_json: bytes) -> dict[str, int]:
+    """Ids of the strings that a tokenizer file sets apart from its merges, such as end-of-text markers."""
+    found = json.loads(tokenizer_json)["added_tokens"]
+    for token in found:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in found}
+
+
+def encoder(rank_lines: bytes, added: dict[str, int], cached_words: int = 400_000) -> Callable[[str], bytes]:
     """A function from text to its ids, packed as little-endian unsigned 32-bit integers.
 
     ``rank_lines`` is the content of a rank file (base64 token and id in each
-    line).  Strings that name special tokens are encoded as ordinary text.
+    line).  Each string of ``added`` has its id wherever it stands in a text,
+    and the text on either side is encoded by itself.
     """
     from array import array
 
@@ -63,7 +74,7 @@ def encoder(rank_lines: bytes, cached_words: int = 400_000) -> Callable[[str], b
 
     words = _Words(pack, cached_words)
 
-    def encode(text: str) -> bytes:
+    def encode_plain(text: str) -> bytes:
         out = []
         for part in _parts(text):
             if _RUN.search(part):
@@ -74,4 +85,15 @@ def encoder(rank_lines: bytes, cached_words: int = 400_000) -> Callable[[str], b
                 out.extend(map(words.__getitem__, rest))
         return b"".join(out)
 
+    if not added:
+        return encode_plain
+    # Of two that start at the same place, the longer one counts.
+    marker = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
+    marker_ids = {token: array("I", [i]).tobytes() for token, i in added.items()}
+
+    def encode(text: str) -> bytes:
+        # Every second part is a marker.
+        parts = marker.split(text)
+        return b"".join(marker_ids[part] if k % 2 else encode_plain(part) for k, part in enumerate(parts))
+
     return encode

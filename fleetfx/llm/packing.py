@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetfx._shipping import ship_by_value
 from fleetfx.llm.batches import map_rows
-from fleetfx.llm.byte_bpe import encoder
+from fleetfx.llm.byte_bpe import added_tokens, encoder
 from fleetfx.llm.ranks import with_rank
 from fleetfx.llm.scratch import Scratch
 
@@ -29,12 +29,12 @@ ship_by_value(__name__)
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(docs: DataFrame, rank_lines: bytes, size: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, rank_lines: bytes, added: dict[str, int], size: int, end_id: int) -> DataFrame:
     """Encode whole texts, close each with ``end_id`` and cut them into pieces of at most ``size`` ids."""
     end = int(end_id).to_bytes(4, "little")
 
     def make():
-        encode = encoder(rank_lines)
+        encode = encoder(rank_lines, added)
 
         def pieces(doc_ids, texts):
             out = {"doc_id": [], "start": [], "length": [], "ids_crc32": [], "doc_tokens": []}
@@ -93,11 +93,13 @@ def pack_documents(
     offset.  A null or empty text is a piece with the end id alone; rows that
     repeat are packed once each; an empty table gives an empty result; other
     columns are ignored.  ``tokenizer_ranks`` is a rank file, by default
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names; the file
+    of the same name ending in ``.json`` beside it lists the added tokens.
     """
-    path = tokenizer_ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = Path(tokenizer_ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    added = added_tokens(path.with_suffix(".json").read_bytes())
     scratch = Scratch(docs.sparkSession, "packing")
-    pieces = scratch.save(token_pieces(docs, Path(path).read_bytes(), size, end_id))
+    pieces = scratch.save(token_pieces(docs, path.read_bytes(), added, size, end_id))
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = _slots(packing_patterns(histogram, size))
     ranked = with_rank(pieces, ["length"], ["doc_id", "start", "ids_crc32", "doc_tokens"], "_rank", scratch)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetfx.llm import fingerprints, importance, licenses, line_dedup, ngram_join, packing, pieces, quality_rules, sharding, toxicity
-from fleetfx.llm.byte_bpe import encoder
+from fleetfx.llm.byte_bpe import added_tokens, encoder
 from fleetfx.llm.piece_lattice import SPACE, PieceLattice, best_states
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -27,6 +27,7 @@ ROWS = [
     (1, LONG), (2, NEAR), (3, LONG), (4, None), (5, ""), (6, " \n\t"), (7, "one two"), (8, "ONE two one two"), (9, "One Two"),
     (9, "One Two"), (None, "a text without id"), (10, "x" * 5000), (11, "Line one is here.\nLine one is here.\nÉté漢😀"),
     (12, "Released under the MIT License.\nLine one is here."),
+    (13, "a <|endoftext|> b"),
 ]
 
 
@@ -89,10 +90,12 @@ def test_patterns_use_every_length(histogram):
 @pytest.fixture(scope="module")
 def byte_encode():
     with open(f"{TOKENIZERS}/byte_bpe_50k.tiktoken", "rb") as f:
-        return encoder(f.read())
+        ranks = f.read()
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", "rb") as f:
+        return encoder(ranks, added_tokens(f.read()))
 
 
-TEXTS = st.text(st.sampled_from("ab  e\n\t'sé漢😀0.x "), max_size=60)
+TEXTS = st.lists(st.sampled_from([*"ab  e\n\t'sé漢😀0.x ", "<|endoftext|>"]), max_size=60).map("".join)
 
 
 @settings(max_examples=300, deadline=None)
