@@ -20,8 +20,9 @@ read in parallel with an explicit schema and nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetfx.schemas import INCIDENT_COLUMNS, INCIDENTS
 
@@ -44,27 +45,31 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def read_incident_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every physical line of the CSV files below ``folder``: file_name, line_no, line.
 
-    ``file_name`` is the file's path relative to ``folder``.  Each file is
-    read whole and split into lines, which keeps exact line numbers; CSV
-    batches are small files, read in parallel one task per file, so a single
-    file must fit in one task's memory (and below 2 GB).  Tables that
-    already hold one row per line are parsed with
-    :func:`parse_incident_lines` without that bound.
+    ``file_name`` is the file's path relative to ``folder``.  Large files are
+    read by several tasks, so a file of any size keeps exact line numbers.
     """
     root = folder.rstrip("/")
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(root)
-        .select(F.col("value"), F.col("_metadata.file_path").alias("path"))
+    return number_lines(text_lines(spark.read, root), root)
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Unnumbered lines of the files below ``folder``, each with its file and the start of its part of it.
+
+    A byte-order mark at the start of a file is not part of its first line.
+    """
+    lines = reader.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n").load(folder)
+    return lines.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
     )
-    return lines_of_files(files, root)
 
 
-def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file text (``value``, ``path``) into numbered lines.
+def number_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Number the lines of :func:`text_lines` from 1 within each file.
 
-    A final newline ends the last line rather than starting an empty one.
+    A line's number is its place in its part of the file plus the number of
+    lines in the parts before, which are counted in a pass of their own.
     """
     prefix = root if root.endswith("/") else root + "/"
     rel = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
@@ -72,11 +77,18 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     file_name = F.when(F.startswith(rel, rel_root), F.substring(rel, F.length(rel_root) + 1, 1 << 30)).otherwise(
         F.col("path")
     )
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select(
-        file_name.alias("file_name"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n")).select(
+        "path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    # Ids increase in reading order within a part, because one task reads it.
+    place = F.row_number().over(Window.partitionBy("path", "start").orderBy("_id"))
+    placed = lines.withColumn("_id", F.monotonically_increasing_id()).withColumn("place", place)
+    # Both passes cut files at the same places unless the cluster changes in between.
+    before = F.coalesce("before", F.raise_error(F.lit("files were cut differently while their lines were counted")).cast("long"))
+    return placed.join(parts, ["path", "start"], "left").select(
+        file_name.alias("file_name"), (before + F.col("place")).cast("int").alias("line_no"), "line"
+    )
 
 
 def _prepared(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ new file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfx.schemas import INCIDENTS, QUOTES, SNAPSHOTS
@@ -46,25 +45,21 @@ def ingest_incident_files(
 ) -> StreamingQuery:
     """Parse headerless incident CSV files as they land and append typed rows.
 
-    Every micro-batch splits its files into lines, types the valid ones and
+    Every micro-batch numbers the lines of its files, types the valid ones and
     quarantines the rest with file, line number and reason.  Each batch is
     written to its own ``batch_id=<n>`` folder in overwrite mode, so a batch
     replayed after a failure replaces its own partial output instead of
     adding to it: together with the checkpoint this is exactly-once.
     Readers take only committed folders (see :mod:`fleetfx.streaming.versions`).
     """
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-    )
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir).select("value", F.col("_metadata.file_path").alias("path"))
+    files = incident_csv.text_lines(reader, landing_dir)
     root = landing_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = incident_csv.lines_of_files(batch, root)
+        lines = incident_csv.number_lines(batch, root)
         classified = incident_csv.classify_lines(lines).persist()
         try:
             valid, rejects = incident_csv.split_valid_and_rejects_from(classified)

@@ -12,7 +12,7 @@ from fleetfx.operators.smoothing import rate_outlier_filter
 from fleetfx.schemas import NORMALIZED_RATES, QUOTES, SNAPSHOTS
 from fleetfx.sources import snapshots as snap
 from fleetfx.sources.feed_fetch import fetch_feeds
-from fleetfx.sources.incident_csv import parse_incident_lines, read_incident_csv_positional
+from fleetfx.sources.incident_csv import parse_incident_lines, read_incident_csv_positional, read_incident_lines
 from fleetfx.sources.tables import table_path
 
 
@@ -47,6 +47,26 @@ def test_only_lines_of_eight_fields_are_named(spark, tmp_path):
     assert [r["incident_id"] for r in read_incident_csv_positional(spark, str(tmp_path)).collect()] == ["1"]
 
 
+def test_files_cut_into_parts_keep_line_numbers(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    texts = {"a.csv": [f"{i},é" + "x" * (i % 90) + "\r" * (i % 2) for i in range(300)], "sub/b.csv": ["", "one", "", "two"], "c d.csv": ["y" * 2000, "z"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "500")
+    try:
+        # No task gets more of a file than such a part.
+        scanned = spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters
+        frame = read_incident_lines(spark, str(tmp_path))
+        leaves = scanned.asJava(frame._jdf.queryExecution().sparkPlan().collectLeaves())
+        assert all(leaf.inputRDDs().head().getNumPartitions() > 20 for leaf in leaves)
+        found = {(r["file_name"], r["line_no"]): r["line"] for r in frame.collect()}
+    finally:
+        spark.conf.set(size, usual)
+    assert {(n.replace("%20", " "), i): x for (n, i), x in found.items()} == {(n, i): x for n, lines in texts.items() for i, x in enumerate(lines, 1)}
+
+
 def test_history_keeps_rows_without_a_day(spark, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
     day = dt.datetime(2024, 4, 4)
