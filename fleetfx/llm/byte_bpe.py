@@ -57,17 +57,20 @@ def added_tokens(tokenizer_json: bytes) -> dict[str, int]:
     return {token["content"]: token["id"] for token in found}
 
 
+def token_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    """Bytes and id of each token of a rank file, which has a base64 token and an id in each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 def encoder(rank_lines: bytes, added: dict[str, int], cached_words: int = 400_000) -> Callable[[str], bytes]:
     """A function from text to its ids, packed as little-endian unsigned 32-bit integers.
 
-    ``rank_lines`` is the content of a rank file (base64 token and id in each
-    line).  Each string of ``added`` has its id wherever it stands in a text,
+    ``rank_lines`` is the content of a rank file.  Each string of ``added`` has its id wherever it stands in a text,
     and the text on either side is encoded by itself.
     """
     from array import array
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    model = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    model = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(rank_lines), special_tokens={})
 
     def pack(text: str) -> bytes:
         return array("I", model.encode_ordinary(text)).tobytes()
