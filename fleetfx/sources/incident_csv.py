@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetfx.schemas import INCIDENT_COLUMNS, INCIDENTS
+from fleetfx.session import fresh_dir
 
 HEADER = ",".join(INCIDENT_COLUMNS)
 
@@ -65,29 +66,39 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
+def _file_names(spark: SparkSession, path: Column, root: str) -> Column:
+    """Paths of scanned files relative to ``root``, written as they are on disk."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    full = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+    # Scanned paths are percent-encoded, but a plus sign in them is a plus sign.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    plain = lambda c: F.regexp_replace(c, r"^file:(//)?", "")
+    prefix = plain(F.lit(full if full.endswith("/") else full + "/"))
+    return F.when(F.startswith(plain(decoded), prefix), F.substring(plain(decoded), F.length(prefix) + 1, 1 << 30)).otherwise(decoded)
+
+
 def number_lines(lines: DataFrame, root: str) -> DataFrame:
     """Number the lines of :func:`text_lines` from 1 within each file.
 
     A line's number is its place in its part of the file plus the number of
-    lines in the parts before, which are counted in a pass of their own.
+    lines in the parts before.  A first pass writes the counts of all parts to
+    the checkpoint folder; the lines themselves are not shuffled where that
+    table is small enough to be broadcast.
     """
-    prefix = root if root.endswith("/") else root + "/"
-    rel = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    rel_root = F.regexp_replace(F.lit(prefix), r"^file:(//)?", "")
-    file_name = F.when(F.startswith(rel, rel_root), F.substring(rel, F.length(rel_root) + 1, 1 << 30)).otherwise(
-        F.col("path")
-    )
+    spark = lines.sparkSession
+    # Ids increase by one from line to line of a part, because one task reads it.
+    placed = lines.withColumn("_id", F.monotonically_increasing_id())
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    parts = lines.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n")).select(
-        "path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
-    )
-    # Ids increase in reading order within a part, because one task reads it.
-    place = F.row_number().over(Window.partitionBy("path", "start").orderBy("_id"))
-    placed = lines.withColumn("_id", F.monotonically_increasing_id()).withColumn("place", place)
-    # Both passes cut files at the same places unless the cluster changes in between.
-    before = F.coalesce("before", F.raise_error(F.lit("files were cut differently while their lines were counted")).cast("long"))
-    return placed.join(parts, ["path", "start"], "left").select(
-        file_name.alias("file_name"), (before + F.col("place")).cast("int").alias("line_no"), "line"
+    counts = placed.groupBy("path", "start").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    counts = counts.select("path", "start", "first", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    counted = fresh_dir(spark, "file-parts")
+    counts.write.parquet(counted)
+    place = F.col("_id") - F.col("first")
+    # A part that was cut or dealt to tasks otherwise in the first pass has lines outside its range of ids.
+    differently = F.raise_error(F.lit("files were cut differently while their lines were counted")).cast("long")
+    line_no = F.when(place.between(0, F.col("n") - 1), F.col("before") + place + 1).otherwise(differently)
+    return placed.join(spark.read.schema(counts.schema).parquet(counted), ["path", "start"], "left").select(
+        _file_names(spark, F.col("path"), root).alias("file_name"), line_no.cast("int").alias("line_no"), "line"
     )
 
 
@@ -216,12 +227,21 @@ def name_incident_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*INCIDENT_COLUMNS)
 
 
-def read_incident_csv_positional(spark: SparkSession, folder: str) -> DataFrame:
+def read_incident_csv_positional(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
     """The fields of every line as text, named by position.
 
-    Only lines of exactly eight fields have them; the others are set aside by
-    :func:`incident_line_rejects` with the reason ``field_count``.
+    Positions mean nothing in a line that doesn't have exactly eight fields.
+    Such a line fails the job that reads the result; with ``rejects_dir``, a new
+    folder, all such lines are written there instead (file_name, line_no, line,
+    reason) before this returns.  Blank lines and header lines are skipped.
     """
     fields = _split(_prepared(read_incident_lines(spark, folder)).where(~F.col("_skip")))
-    whole = fields.where(F.size("_fields") == len(INCIDENT_COLUMNS))
-    return name_incident_columns(whole.select(*[_field(i + 1).alias(f"_c{i}") for i in range(len(INCIDENT_COLUMNS))]))
+    whole = F.size("_fields") == len(INCIDENT_COLUMNS)
+    if rejects_dir is None:
+        place = F.concat(F.lit("line "), F.col("line_no"), F.lit(" of "), F.col("file_name"))
+        what = F.concat(place, F.lit(" has "), F.size("_fields"), F.lit(f" fields instead of {len(INCIDENT_COLUMNS)}"))
+        fields = fields.where(F.when(whole, True).otherwise(F.raise_error(what).cast("boolean")))
+    else:
+        fields.where(~whole).select("file_name", "line_no", "line", F.lit("field_count").alias("reason")).write.parquet(rejects_dir)
+        fields = fields.where(whole)
+    return name_incident_columns(fields.select(*[_field(i + 1).alias(f"_c{i}") for i in range(len(INCIDENT_COLUMNS))]))

@@ -488,6 +488,23 @@ def test_quote_triples_dates_and_decimals(spark, tables):
     assert sorted(map(tuple, sr.rates_as_decimal(spark, tables).collect()), key=_key) == sorted(decimals, key=_key)
 
 
+@pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
+def test_typed_and_flat_entries(spark, tables):
+    same = lambda report, expected: sorted(map(tuple, report(spark, tables).collect()), key=_key) == sorted(expected, key=_key)
+    entries = [(r, k, f or {}) for r, k, f, _ in decoded_entries(tables)]
+    iso = lambda text: (date := py_date(text)) and date.isoformat()
+    assert same(sr.quote_dates_iso, [(k, f.get("date"), iso(f.get("date"))) for _, k, f in entries])
+    assert same(sr.rates_as_double, [(k, f.get("rate"), py_rate(f.get("rate"))) for _, k, f in entries])
+    typed = [(k, f["code"], py_rate(f["rate"]), py_date(f["date"])) for _, k, f in entries if {"code", "rate", "date"} <= set(f)]
+    assert same(sr.rates_recast, typed)
+    assert same(sr.code_rate_pairs, [(f.get("code"), py_rate(f.get("rate"))) for _, _, f in entries])
+    flat = [(r["source"], _utc(r["fetched_at"]), k, *map(f.get, ("code", "rate", "date", "name"))) for r, k, f in entries]
+    assert same(sr.snapshot_flatten, flat)
+    found = [(r["source"], r["fetched_at"], r["currency"], tuple(sorted((r["fields"] or {}).items()))) for r in sr.quote_fields(spark, tables).collect()]
+    kept = [(r["source"], _utc(r["fetched_at"]), k, tuple(sorted((n, f[n]) for n in ("code", "rate", "date", "name") if n in f))) for r, k, f in entries]
+    assert sorted(found, key=_key) == sorted(kept, key=_key)
+
+
 @pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
 def test_snapshot_validation(spark, tables):
     expected = []

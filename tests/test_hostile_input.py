@@ -1,7 +1,9 @@
 """Feeds, files and histories with values that break careless readers (all made up for the test)."""
 
 import datetime as dt
+from tempfile import TemporaryDirectory
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetfx.functions.feed_text import feed_date, rate_as_double
@@ -44,27 +46,35 @@ def test_large_body_is_stored_whole(spark, tmp_path):
 
 def test_only_lines_of_eight_fields_are_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1,A,V,,,,,x\n2,A,V,,,,,x,more\n3,A\n")
-    assert [r["incident_id"] for r in read_incident_csv_positional(spark, str(tmp_path)).collect()] == ["1"]
+    with pytest.raises(Exception, match="line 2 of a.csv has 9 fields|line 3 of a.csv has 2 fields"):
+        read_incident_csv_positional(spark, str(tmp_path)).count()
+    with TemporaryDirectory() as other:
+        named = read_incident_csv_positional(spark, str(tmp_path), f"{other}/rejects")
+        assert [r["incident_id"] for r in named.collect()] == ["1"]
+        rejects = [tuple(r) for r in spark.read.parquet(f"{other}/rejects").orderBy("line_no").collect()]
+    assert rejects == [("a.csv", 2, "2,A,V,,,,,x,more", "field_count"), ("a.csv", 3, "3,A", "field_count")]
 
 
 def test_files_cut_into_parts_keep_line_numbers(spark, tmp_path):
     (tmp_path / "sub").mkdir()
-    texts = {"a.csv": [f"{i},é" + "x" * (i % 90) + "\r" * (i % 2) for i in range(300)], "sub/b.csv": ["", "one", "", "two"], "c d.csv": ["y" * 2000, "z"]}
+    texts = {"a.csv": [f"{i},é" + "x" * (i % 90) + "\r" * (i % 2) for i in range(300)], "sub/b.csv": ["", "one", "", "two"], "c d+50% é.csv": ["y" * 2000, "z"]}
     for name, lines in texts.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     size = "spark.sql.files.maxPartitionBytes"
     usual = spark.conf.get(size)
     spark.conf.set(size, "500")
     try:
-        # No task gets more of a file than such a part.
+        # No task gets more of a file than such a part, and the lines aren't shuffled.
         scanned = spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters
         frame = read_incident_lines(spark, str(tmp_path))
         leaves = scanned.asJava(frame._jdf.queryExecution().sparkPlan().collectLeaves())
-        assert all(leaf.inputRDDs().head().getNumPartitions() > 20 for leaf in leaves)
+        text = [leaf for leaf in leaves if leaf.relation().fileFormat().toString() == "Text"]
+        assert text and all(leaf.inputRDDs().head().getNumPartitions() > 20 for leaf in text)
+        assert "Exchange hashpartitioning" not in frame._jdf.queryExecution().executedPlan().toString()
         found = {(r["file_name"], r["line_no"]): r["line"] for r in frame.collect()}
     finally:
         spark.conf.set(size, usual)
-    assert {(n.replace("%20", " "), i): x for (n, i), x in found.items()} == {(n, i): x for n, lines in texts.items() for i, x in enumerate(lines, 1)}
+    assert found == {(n, i): x for n, lines in texts.items() for i, x in enumerate(lines, 1)}
 
 
 def test_history_keeps_rows_without_a_day(spark, tmp_path):
