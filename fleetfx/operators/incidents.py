@@ -513,3 +513,34 @@ def vehicle_ownership_spans(incidents: DataFrame) -> DataFrame:
         "n_accidents",
         "n_repairs",
     )
+
+
+def accident_free_survival(incidents: DataFrame) -> DataFrame:
+    """Per make, the share of vehicles still free of accidents by days since the first sale.
+
+    A vehicle has a usable donor and a dated sale.  It is observed from its
+    first sale until its first accident on or after that day, or else until its
+    latest dated record.  One row per make and day with accidents: vehicles
+    still observed on that day, accidents on it, and the share that has had none
+    up to and including it (product-limit estimate).
+    """
+    date = F.col("incident_date")
+    # A VIN's set of accident dates has one entry per calendar day at most, whatever the number of its records.
+    vehicles = incidents.where(F.col(VIN).isNotNull()).groupBy(VIN).agg(
+        donor_agg().alias("donor"),
+        F.min(F.when(is_sale(), date)).alias("sold"),
+        F.max(date).alias("last_seen"),
+        F.collect_set(F.when(is_accident(), date)).alias("accidents"),
+    )
+    first_accident = F.array_min(F.filter("accidents", lambda d: d >= F.col("sold")))
+    observed = vehicles.where(usable_donor(F.col("donor")) & F.col("sold").isNotNull()).select(
+        F.col("donor.make").alias("make"), "sold", "last_seen", first_accident.alias("accident")
+    )
+    per_day = observed.groupBy("make", F.date_diff(F.coalesce("accident", "last_seen"), "sold").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_leaving"), F.count("accident").alias("n_accidents")
+    )
+    until_end = Window.partitionBy("make").orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = Window.partitionBy("make").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = per_day.withColumn("n_at_risk", F.sum("n_leaving").over(until_end))
+    free = F.product(1 - F.col("n_accidents") / F.col("n_at_risk")).over(so_far)
+    return at_risk.select("make", "day", "n_at_risk", "n_accidents", free.alias("accident_free")).where("n_accidents > 0")

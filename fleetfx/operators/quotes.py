@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetfx.operators.as_of import is_positive_rate
+
 
 def usable(quotes: DataFrame) -> DataFrame:
     """Quotes with a code, a date and a rate that is neither null nor NaN."""
@@ -347,3 +349,28 @@ def quote_gap_runs(currencies: DataFrame, quotes: DataFrame, min_days: int = 2)
         F.count(F.lit(1)).cast("bigint").alias("n_days"),
     )
     return runs.where(F.col("n_days") >= min_days).drop("_run")
+
+
+def currency_correlations(currencies: DataFrame, quotes: DataFrame, min_days: int = 3) -> DataFrame:
+    """Correlation of daily log changes of the close for every pair of listed codes.
+
+    A change exists where a code has a positive, finite close on two calendar
+    days in a row; pairs with fewer than ``min_days`` common changes are left out.
+    ``correlation`` is null for a code whose rate doesn't move on those days.
+    Only the table of closes, one row per code and day, is joined with itself.
+    """
+    listed = currencies.select("code").distinct()
+    closes = daily_closes(quotes.where(is_positive_rate())).join(listed, "code", "left_semi")
+    w = Window.partitionBy("code").orderBy("date")
+    change = F.when(F.lag("date").over(w) == F.date_sub("date", 1), F.log(F.col("close_rate") / F.lag("close_rate").over(w)))
+    changes = closes.select("date", "code", change.alias("change")).where("change is not null")
+    a, b = (changes.toDF("date", f"code_{side}", side) for side in "ab")
+    moves = (F.stddev_pop("a") >= 1e-12) & (F.stddev_pop("b") >= 1e-12)
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return (
+        a.join(b, "date")
+        .where("code_a < code_b")
+        .groupBy("code_a", "code_b")
+        .agg(F.count(F.lit(1)).alias("n_days"), F.when(moves, correlation).alias("correlation"))
+        .where(F.col("n_days") >= min_days)
+    )

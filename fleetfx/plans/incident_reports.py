@@ -180,3 +180,8 @@ def incident_make_year_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_ownership_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans between consecutive sale dates of each VIN, with the accidents and repairs inside."""
     return inc.vehicle_ownership_spans(_incidents(spark, tables_dir))
+
+
+def accident_free_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make, the share of vehicles still free of accidents by days since first sale."""
+    return inc.accident_free_survival(_incidents(spark, tables_dir))

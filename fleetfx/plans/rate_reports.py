@@ -223,3 +223,8 @@ def quote_feed_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_gap_runs(spark: SparkSession, tables_dir: str, min_days: int = 2) -> DataFrame:
     """Runs of at least ``min_days`` consecutive dates without a usable quote, per listed code."""
     return q.quote_gap_runs(_currencies(spark, tables_dir), _quotes(spark, tables_dir), min_days)
+
+
+def currency_correlations(spark: SparkSession, tables_dir: str, min_days: int = 3) -> DataFrame:
+    """Correlation of daily rate changes for every pair of listed currencies."""
+    return q.currency_correlations(_currencies(spark, tables_dir), _quotes(spark, tables_dir), min_days)

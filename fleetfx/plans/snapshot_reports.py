@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetfx.functions.feed_text import feed_date, iso_date_text, rate_as_decimal, rate_as_double
 from fleetfx.operators import feeds
+from fleetfx.operators.rate_table import daily_rate_table
 from fleetfx.sources import snapshots as snap
 from fleetfx.sources.feed_fetch import fetch_feeds
 from fleetfx.sources.tables import read_table
@@ -155,3 +156,9 @@ def rate_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot, listed currencies missing from the body."""
     currencies = read_table(spark, tables_dir, "currencies")
     return feeds.snapshot_coverage(_snapshots(spark, tables_dir), currencies)
+
+
+def daily_rate_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed currency's rate on every date, from quotes, else snapshots, else carried over."""
+    currencies, quotes = (read_table(spark, tables_dir, t) for t in ("currencies", "rate_quotes"))
+    return daily_rate_table(currencies, quotes, snap.normalize_rates(_snapshots(spark, tables_dir)))

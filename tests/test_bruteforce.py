@@ -505,6 +505,31 @@ def test_typed_and_flat_entries(spark, tables):
     assert sorted(found, key=_key) == sorted(kept, key=_key)
 
 
+@pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
+def test_daily_rate_table(spark, tables):
+    positive = lambda rate: rate is not None and 0 < rate < math.inf
+    best = {}
+    for q in rows_of(tables, "rate_quotes"):
+        if q["code"] is not None and q["date"] is not None and positive(q["rate"]):
+            key, found = (q["code"], q["date"]), (True, _utc(q["quoted_at"]), q["quote_id"], q["rate"])
+            best[key] = max(best.get(key, found), found)
+    for _, at, _, code, rate, date, _ in expected_normalized(tables):
+        if code is not None and date is not None and positive(rate):
+            key, found = (code, date), (False, at, 0, rate)
+            best[key] = max(best.get(key, found), found)
+    first, last = min(d for _, d in best), max(d for _, d in best)
+    expected = []
+    for code in {r["code"] for r in rows_of(tables, "currencies")}:
+        rate = since = None
+        for date in (first + dt.timedelta(days=i) for i in range((last - first).days + 1)):
+            origin = since and "carried"
+            if (code, date) in best:
+                is_quote, _, _, rate = best[code, date]
+                origin, since = "quote" if is_quote else "snapshot", date
+            expected.append((code, date, rate, origin, since))
+    assert sorted(map(tuple, sr.daily_rate_table_job(spark, tables).collect()), key=_key) == sorted(expected, key=_key)
+
+
 @pytest.mark.parametrize("tables", table_dirs(), ids=os.path.basename)
 def test_snapshot_validation(spark, tables):
     expected = []
