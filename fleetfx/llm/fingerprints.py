@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from fleetfx.llm.ranks import with_rank
 from fleetfx.llm.scratch import Scratch
 
-# Sentences gathered up to 200 characters within a line; longer sentences are cut there.
-PASSAGES = r"(?m)[^\n]{1,199}(?:[.!?]|$)|[^\n]{1,200}"
+# Parts of a line that end at the first end of a sentence, or word that ends in a vowel, after 150 characters.  As the
+# text itself says where to cut, a change moves the cuts beside it only.  Other stretches are cut after 400.
+PASSAGES = r"[^\n]{150,399}?(?:[.!?]|[aeiou](?= )|(?![^\n]))|[^\n]{1,400}"
 
 # The lower 24 bits of a digest name its cells, one in each third.
 _CELLS = f"array({', '.join(f'{1 << i}L' for i in range(24))})"
@@ -106,15 +107,17 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     # Each document gives its start to the one before it.
     before = ranked.select(F.col("doc_id").alias("to_id"), F.col("most"), F.pmod(F.col("rank") + 1, F.lit(n)).alias("next_rank"))
     gives = ranked.select("doc_id", "rank").join(before, F.col("rank") == F.col("next_rank")).select(F.col("doc_id").alias("from_id"), "to_id", "most")
-    own = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
-    given = own.join(gives, F.col("doc_id").eqNullSafe(F.col("from_id"))).select(
-        "to_id", F.expr("substring(text, 1, cast(most div 2 as int))").alias("head"), passage_digests(F.col("text")).alias("next")
+    # Ids as text, the null id as an empty one: with such a key, whole texts are shuffled once for all steps.
+    key = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias("key")
+    own = texts.groupBy(key("doc_id")).agg(F.min("text").alias("text"))
+    given = own.join(gives.select(key("from_id"), "to_id", "most"), "key").select(
+        key("to_id"), F.expr("substring(text, 1, cast(most div 2 as int))").alias("head"), passage_digests(F.col("text")).alias("next")
     )
     half = F.expr("cast(length(text) div 2 as int)")
     edited = F.concat(F.expr("substring(text, 1, length(text) - cast(length(text) div 2 as int))"), F.substring(F.col("head"), F.lit(1), half))
     digests = (
-        own.join(given, F.col("doc_id").eqNullSafe(F.col("to_id")))
-        .select("doc_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
+        own.join(given, "key")
+        .select(F.when(F.col("key") != "", F.col("key")).cast("long").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
         .select(
             "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "next",
             passage_digests(F.col("text")).alias("own"), passage_digests(F.col("edited")).alias("edited"),

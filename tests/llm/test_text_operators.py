@@ -260,6 +260,18 @@ def test_fingerprints(docs):
     assert rows[1]["fingerprint"] == rows[3]["fingerprint"] != rows[2]["fingerprint"]
 
 
+def test_likeness_of_changed_texts(spark):
+    # Made-up texts without an end of a sentence; the next document is the text with one character before or inside it.
+    rng = np.random.default_rng(3)
+    text = " ".join("".join(rng.choice(list("aeioubcdfghklmnprst"), rng.integers(2, 9))) for _ in range(1300))
+    changed = [text, "x" + text, text[:3000] + "x" + text[3000:], text[:500]]
+    docs = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string")
+    near = [r["near_next"] for r in fingerprints.compare_with_next(docs).orderBy("doc_id").collect()]
+    passages = [set(re.findall(fingerprints.PASSAGES, t)) for t in changed]
+    likeness = [len(a & b) / len(a | b) for a, b in zip(passages, passages[1:] + passages[:1])]
+    assert near == pytest.approx(likeness) and near[0] > 0.9 and near[1] > 0.9
+
+
 def test_lookup_tables_recover_every_difference(spark):
     # Sizes of both sets and of what they share.
     cases = [(0, 0, 0), (5, 0, 0), (40, 40, 38), (300, 200, 100), (2000, 2000, 1990)]
