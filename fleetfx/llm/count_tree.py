@@ -26,6 +26,29 @@ def group_counts(members: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount((members >> np.uint64(54)).astype(np.int64), minlength=GROUPS), _FULL).astype(np.uint8)
 
 
+def packed_counts(members: np.ndarray) -> bytes:
+    """The point of a sorted set in few bytes: the steps from each member's group to the next one's.
+
+    A step of 255 has no member at its end.  Sets as large as the point give the counts themselves.
+    """
+    if len(members) >= GROUPS:
+        return b"\1" + group_counts(members).tobytes()
+    steps = np.diff((members >> np.uint64(54)).astype(np.int64), prepend=0)
+    ends = np.cumsum(steps // 255 + 1)
+    out = np.full(int(ends[-1]) if len(ends) else 0, 255, np.uint8)
+    out[ends - 1] = steps % 255
+    return b"\0" + out.tobytes()
+
+
+def unpacked_counts(packed: bytes) -> np.ndarray:
+    """The point that :func:`packed_counts` wrote."""
+    steps = np.frombuffer(packed, np.uint8, offset=1)
+    if packed[0]:
+        return steps
+    groups = np.cumsum(steps, dtype=np.int64)[steps != 255]
+    return np.minimum(np.bincount(groups, minlength=GROUPS), _FULL).astype(np.uint8)
+
+
 def similar(shared, total):
     """Whether sets with ``total`` members in sum and ``shared`` in common have a similarity of 3/4 or more."""
     return 7 * shared >= 3 * total

@@ -107,12 +107,15 @@ def linked(groups: DataFrame, make: Callable[[], Link]) -> DataFrame:
     return groups.toDF("group", "item", "value").repartition("group").sortWithinPartitions("group").mapInArrow(link, "u long, v long")
 
 
-def similar_components(candidates: DataFrame, values: DataFrame, sets_of: Callable[[object], np.ndarray], scratch: Scratch) -> DataFrame:
+def similar_components(
+    candidates: DataFrame, values: DataFrame, sets_of: Callable[[object], np.ndarray], scratch: Scratch, known: DataFrame | None = None
+) -> DataFrame:
     """(node, component) over pairs of items whose sets have a Jaccard similarity of 3/4 or more.
 
     ``candidates`` (node, component, weight) holds the clusters inside which
     all such pairs lie, with the size of each item's set; ``values`` (item,
-    value) what ``sets_of`` turns into a set of hashes.
+    value) what ``sets_of`` turns into a set of hashes.  An item with several
+    values is linked by each of them.  ``known`` holds edges (u, v) to add.
     """
 
     def make():
@@ -126,4 +129,5 @@ def similar_components(candidates: DataFrame, values: DataFrame, sets_of: Callab
 
     tiles = tile_pairs(candidates, "component", "node", "weight", 1 << 21)
     compared = tiles.join(values.toDF("_item", "_value"), F.col("node") == F.col("_item")).select("_tile", "node", "_value")
-    return components(linked(compared, make), scratch)
+    edges = linked(compared, make)
+    return components(edges.unionByName(known) if known is not None else edges, scratch)

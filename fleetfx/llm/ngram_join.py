@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetfx._shipping import ship_by_value
 from fleetfx.llm.batches import map_rows
 from fleetfx.llm.components import components
-from fleetfx.llm.count_tree import GROUPS, group_counts, spanning_links
+from fleetfx.llm.count_tree import packed_counts, spanning_links, unpacked_counts
 from fleetfx.llm.near_sets import blocks, linked, similar_components
 from fleetfx.llm.scratch import Scratch
 
@@ -80,8 +80,9 @@ def _described(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 first = len(members) - (75 * len(members) + 99) // 100 + 1 if len(members) else 0
                 out["n"].append(len(members))
                 out["digest"].append(hashlib.md5(members.tobytes()).digest())
-                out["first"].append(np.concatenate([members[~late], members[late]])[:first].view(np.int64))
-                out["point"].append(group_counts(members).tobytes())
+                # 48 bits are enough for candidates and shorter to shuffle.
+                out["first"].append((np.concatenate([members[~late], members[late]])[:first] >> np.uint64(16)).view(np.int64))
+                out["point"].append(packed_counts(members))
             return out
 
         return describe
@@ -93,7 +94,7 @@ def _within_bound():
     """Links between sets whose count vectors leave room for a similarity of 3/4."""
 
     def pairs_of(rows: list[dict]) -> list[tuple[int, int]]:
-        points = np.frombuffer(b"".join(r["point"] for r in rows), np.uint8).reshape(-1, GROUPS)
+        points = np.array([unpacked_counts(r["point"]) for r in rows])
         return spanning_links(points, np.array([r["n"] for r in rows]))
 
     return pairs_of
@@ -104,23 +105,30 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
     component_id is the smallest doc_id that similar pairs connect a document
     with, its own included.  Null, empty and blank texts have no shingles and
-    are linked with nothing.  Repeated rows give a row each; a row without
-    doc_id gets no component.  Other columns are ignored.
+    are linked with nothing.  Repeated rows give a row each; a doc_id with
+    several texts is one document that is linked by each of them.  A row without
+    doc_id gets no component.  An empty table gives an empty result.  Other
+    columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
     sets = scratch.save(_described(texts, _common_shingles(texts, texts.count())))
     named = sets.where("n > 0 and doc_id is not null")
     equal = scratch.save(named.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    kept = named.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    # One row for each set, under the smallest doc_id that has it.
+    kept = named.join(equal, (named["digest"] == equal["digest"]) & (F.col("doc_id") == F.col("first_id")), "left_semi")
+    kept = kept.dropDuplicates(["digest"])
 
     firsts = kept.select(F.explode("first").alias("key"), F.col("doc_id").alias("item"))
-    rows = blocks(firsts, scratch).join(kept.select("doc_id", "n", "point").dropDuplicates(["doc_id"]), F.col("item") == F.col("doc_id"))
-    clusters = components(linked(rows.select("block", "item", F.struct("n", "point")), _within_bound), scratch)
-    members = clusters.join(kept.select("doc_id", "n").distinct(), F.col("node") == F.col("doc_id"))
-    members = members.select("node", "component", F.col("n").alias("weight"))
-    found = similar_components(members, texts.dropDuplicates(["doc_id"]), shingles, scratch)
+    rows = blocks(firsts, scratch).join(kept.select("doc_id", "n", "point"), F.col("item") == F.col("doc_id"))
+    clusters = scratch.save(components(linked(rows.select("block", "item", F.struct("n", "point")), _within_bound), scratch))
+    members = clusters.join(kept.groupBy("doc_id").agg(F.sum("n").alias("weight")), F.col("node") == F.col("doc_id"))
+    # Only texts that are in a cluster are moved.
+    compared = texts.join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").repartition("doc_id").dropDuplicates()
     first = sets.join(equal, "digest", "left").select("doc_id", "n", F.when(F.col("n") > 0, F.col("first_id")).alias("first_id"))
+    several = first.where("doc_id is not null").groupBy("doc_id").agg(F.min("first_id").alias("u"), F.max("first_id").alias("_most")).where("u <> _most")
+    known = first.join(several, "doc_id").where("u <> first_id").select("u", F.col("first_id").alias("v")).distinct()
+    found = similar_components(members.select("node", "component", "weight"), compared, shingles, scratch, known)
     return first.join(found, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id"),

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetfx.llm import fingerprints, importance, licenses, line_dedup, ngram_join, packing, pieces, quality_rules, sharding, toxicity
+from fleetfx.llm import count_tree, fingerprints, importance, licenses, line_dedup, ngram_join, packing, pieces, quality_rules, sharding, toxicity
 from fleetfx.llm.byte_bpe import added_tokens, encoder
 from fleetfx.llm.piece_lattice import SPACE, PieceLattice, best_states
 
@@ -174,6 +174,23 @@ def test_similar_documents_at_the_limit(spark):
     assert {r["doc_id"]: r["component_id"] for r in ngram_join.join_similar(frame).collect()} == expected == {1: 1, 2: 1, 3: 3}
 
 
+def test_one_document_with_several_texts(spark):
+    # Made-up texts: document 5 has near copies of two unrelated ones, 6 repeats a row, 1 has two texts of its own.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(5, f"{a} x"), (3, a), (5, f"x {b}"), (4, b), (6, c), (6, c), (1, "one text"), (1, "another text"), (2, "One  TEXT")]
+    for order in (rows, rows[::-1]):
+        frame = spark.createDataFrame(order, "doc_id long, text string").repartition(3)
+        found = {(r["doc_id"], r["component_id"]) for r in ngram_join.join_similar(frame).collect()}
+        assert found == {(3, 3), (4, 3), (5, 3), (6, 6), (1, 1), (2, 1)}
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.integers(0, 2**64 - 1), max_size=1200), st.integers(0, 63))
+def test_points_in_few_bytes(members, shift):
+    members = np.unique(np.array(members, np.uint64) >> np.uint64(shift))
+    assert (count_tree.unpacked_counts(count_tree.packed_counts(members)) == count_tree.group_counts(members)).all()
+
+
 def test_near_lines_keep_the_first(spark):
     line = "The committee met on Tuesday to discuss the harbour plans and the budget for next year."
     texts = [(3, f"{line}\nshort"), (1, f"Intro.\n\n{line[:-1]}!"), (2, f"short\n{line.upper()}"), (4, line), (5, None)]
