@@ -1,22 +1,29 @@
 """Near-duplicate lines by MinHash, keeping one line of each group of near copies.
 
 A line's character shingles fall into 64 bins whose smallest hashes are its
-signature.  Lines that agree on all four bins of a band are candidates; those
-whose signatures agree on half the bins are compared exactly, and confirmed
-pairs are joined into components across the corpus.
+signature.  Lines that agree on all four bins of a band are candidates.  Their
+sketches rule out most pairs that only look alike: long lines must agree on
+half the bins; short lines, whose bins say little, have a bitmap of all their
+shingles, which bounds the similarity and so never rules out a true pair.  The
+others are compared exactly, and confirmed pairs are joined into components
+across the corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfx._shipping import ship_by_value
-from fleetfx.llm.batches import map_rows
+from fleetfx.llm.batches import map_rows, whole_groups
 from fleetfx.llm.components import components
-from fleetfx.llm.near_sets import blocks, linked, similar_components
+from fleetfx.llm.near_vectors import connect
+from fleetfx.llm.near_sets import blocks, similar_components
 from fleetfx.llm.scratch import Scratch
 
 ship_by_value(__name__)
@@ -29,6 +36,11 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Its square, by which rolled hashes of 2 characters are shifted.
 _MIX2 = np.uint64(pow(0x9E3779B97F4A7C15, 2, 1 << 64))
 _EMPTY = np.uint32(0xFFFFFFFF)
+# Lines that fill fewer bins than the first have no signature in their sketch, and from the second on no bitmap.
+_FEW, _MANY = 48, 62
+_SKETCH_PART = 32
+# The seed of Spark's xxhash64, by which a line is found again.
+_SPARK_SEED = 42
 
 
 def char_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,27 +67,77 @@ def line_shingles(line: str) -> np.ndarray:
     return np.unique(char_shingles([line])[0])
 
 
-def _signatures(lines: list[str]) -> np.ndarray:
+def _described(lines: list[str]) -> tuple[np.ndarray, list[bytes]]:
     hashes, line = char_shingles(lines)
     found = np.full(len(lines) * BINS, _EMPTY, np.uint32)
     np.minimum.at(found, line * BINS + (hashes >> np.uint64(58)).astype(np.int64), (hashes >> np.uint64(20)).astype(np.uint32))
     found = found.reshape(-1, BINS)
     # The last filled bin up to each one, looking back past the first to the end.
+    n_filled = (found != _EMPTY).sum(axis=1)
     twice = np.tile(found != _EMPTY, 2)
     filled = np.maximum.accumulate(np.where(twice, np.arange(2 * BINS), 0), axis=1)[:, BINS:] % BINS
-    return np.take_along_axis(found, filled, axis=1)
-
-
-def signatures(lines: list[str]) -> np.ndarray:
-    """Smallest hash in each bin, a row for each line; an empty bin takes over the one before it."""
+    signature = np.take_along_axis(found, filled, axis=1)
+
+    size = np.minimum(np.bincount(line, minlength=len(lines)), 0xFFFF)
+    short = np.flatnonzero(n_filled < _MANY)
+    bits = np.zeros((len(short), 8 * _SKETCH_PART), bool)
+    row = np.full(len(lines), -1)
+    row[short] = np.arange(len(short))
+    of_short = row[line]
+    chosen = of_short >= 0
+    bits[of_short[chosen], (hashes[chosen] >> np.uint64(50)).astype(np.uint8)] = True
+    bitmaps = np.packbits(bits, axis=1)
+    halves = (signature & np.uint32(15)).astype(np.uint8)
+    halves = halves[:, ::2] << 4 | halves[:, 1::2]
+    sketches = []
+    for i in range(len(lines)):
+        has_bits, has_bins = n_filled[i] < _MANY, n_filled[i] >= _FEW
+        head = int(size[i]).to_bytes(2, "little") + bytes([has_bits + 2 * has_bins])
+        sketches.append(head + (bitmaps[row[i]].tobytes() if has_bits else b"") + (halves[i].tobytes() if has_bins else b""))
+    return signature, sketches
+
+
+def describe_lines(lines: list[str]) -> tuple[np.ndarray, list[bytes]]:
+    """Signatures, a row for each line, and sketches.
+
+    A signature holds the smallest hash in each bin; an empty bin takes over the
+    one before it.
+    """
     parts, at, size = [], 0, 0
     for i, line in enumerate(lines):
         size += len(line)
         # Arrays of this size stay in the processor's cache.
         if size > 1 << 15 or i == len(lines) - 1:
-            parts.append(_signatures(lines[at : i + 1]))
+            parts.append(_described(lines[at : i + 1]))
             at, size = i + 1, 0
-    return np.concatenate(parts)
+    return np.concatenate([p[0] for p in parts]), [sketch for p in parts for sketch in p[1]]
+
+
+class Sketches:
+    """Sketches side by side, to look at many pairs at once."""
+
+    def __init__(self, raw: list[bytes]):
+        starts = np.cumsum([0, *map(len, raw)])[:-1]
+        data = np.frombuffer(b"".join(raw) + bytes(2 * _SKETCH_PART), np.uint8)
+        self.sizes = data[starts] + data[starts + 1].astype(np.int64) * 256
+        self.has_bits, self.has_bins = data[starts + 2] & 1 > 0, data[starts + 2] & 2 > 0
+        part = lambda at: data[at[:, None] + np.arange(_SKETCH_PART)]
+        self.bits = part(starts + 3).view(np.uint64)
+        self.bins = part(starts + 3 + _SKETCH_PART * self.has_bits)
+
+    def can_be_near(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Whether the lines of each pair (i, j) can have a similarity of 3/4 or more."""
+        by_bits, by_bins = self.has_bits[i] & self.has_bits[j], self.has_bins[i] & self.has_bins[j]
+        near = by_bits | by_bins
+        a, b = self.bits[i[by_bits]], self.bits[j[by_bits]]
+        # A bit that only one line has is a shingle, or more, that only this line has.
+        only_a, only_b = (np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a)))
+        shared = np.minimum(self.sizes[i[by_bits]] - only_a, self.sizes[j[by_bits]] - only_b)
+        near[by_bits] = shared >= 3 * (only_a + only_b)
+        by_bins &= near
+        differ = self.bins[i[by_bins]] ^ self.bins[j[by_bins]]
+        near[by_bins] = 2 * ((differ < 16).sum(axis=1) + (differ & 15 == 0).sum(axis=1)) >= BINS
+        return near
 
 
 def _band_keys(signature: np.ndarray) -> np.ndarray:
@@ -83,7 +145,8 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     for k in range(BAND_ROWS):
         keys = (keys ^ signature[:, k::BAND_ROWS].astype(np.uint64)) * _MIX
         keys ^= keys >> np.uint64(32)
-    return keys.view(np.int64)
+    # 48 bits are enough for candidates and shorter to shuffle.
+    return (keys >> np.uint64(16)).view(np.int64)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -97,14 +160,14 @@ def _lines(texts: DataFrame) -> DataFrame:
             for doc_id, text in zip(doc_ids, raw):
                 for i, line in enumerate((text or "").split("\n")):
                     if line and not line.isspace():
-                        code = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))
+                        code = xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), _SPARK_SEED)
                         first.append(code not in new)
                         new.setdefault(code, line)
                         for name, value in zip(out, (doc_id, i, code)):
                             out[name].append(value)
-            found = signatures(list(new.values())) if new else np.zeros((0, BINS), np.uint32)
-            sketches, bands = iter(found.astype(np.uint8)), iter(_band_keys(found))
-            out["sketch"] = [next(sketches).tobytes() if is_new else None for is_new in first]
+            found, described = describe_lines(list(new.values())) if new else (np.zeros((0, BINS), np.uint32), [])
+            sketches, bands = iter(described), iter(_band_keys(found))
+            out["sketch"] = [next(sketches) if is_new else None for is_new in first]
             out["bands"] = [next(bands) if is_new else None for is_new in first]
             out["line"] = np.array(out["line"], np.uint64).view(np.int64)
             return out
@@ -114,28 +177,50 @@ def _lines(texts: DataFrame) -> DataFrame:
     return map_rows(texts, make, "doc_id long, line_no int, line long, sketch binary, bands array<long>")
 
 
-def _half_equal():
-    """Links between signatures that agree on half their bins."""
-
-    def pairs_of(sketches: list[bytes]) -> list[tuple[int, int]]:
-        rows = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, BINS)
-        group, links = np.arange(len(rows)), []
-        for i in range(len(rows) - 1):
-            rest = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
-            for j in rest[(rows[rest] == rows[i]).sum(axis=1) * 2 >= BINS]:
-                if group[j] != group[i]:
-                    group[group == group[j]] = group[i]
-                    links.append((i, int(j)))
-        return links
-
-    return pairs_of
-
-
-def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def spanning_pairs(groups: np.ndarray, sketches: Sketches) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows of a group whose sketches can be near; equal ``groups`` stand together."""
+    labels = np.arange(len(groups))
+    starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+    ends = np.append(starts[1:], len(groups))
+    end = np.repeat(ends, ends - starts)
+    small = np.repeat(ends - starts, ends - starts) <= 64
+    for step in range(1, 64):
+        i = np.flatnonzero(small & (np.arange(len(groups)) + step < end))
+        if not len(i):
+            break
+        i = i[labels[i] != labels[i + step]]
+        near = sketches.can_be_near(i, i + step)
+        connect(labels, i[near], i[near] + step)
+    for start, stop in zip(starts[ends - starts > 64], ends[ends - starts > 64]):
+        for i in range(start, stop - 1):
+            others = i + 1 + np.flatnonzero(labels[i + 1 : stop] != labels[i])
+            near = others[sketches.can_be_near(np.full(len(others), i), others)]
+            if len(near):
+                own = labels[start:stop]
+                own[np.isin(own, labels[near])] = labels[i]
+    moved = np.flatnonzero(labels != np.arange(len(groups)))
+    return moved, labels[moved]
+
+
+def _candidate_links(rows: DataFrame) -> DataFrame:
+    """Edges (u, v) between lines of a block, from ``rows`` (block, item, sketch)."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "block"):
+            items = table["item"].to_numpy()
+            u, v = spanning_pairs(table["block"].to_numpy(), Sketches(table["sketch"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array(items[u]), pa.array(items[v])], ["u", "v"])
+
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "u long, v long")
+
+
+def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """(line, text) for the lines named by ``wanted`` (doc_id, line_no, line)."""
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("places"))
-    found = texts.dropDuplicates(["doc_id"]).join(places, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
-    return found.select("at.line", F.col("lines")[F.col("at.line_no")].alias("text"))
+    places = scratch.save(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("places")))
+    found = texts.join(places, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
+    named = found.select("at.line", F.get("lines", F.col("at.line_no")).alias("text"))
+    # Rows that share a doc_id can have different lines at the same place.
+    return named.where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -157,9 +242,9 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     sketches = described.join(candidates.select(F.col("item").alias("line")).distinct(), "line", "left_semi")
     sketches = sketches.select("line", "sketch", "doc_id", "line_no").dropDuplicates(["line"])
     rows = candidates.join(sketches, F.col("item") == F.col("line")).select("block", "item", "sketch")
-    clusters = scratch.save(components(linked(rows, _half_equal), scratch))
+    clusters = scratch.save(components(_candidate_links(rows), scratch))
     places = sketches.join(clusters, F.col("line") == F.col("node")).select("doc_id", "line_no", "line")
-    values = scratch.save(_line_texts(texts, places))
+    values = scratch.save(_line_texts(texts, places, scratch))
     weights = clusters.join(values, F.col("node") == F.col("line")).select("node", "component", F.length("text").alias("weight"))
     found = scratch.save(similar_components(weights, values, line_shingles, scratch))
     grouped = lines.select("doc_id", "line_no", "line").join(found, F.col("line") == F.col("node"), "left")
@@ -174,18 +259,21 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
 def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that :func:`duplicate_lines` doesn't keep.
 
-    A document that loses all its lines goes; one that had none stays.
-    ``n_chars``, where there is such a column, follows the new text.
+    A document that loses all its lines goes; one that had none stays, and so
+    does a row without doc_id.  ``n_chars``, where there is such a column,
+    follows the new text.  Other columns stay as they are.  An empty table
+    gives an empty result.
     """
-    gone = duplicate_lines(docs).where("not kept").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    left = F.filter(
-        F.transform(F.split("text", "\n"), lambda x, i: F.when(~F.array_contains("_gone", i), x)), lambda x: x.isNotNull()
-    )
-    cut = docs.join(gone, F.col("doc_id") == F.col("_id"), "left").withColumn("_left", F.when(F.col("_gone").isNotNull(), left))
-    text = F.coalesce(F.array_join("_left", "\n"), F.col("text"))
-    columns = {"text": text, "n_chars": F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length(text)) if "n_chars" in docs.columns else None}
-    whole = F.col("_gone").isNull() | F.exists("_left", lambda x: F.trim(x) != "")
-    return cut.where(whole).select(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
+    gone = duplicate_lines(docs).where("not kept").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line_no").alias("lines"))
+    # One column beside those of the documents, under a name that they don't have.
+    name = "gone" + "_" * max(len(c) for c in docs.columns)
+    marked = docs.join(gone.select("id", F.col("lines").alias(name)), docs["doc_id"].cast("long") == gone["id"], "left").select(*[docs[c] for c in docs.columns], name)
+    left = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.when(~F.array_contains(name, i), x)), lambda x: x.isNotNull())
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    cut = marked.withColumn("text", text).where(F.col(name).isNull() | F.col("text").rlike(r"[^\s]"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def near_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text operators on small invented rows, held against plain Python versions."""
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -208,6 +209,51 @@ def test_short_lines_with_one_word_changed_are_near(spark):
     assert {r["doc_id"]: r["component_doc_id"] for r in line_dedup.duplicate_lines(frame).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
 
 
+def test_near_lines_of_any_length(spark):
+    # Made-up lines of 1 to 60 words and copies with a few letters or a word changed.
+    rng = np.random.default_rng(11)
+    letters = list("abcdefghijklmnoprstuvwy")
+    words = ["".join(rng.choice(letters, rng.integers(2, 10))) for _ in range(3000)]
+    lines = []
+    for i in range(1200):
+        line = " ".join(rng.choice(words, 1 + i % 6 if i % 2 else rng.integers(6, 60)))
+        lines.append(line)
+        for _ in range(rng.integers(1, 4)):
+            at = int(rng.integers(0, len(line)))
+            lines.append(line[:at] + str(rng.choice(letters)) * int(rng.integers(0, 3)) + line[at + int(rng.integers(0, 3)) :])
+    lines = [line for line in dict.fromkeys(lines) if line.strip()]
+    sets = [{line[k : k + 5] for k in range(max(1, len(line) - 4))} for line in lines]
+    holders = {}
+    for i, own in enumerate(sets):
+        for shingle in own:
+            holders.setdefault(shingle, []).append(i)
+    shared = Counter(pair for found in holders.values() for pair in itertools.combinations(found, 2))
+    pairs = [(i, j) for (i, j), n in shared.items() if 4 * n >= 3 * len(sets[i] | sets[j])]
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_doc_id"] for r in line_dedup.duplicate_lines(frame).collect()}
+    by_length = {False: [], True: []}
+    for i, j in pairs:
+        by_length[len(lines[i]) > 60].append(found[i] == found[j])
+    assert all(len(same) > 300 and np.mean(same) > 0.99 for same in by_length.values())
+    expected = list(range(len(lines)))
+    for _ in range(8):
+        for i, j in pairs:
+            expected[i] = expected[j] = min(expected[i], expected[j])
+    assert all(expected[i] == expected[first] for i, first in found.items())
+
+
+def test_lines_in_odd_tables(spark):
+    line = "The committee met on Tuesday to discuss the harbour plans and the budget for next year."
+    # Made-up rows: two texts for one doc_id, a row without doc_id, repeated rows and columns with names used inside.
+    rows = [(1, f"one\n{line}"), (1, f"{line}!\ntwo\nthree"), (None, line), (2, line), (2, line), (3, "own words"), (4, None)]
+    frame = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, id int, lines string")
+    left = line_dedup.drop_duplicate_lines(frame)
+    assert left.columns == frame.columns
+    texts = Counter((r["doc_id"], r["text"]) for r in left.collect())
+    assert texts[None, line] == texts[3, "own words"] == texts[4, None] == 1 and not any(i == 2 for i, _ in texts)
+    assert line_dedup.drop_duplicate_lines(frame.where("false")).count() == 0
+
+
 def test_license_places(spark):
     text = "MIT License; the mit license. GNU General\nPublic License! Apache-license"
     notice = "Licensed under the terms of the GNU General Public License, version 3"
