@@ -1,8 +1,8 @@
 """License wording as templates.
 
 Markup: ``<<beginOptional>>`` ... ``<<endOptional>>`` encloses wording that a
-text may leave out, ``<<var;match="...">>`` stands for up to 40 words that each
-match the pattern.  Everything else is mandatory.
+text may leave out, ``<<var;match="...">>`` stands for any number of words that
+each match the pattern.  Everything else is mandatory.
 """
 
 # Short phrases that name a license family.
@@ -27,6 +27,31 @@ NOTICES = [
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     ),
+    (
+        "gpl-3.0-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ),
+    (
+        "lgpl-2.1-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    ),
+    (
+        "lgpl-3.0-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ),
+    (
+        "agpl-3.0-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License<<beginOptional>> v<<endOptional>> 2.0"),
+    ("bsl-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", 'To the extent possible under law, <<var;match=".+">> waived all copyright and related or neighboring rights to'),
     ("cc-by-4.0", "Licensed under<<beginOptional>> a<<endOptional>> CC BY 4.0<<beginOptional>> license<<endOptional>>"),
     ("cc-by-sa-4.0", "Licensed under<<beginOptional>> a<<endOptional>> CC BY-SA 4.0"),
     ("cc-by-nc-4.0", "Licensed under<<beginOptional>> a<<endOptional>> CC BY-NC 4.0"),

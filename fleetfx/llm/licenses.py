@@ -23,7 +23,6 @@ ship_by_value(__name__)
 # Bytes of letters, digits and anything beyond ASCII, after lower-casing A-Z.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _MARKUP = re.compile(r'<<(beginOptional|endOptional|var)(?:;[^>]*?match="([^"]*)")?[^>]*>>')
-LONGEST_VARIABLE = 40
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -77,15 +76,10 @@ class TokenAutomaton:
             self.mandatory += mandatory
 
     def _add_variable(self, pattern: re.Pattern) -> None:
+        # One state that any number of matching words lead back to.
+        self._step()
+        self.states[-1].variable.append((pattern, len(self.states) - 1))
         self._step()
-        begin = len(self.states) - 1
-        for i in range(begin, begin + LONGEST_VARIABLE):
-            self.states[i].variable.append((pattern, i + 1))
-            self.states.append(_State())
-        end = len(self.states)
-        self.states.append(_State())
-        for i in range(begin, end):
-            self.states[i].free.append(end)
 
     def _closure(self, state: int) -> frozenset[int]:
         seen, todo = {state}, [state]

@@ -102,8 +102,9 @@ def train(
     """Feature weights; the bias has the key "".
 
     Learns from at most ``max_rows`` distinct labelled texts that aren't held
-    out, chosen by a hash of their ids.  Without labels of both kinds only the
-    bias is left.
+    out, chosen by a hash of their ids, and from the ``max_features`` features
+    that tell toxic texts best, so that the fit stays small.  Without labels of
+    both kinds only the bias is left.
     """
     ids = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out())

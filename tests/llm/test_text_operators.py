@@ -269,6 +269,19 @@ def test_license_template_regions():
     accepts = lambda text: automaton.accepts(licenses.words_of(text.encode()), 0)
     assert accepts("All by the authors is free") and accepts("all of it by us is free") and accepts("all by is free")
     assert not accepts("all of by us is free") and not accepts("all by 77 is free") and automaton.mandatory == 4
+    assert accepts("all by " + "some author and " * 60 + "another is free") and not accepts("all by " + "some author and " * 60 + "7 is free")
+
+
+def test_notices_of_common_licenses(spark):
+    notices = {
+        "gpl-3.0-or-later,gpl": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.",
+        "cc0-1.0": "To the extent possible under law, Ann Example and Bob Example have waived all copyright and related or neighboring rights to this work.",
+    }
+    frame = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(frame).collect()}
+    assert found == {i: ",".join(sorted(labels.split(","))) for i, labels in enumerate(notices)}
 
 
 def test_quality_measures(docs):
