@@ -3,6 +3,7 @@
 import corpus_pipeline
 
 LINE = "The committee met on Tuesday to discuss the harbour plans and the budget for next year."
+OTHER = "other words that stand in this document alone and in no other one of them"
 
 
 def _text(i):
@@ -11,7 +12,7 @@ def _text(i):
 
 def test_stages(spark, tmp_path):
     # Invented documents: a near copy, a repeated line, a repeated row, a null, an empty and an unnamed one.
-    texts = [(i, _text(i)) for i in range(40)] + [(40, _text(3) + " more"), (41, f"{LINE}\nown words"), (42, f"{LINE}\nother words")]
+    texts = [(i, _text(i)) for i in range(40)] + [(40, _text(3) + " more"), (41, f"{LINE}\nown words"), (42, f"{LINE}\n{OTHER}")]
     texts += [(43, None), (44, ""), (None, "a text without id"), (5, _text(5)), (5, _text(5))]
     rows = [(i, t, "en", "s", None if t is None else len(t), 1) for i, t in texts]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, id int")
@@ -26,7 +27,7 @@ def test_stages(spark, tmp_path):
         if name == "toxicity":
             assert {i for i, _ in kept} == set(range(45))
         if name == "line dedup":
-            assert (41, texts[41][1]) in kept and (42, "other words") in kept
+            assert (41, texts[41][1]) in kept and (42, OTHER) in kept
         if name == "near duplicates":
             assert 40 not in dict(kept) and [i for i, _ in kept].count(5) == 1 and {0, 3, 41, 42, 43, 44} <= set(dict(kept))
     pieces = after.where("doc_id = 3").collect()
