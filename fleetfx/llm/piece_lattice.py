@@ -36,7 +36,9 @@ class PieceLattice:
         # The order of merging: the lowest first, the leftmost of equals.
         self.rank = {p: -processor.get_score(i) for p, i in self.ids.items()}
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if processor.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.text_of = [p.encode() for p in self.pieces]
+        for b, i in self.bytes.items():
+            self.text_of[i] = bytes([b])
         self.unknown = processor.unk_id()
         self.longest = max(map(len, self.rank))
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.rank):
@@ -140,10 +142,7 @@ class PieceLattice:
 
     def decode(self, ids: list[int]) -> str:
         """Text with marked spaces."""
-        out = []
-        for i in ids:
-            out.append(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode())
-        return b"".join(out).decode("utf-8", "replace")
+        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
 
     def crossing(self, text: str, at: int) -> list[tuple[int, int]]:
         """(start, end) of the pieces that may hold the character before ``at``."""
@@ -193,6 +192,8 @@ def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def best_states(matrices: list[np.ndarray]) -> list[int]:
     """The state that the best path has at each inner boundary, from products of all matrices before and after it."""
+    if len(matrices) == 1:
+        return []
     before, after = [matrices[0]], [matrices[-1]]
     for m in matrices[1:-1]:
         before.append(max_plus(before[-1], m))

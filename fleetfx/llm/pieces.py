@@ -1,14 +1,17 @@
 """SentencePiece encoding and decoding of documents of any length.
 
-Long documents are cut into chunks at fixed distances, wherever that falls.
-Each chunk yields a matrix of best scores between the pieces that may cross
-its two ends; products of the matrices tell which piece crosses each cut, and
-the chunks are then encoded on their own between those pieces.
+Long documents are cut into chunks of equal length, wherever that falls.  Each
+chunk yields a matrix of best scores between the pieces that may cross its two
+ends.  Matrices are multiplied in blocks, and the products of a document's
+blocks tell which piece crosses each end of a block; from there every block
+finds the pieces inside it on its own.  The chunks are then encoded between
+those pieces.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -17,101 +20,160 @@ from pyspark.sql import functions as F
 
 from fleetfx._shipping import ship_by_value
 from fleetfx.llm.batches import map_rows
-from fleetfx.llm.piece_lattice import SPACE, PieceLattice, best_states
+from fleetfx.llm.piece_lattice import SPACE, PieceLattice, best_states, max_plus
+from fleetfx.llm.scratch import Scratch
 
 ship_by_value(__name__)
 
 CHUNK_CHARS = 1 << 15
+# Matrices that one task multiplies; the longest text, 2 GiB, has as many blocks at most.
+BLOCK = 256
 
 
 def _marked(text: Column) -> Column:
     """The text as the model sees it: one more space at the start, spaces marked."""
-    return F.when(text != "", F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
+    return F.when(text != "", F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))).otherwise("")
 
 
-def _cuts(long_texts: DataFrame, model: bytes, chunk: int, margin: int) -> DataFrame:
-    """(text_id, cuts): for each long text, where its chunks' pieces begin and the last ends."""
-    n = F.ceil(F.length("marked") / chunk).cast("int")
-    chunks = long_texts.dropDuplicates(["text_id"]).select("text_id", "marked", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("chunk"))
-    begin = F.greatest(F.col("chunk") * chunk - margin, F.lit(0))
-    stretches = chunks.select(
-        "text_id", "chunk", begin.alias("offset"), F.substring("marked", begin + 1, F.lit(chunk + 2 * margin)).alias("stretch"), F.length("marked").alias("size")
-    )
+def _chunks(texts: DataFrame, chunk: int, margin: int) -> DataFrame:
+    """(text_id, chunk, length, stretch): each text cut once, with ``margin`` characters of its neighbours around a chunk."""
+    # A possessive pattern takes the characters one after the other without a way back.
+    parts = texts.select("text_id", F.regexp_extract_all("marked", F.lit(f"(?s).{{1,{chunk}}}+"), F.lit(0)).alias("parts"))
+
+    def stretch(part: Column, i: Column) -> Column:
+        before = F.coalesce(F.substring(F.get("parts", i - 1), -margin, margin), F.lit(""))
+        after = F.coalesce(F.substring(F.get("parts", i + 1), 1, margin), F.lit(""))
+        return F.struct(i.alias("chunk"), F.length(part).alias("length"), F.concat(before, part, after).alias("stretch"))
+
+    return parts.select("text_id", F.inline(F.transform("parts", stretch)))
 
-    def make_transfer():
+
+def _with_matrices(chunks: DataFrame, model: bytes, margin: int) -> DataFrame:
+    """Add each chunk's matrix, and how far each piece that may cross its end reaches into the next chunk."""
+
+    def make():
         lattice = PieceLattice(model)
 
-        def transfer(text_ids, numbers, offsets, texts, sizes):
-            matrices, ends = [], []
-            for number, offset, text, size in zip(numbers, offsets, texts, sizes):
-                last = min((number + 1) * chunk, size)
-                matrices.append(lattice.transfer(text, number * chunk - offset, last - offset))
-                ends.append([end + offset for _, end in lattice.crossing(text, last - offset)])
-            return {
-                "text_id": text_ids, "chunk": numbers, "size": sizes, "ends": ends,
-                "scores": [m.astype(np.float32).ravel() for m in matrices], "rows": [len(m) for m in matrices],
-            }
+        def transfer(text_ids, numbers, lengths, texts):
+            scores, rows, skips = [], [], []
+            for number, length, text in zip(numbers, lengths, texts):
+                begin = margin if number else 0
+                matrix = lattice.transfer(text, begin, begin + length)
+                scores.append(matrix.astype(np.float32).ravel())
+                rows.append(len(matrix))
+                skips.append([end - begin - length for _, end in lattice.crossing(text, begin + length)])
+            return {"text_id": text_ids, "chunk": numbers, "length": lengths, "stretch": texts, "scores": scores, "rows": rows, "skips": skips}
 
         return transfer
 
-    summed = map_rows(
-        stretches.repartition("text_id", "chunk"), make_transfer,
-        "text_id string, chunk int, size int, ends array<int>, scores array<float>, rows int",
+    return map_rows(
+        chunks.repartition("text_id", "chunk"), make,
+        "text_id string, chunk int, length int, stretch string, scores array<float>, rows int, skips array<int>",
     )
-    # A text has at most 2 GiB, so its matrices fit one task.
-    by_text = summed.groupBy("text_id", "size").agg(F.sort_array(F.collect_list(F.struct("chunk", "ends", "scores", "rows"))).alias("chunks"))
+
+
+def _matrix(row: dict) -> np.ndarray:
+    return np.array(row["scores"], np.float32).reshape(row["rows"], -1)
+
+
+def _borders(chunks: DataFrame) -> DataFrame:
+    """(text_id, chunk, begin, end): how far the pieces that cross a chunk's two ends reach beyond them."""
+    number = F.floor(F.col("chunk") / BLOCK).cast("int").alias("block")
+    blocks = chunks.groupBy("text_id", number).agg(F.sort_array(F.collect_list(F.struct("chunk", "scores", "rows", "skips"))).alias("chunks"))
+
+    def make_products():
+        def multiply(text_ids, numbers, blocks):
+            products = [reduce(max_plus, map(_matrix, block)) for block in blocks]
+            return {
+                "text_id": text_ids, "block": numbers, "scores": [p.ravel() for p in products], "rows": [len(p) for p in products],
+                "skips": [block[-1]["skips"] for block in blocks],
+            }
+
+        return multiply
+
+    products = map_rows(blocks, make_products, "text_id string, block int, scores array<float>, rows int, skips array<int>")
+    texts = products.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("block", "scores", "rows", "skips"))).alias("blocks"))
 
     def make_scan():
-        def scan(text_ids, sizes, texts):
-            cuts = []
-            for size, chunks in zip(sizes, texts):
-                states = best_states([np.array(c["scores"]).reshape(c["rows"], -1) for c in chunks])
-                cuts.append([0, *(c["ends"][state] for c, state in zip(chunks, states)), size])
-            return {"text_id": text_ids, "cuts": cuts}
+        def scan(text_ids, texts):
+            found = []
+            for text_id, blocks in zip(text_ids, texts):
+                states = best_states([_matrix(b) for b in blocks])
+                skips = [b["skips"][state] for b, state in zip(blocks, states)]
+                found += zip([text_id] * len(blocks), range(len(blocks)), [0, *states], [*states, None], [0, *skips])
+            return dict(zip(("id", "number", "first", "last", "skip"), zip(*found)))
 
         return scan
 
-    return map_rows(by_text, make_scan, "text_id string, cuts array<int>")
+    ends = map_rows(texts, make_scan, "id string, number int, first int, last int, skip int")
+    known = blocks.join(ends, (F.col("text_id") == F.col("id")) & (F.col("block") == F.col("number")))
 
+    def make_backtrace():
+        def trace(text_ids, blocks, firsts, lasts, skips):
+            found = []
+            for text_id, chunks, first, last, skip in zip(text_ids, blocks, firsts, lasts, skips):
+                matrices = [_matrix(c) for c in chunks]
+                matrices[0] = matrices[0][first : first + 1]
+                if last is not None:
+                    matrices[-1] = matrices[-1][:, last : last + 1]
+                inner = [c["skips"][state] for c, state in zip(chunks, best_states(matrices))]
+                borders = [skip, *inner, 0 if last is None else chunks[-1]["skips"][last]]
+                found += zip([text_id] * len(chunks), [c["chunk"] for c in chunks], borders, borders[1:])
+            return dict(zip(("text_id", "chunk", "begin", "end"), zip(*found)))
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK_CHARS) -> DataFrame:
-    """(doc_id, chunk, text, ids) for each row of ``docs`` (``doc_id``, ``text``).
+        return trace
+
+    return map_rows(known.select("text_id", "chunks", "first", "last", "skip"), make_backtrace, "text_id string, chunk int, begin int, end int")
 
-    A document's ids are those of its chunks, from 0, one after the other;
-    ``text`` is the part that a chunk's ids stand for.  A null or empty text
-    is one chunk without ids; repeated rows give their chunks each; other
-    columns are ignored.  ``model_path`` is a byte-pair model, by default
-    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
-    """
-    model = Path(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
-    margin = PieceLattice(model).longest
-    if chunk <= 2 * margin:
-        raise ValueError(f"chunks need more than {2 * margin} characters")
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    marked = texts.select("doc_id", _marked(F.col("text")).alias("marked"))
-    is_long = F.length("marked") > chunk
-    long_texts = marked.where(is_long).withColumn("text_id", F.sha2("marked", 256))
-    pieces = long_texts.join(_cuts(long_texts, model, chunk, margin), "text_id").select("doc_id", "marked", "cuts", F.posexplode(F.slice("cuts", 1, F.size("cuts") - 1)).alias("chunk", "begin"))
-    parts = pieces.select("doc_id", "chunk", F.substring("marked", F.col("begin") + 1, F.col("cuts")[F.col("chunk") + 1] - F.col("begin")).alias("marked"))
-    whole = marked.where(~is_long).select("doc_id", F.lit(0).alias("chunk"), "marked")
+
+def _encode(rows: DataFrame, key: str, model: bytes) -> DataFrame:
+    """(key, chunk, text, ids) from (key, chunk, marked)."""
 
     def make():
         lattice = PieceLattice(model)
 
-        def encode(doc_ids, numbers, raw):
+        def encode(keys, numbers, raw):
             texts = [text.replace(SPACE, " ") for text in raw]
             return {
-                "doc_id": doc_ids, "chunk": numbers, "ids": [np.frombuffer(lattice.encode(text), np.int32) for text in raw],
+                key: keys, "chunk": numbers, "ids": [np.frombuffer(lattice.encode(text), np.int32) for text in raw],
                 "text": [text[1:] if number == 0 else text for number, text in zip(numbers, texts)],
             }
 
         return encode
 
-    return map_rows(whole.unionByName(parts.repartition("doc_id", "chunk")), make, "doc_id long, chunk int, text string, ids array<int>")
+    return map_rows(rows.select(key, "chunk", "marked"), make, f"{key} {rows.schema[key].dataType.simpleString()}, chunk int, text string, ids array<int>")
+
+
+def encode_pieces(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK_CHARS) -> DataFrame:
+    """(doc_id, chunk, text, ids) for each row of ``docs`` (``doc_id``, ``text``).
+
+    A document's ids are those of its chunks, from 0, one after the other;
+    ``text`` is the part that a chunk's ids stand for.  A null or empty text
+    is one chunk without ids; repeated rows give their chunks each; an empty
+    table gives an empty one; other columns are ignored.  ``model_path`` is a
+    byte-pair model, by default ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names.
+    """
+    model = Path(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+    margin = PieceLattice(model).longest
+    if chunk <= 2 * margin:
+        raise ValueError(f"chunks need more than {2 * margin} characters")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    is_long = F.length("text") >= chunk
+    whole = texts.where(~is_long).select("doc_id", F.lit(0).alias("chunk"), _marked(F.col("text")).alias("marked"))
+
+    long_texts = texts.where(is_long).withColumn("text_id", F.sha2("text", 256))
+    distinct = long_texts.dropDuplicates(["text_id"]).select("text_id", _marked(F.col("text")).alias("marked"))
+    chunks = Scratch(docs.sparkSession, "pieces").save(_with_matrices(_chunks(distinct, chunk, margin), model, margin))
+    first = F.when(F.col("chunk") > 0, margin).otherwise(0) + F.col("begin")
+    part = F.substring("stretch", first + 1, F.col("length") - F.col("begin") + F.col("end"))
+    parts = chunks.select("text_id", "chunk", "length", "stretch").join(_borders(chunks), ["text_id", "chunk"]).select("text_id", "chunk", part.alias("marked"))
+    encoded = long_texts.select("doc_id", "text_id").join(_encode(parts, "text_id", model), "text_id").drop("text_id")
+    return _encode(whole, "doc_id", model).unionByName(encoded)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(doc_id, chunk, text) from (doc_id, chunk, ids); the inverse of :func:`encode_pieces`.
+    """(doc_id, chunk, ids, text) from (doc_id, chunk, ids); the inverse of :func:`encode_pieces`.
 
     Null ids give a null text.  The mark that stands for spaces comes back as
     a space.
@@ -123,13 +185,14 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
 
         def decode(doc_ids, numbers, raw):
             texts = [None if ids is None else lattice.decode(ids).replace(SPACE, " ") for ids in raw]
-            return {"doc_id": doc_ids, "chunk": numbers, "text": [t[1:] if t and n == 0 else t for t, n in zip(texts, numbers)]}
+            return {"doc_id": doc_ids, "chunk": numbers, "ids": raw, "text": [t[1:] if t and n == 0 else t for t, n in zip(texts, numbers)]}
 
         return decode
 
-    return map_rows(encoded.select("doc_id", "chunk", "ids"), make, "doc_id long, chunk int, text string")
+    return map_rows(encoded.select("doc_id", "chunk", "ids"), make, "doc_id long, chunk int, ids array<int>, text string")
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of every document, by chunk."""
-    return encode_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet")).select("doc_id", "chunk", "ids")
+    """Token ids of every document, by chunk, with the checksum of the text that they decode to."""
+    encoded = encode_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return decode_pieces(encoded).select("doc_id", "chunk", "ids", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))

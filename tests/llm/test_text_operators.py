@@ -136,6 +136,20 @@ def test_pieces_round_trip(docs):
     assert texts == {i: t or "" for i, t in ROWS}
 
 
+def test_pieces_of_texts_with_many_blocks(spark):
+    # Invented words without spaces between most of them, so that pieces cross many cuts.
+    texts = ["".join(f"{w}{i * k % 89}" for i in range(9000) for w in ("straße", "ing", " the"[: i % 5])) for k in (7, 7, 11)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(frame, chunk=100)
+    found, decoded = {}, {}
+    for r in sorted(pieces.decode_pieces(encoded).collect(), key=lambda r: r["chunk"]):
+        found.setdefault(r["doc_id"], []).extend(r["ids"])
+        decoded[r["doc_id"]] = decoded.get(r["doc_id"], "") + r["text"]
+    assert len(texts[0]) > 100 * pieces.BLOCK
+    assert found == {i: model.encode(t) for i, t in enumerate(texts)} and decoded == dict(enumerate(texts))
+
+
 def _components(sets):
     parent = {i: i for i in sets}
 
