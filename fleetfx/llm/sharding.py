@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetfx.llm.hot_keys import attach
 from fleetfx.llm.ranks import with_rank
 from fleetfx.llm.scratch import Scratch
 
@@ -19,10 +20,11 @@ DIMENSIONS = ["_source", "_lang", "_size", "_id"]
 _HALF = 31
 
 
-def _text_position(column: str) -> Column:
-    """A number that orders texts by their first six bytes."""
-    head = F.rpad(F.hex(F.substring(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _with_place(groups: DataFrame, column: str, total: int, scratch: Scratch) -> DataFrame:
+    """Replace a binary column by the place of each value among the distinct ones in their order."""
+    values = groups.groupBy(column).agg(F.count(F.lit(1)).alias("_count"))
+    placed = attach(groups, with_rank(values, [], [column], "_place", scratch), column, "_count", total)
+    return placed.withColumn(column, F.col("_place").cast("double")).drop("_place")
 
 
 def _with_nodes(rows: DataFrame, nodes: list[dict]) -> DataFrame:
@@ -104,8 +106,7 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
             (F.octet_length(text) + 16).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("_text"),
-            _text_position("source").alias("_source"),
-            _text_position("lang").alias("_lang"),
+            *[F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary").alias(f"_{c}") for c in ("source", "lang")],
         )
     )
     groups = rows.groupBy("_text").agg(
@@ -116,6 +117,8 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
         F.coalesce(F.min("doc_id"), F.lit(0)).cast("double").alias("_id"),
     )
     groups = scratch.save(groups)
+    total = groups.count()
+    groups = scratch.save(_with_place(_with_place(groups, "_source", total, scratch), "_lang", total, scratch))
     ends = groups.agg(F.sum("_bytes").alias("bytes"), *[f(d).alias(f.__name__ + d) for d in DIMENSIONS for f in (F.min, F.max)]).first()
     target = (ends["bytes"] or 0) / shards
     scaled = {

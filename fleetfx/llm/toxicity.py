@@ -96,7 +96,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, pairs: np.ndarray, ridge: float,
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_features: int = 1000, ridge: float = 0.3,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_features: int = 1000, ridge: float = 0.1,
     fairness: float = 10.0, strictness: float = 1.4,
 ) -> dict[str, float]:
     """Feature weights; the bias has the key "".

@@ -335,6 +335,14 @@ def test_shards_hold_equal_bytes(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_sources_with_a_common_start_are_told_apart(spark):
+    # Invented texts of one length from four sites; ids say nothing about the site.
+    rows = [(i, f"text {i:04}", None, f"https://site-{i % 4}.example") for i in range(2000)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=2)
+    pairs = Counter((r["shard"], r["doc_id"] % 4) for r in found.collect())
+    assert pairs == {(0, 0): 500, (0, 1): 500, (1, 2): 500, (1, 3): 500}
+
+
 def test_fingerprints(docs):
     texts = {}
     for i, t in ROWS:
