@@ -140,10 +140,6 @@ class PieceLattice:
             return [self.ids[piece]]
         return [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
 
-    def decode(self, ids: list[int]) -> str:
-        """Text with marked spaces."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
-
     def crossing(self, text: str, at: int) -> list[tuple[int, int]]:
         """(start, end) of the pieces that may hold the character before ``at``."""
         return [

@@ -11,10 +11,12 @@ those pieces.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import reduce
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,16 +182,22 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     """
     model = Path(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
-    def make():
-        lattice = PieceLattice(model)
-
-        def decode(doc_ids, numbers, raw):
-            texts = [None if ids is None else lattice.decode(ids).replace(SPACE, " ") for ids in raw]
-            return {"doc_id": doc_ids, "chunk": numbers, "ids": raw, "text": [t[1:] if t and n == 0 else t for t, n in zip(texts, numbers)]}
-
-        return decode
-
-    return map_rows(encoded.select("doc_id", "chunk", "ids"), make, "doc_id long, chunk int, ids array<int>, text string")
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(PieceLattice(model).text_of, pa.large_binary())
+        for batch in batches:
+            numbers, ids = batch.column("chunk").to_pylist(), batch.column("ids")
+            # The bytes of all pieces stand one after the other, so a row's text is one slice of them.
+            found = known.take(ids.values)
+            joined = memoryview(found.buffers()[2] or b"")
+            ends = np.frombuffer(found.buffers()[1], np.int64) if len(found) else np.zeros(1, np.int64)
+            places = ends[ids.offsets.to_numpy()].tolist()
+            texts = [str(joined[a:b], "utf-8", "replace").replace(SPACE, " ") for a, b in zip(places, places[1:])]
+            texts = [text[1:] if number == 0 else text for number, text in zip(numbers, texts)]
+            texts = pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+
+    columns = encoded.select(F.col("doc_id").cast("long"), F.col("chunk").cast("int"), F.col("ids").cast("array<int>"))
+    return columns.mapInArrow(decode, "doc_id long, chunk int, ids array<int>, text string")
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,8 @@ def test_pieces_round_trip(docs):
         texts[r["doc_id"]] = texts.get(r["doc_id"], "") + r["text"]
     assert found == {i: model.encode(t or "") for i, t in ROWS}
     assert texts == {i: t or "" for i, t in ROWS}
+    odd = docs.sparkSession.createDataFrame([(1, 0, None), (2, 0, [])], "doc_id long, chunk int, ids array<int>")
+    assert sorted((r["doc_id"], r["text"]) for r in pieces.decode_pieces(odd).collect()) == [(1, None), (2, "")]
 
 
 def test_pieces_of_texts_with_many_blocks(spark):
