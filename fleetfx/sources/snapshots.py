@@ -7,9 +7,8 @@ currency code whose values are objects with ``code``, ``rate``, ``date``,
 Decoding keeps every field as text, with numbers exactly as written in the
 body.  Spark's JSON reader re-prints numbers (``4.9e-05`` becomes
 ``4.9E-5``), ignores text after the object and keeps repeated keys, so the
-one step of parsing a body runs in an Arrow-batched pandas UDF over Python's
-``json`` module; everything after it (exploding, typing, dates, checks) is
-Spark expressions.
+one step of parsing a body runs in a Python UDF over the ``json`` module;
+everything after it (exploding, typing, dates, checks) is Spark expressions.
 """
 
 from __future__ import annotations
@@ -17,14 +16,11 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import (
     ArrayType,
     IntegerType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -36,6 +32,8 @@ from fleetfx._shipping import ship_by_value
 
 ship_by_value(__name__)
 
+# Fields cross from Python as pairs, because a Python dict loses its order there.
+FIELD_TYPE = StructType([StructField("key", StringType(), False), StructField("value", StringType())])
 DECODED_TYPE = StructType(
     [
         StructField("status", StringType()),
@@ -45,7 +43,7 @@ DECODED_TYPE = StructType(
                 StructType(
                     [
                         StructField("currency", StringType()),
-                        StructField("fields", MapType(StringType(), StringType())),
+                        StructField("fields", ArrayType(FIELD_TYPE)),
                         StructField("occurrences", IntegerType()),
                     ]
                 )
@@ -139,19 +137,30 @@ def _decode_object(body):
     return OK, entries
 
 
-@pandas_udf(DECODED_TYPE)
-def _decode_udf(bodies: pd.Series) -> pd.DataFrame:
-    status, entries = [], []
-    for body in bodies:
-        s, e = decode_body(body)
-        status.append(s)
-        entries.append(e)
-    return pd.DataFrame({"status": status, "entries": entries})
+def _decode_row(body):
+    status, entries = decode_body(body)
+    if entries is None:
+        return status, None
+    return status, [
+        (e["currency"], None if e["fields"] is None else list(e["fields"].items()), e["occurrences"])
+        for e in entries
+    ]
 
 
+# A plain UDF gets and returns a hundred rows at a time.  Arrow batches hold
+# thousands, and that many decoded bodies don't fit a worker's memory.
+#
 # Declared non-deterministic so the optimizer never copies the call into an
 # inferred filter: each body is decoded exactly once per query.
-_decode_once = _decode_udf.asNondeterministic()
+_decode_once = F.udf(_decode_row, DECODED_TYPE, useArrow=False).asNondeterministic()
+
+
+def _with_field_map(entry: Column) -> Column:
+    return F.struct(
+        entry["currency"].alias("currency"),
+        F.map_from_entries(entry["fields"]).alias("fields"),
+        entry["occurrences"].alias("occurrences"),
+    )
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -160,7 +169,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     return decoded.select(
         *[c for c in snapshots.columns],
         F.col("_decoded.status").alias("status"),
-        F.col("_decoded.entries").alias("entries"),
+        F.transform("_decoded.entries", _with_field_map).alias("entries"),
     )
 
 

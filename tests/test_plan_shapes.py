@@ -68,7 +68,9 @@ def test_no_python_in_jvm_reports(spark, tables_dir, report):
 
 def test_snapshot_bodies_decoded_once(spark, tables_dir):
     text = plan(sr.rates_normalize(spark, tables_dir))
-    assert text.count("ArrowEvalPython") == 1
+    assert text.count("BatchEvalPython") == 1
+    # Arrow batches hold thousands of bodies, which don't fit a worker's memory once decoded.
+    assert "ArrowEvalPython" not in text
 
 
 def test_csv_tokenizer_runs_once(spark, tables_dir):

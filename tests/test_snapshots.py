@@ -138,3 +138,12 @@ def test_strict_normalize_accepts_clean_input_and_null_name(spark):
     body = '{"a": {"code": null, "rate": 2, "date": "Thu, 4 Apr 2024 22:41:09 GMT", "name": null}}'
     rows = snap.normalize_rates(_snapshots(spark, body, BODY), strict=True).collect()
     assert len(rows) == 5
+
+
+def test_fields_keep_the_order_of_the_body(spark):
+    # A made-up body with more fields than a small hash table keeps in order.
+    names = [f"field{i * 7 % 40}" for i in range(40)]
+    body = json.dumps({"aaa": {name: None if name == "field0" else name for name in names}})
+    fields = snap.snapshot_scan(_snapshots(spark, body)).select(F.map_keys("fields"), F.map_values("fields")).first()
+    assert fields[0] == names
+    assert fields[1] == [None, *names[1:]]
