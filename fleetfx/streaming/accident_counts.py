@@ -2,102 +2,52 @@
 
 State is kept per vehicle (VIN as written, null VINs as one key): the donor
 so far (smallest incident_id among records with make and year, ties by make
-then year), the accident count, and the label and count this vehicle last
-contributed.  When a batch changes a vehicle, it emits a retraction of its
-old contribution and its new one, so a donor arriving after the accidents
-moves them to the corrected label.  Records are reduced to one donor and one
-count per vehicle where they are read, so a placeholder VIN with a large share
-of all rows sends a few rows to its state, not all of them.
-
-Each batch folds the contributions into the label table, which holds one row
-per make-year label and is written as a new version per batch id; a
-replayed batch recomputes its version from the previous one.
+then year) and the accident count.  Each batch is merged into it by one
+aggregation, and the label table (one row per make-year label) is computed
+from the merged state, so a donor arriving after the accidents moves them to
+the corrected label.  A placeholder VIN with a large share of all rows is
+reduced where its records are read.
+
+State and label table are written as a new version per batch id; a replayed
+batch recomputes its versions from the previous state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleetfx.operators.incidents import VIN, donor_candidate, is_accident, make_year_label, usable_donor
 from fleetfx.schemas import INCIDENTS
 from fleetfx.streaming.versions import latest_version, version_path
 
-from fleetfx._shipping import ship_by_value
-
-ship_by_value(__name__)
-
-STATE_SCHEMA = (
-    "donor_id long, donor_make string, donor_year int, has_donor boolean, "
-    "n_accidents long, label string, emitted long"
-)
-REDUCED_SCHEMA = "vin_number string, incident_id long, make string, year int, n_accidents long"
-DELTA_SCHEMA = "make_year string, delta long"
+STATE_SCHEMA = "vin_number string, donor struct<incident_id:bigint,make:string,year:int>, n_accidents bigint"
 TABLE_SCHEMA = "make_year string, accident_count bigint"
 
 
-def _reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each vehicle's first complete record and its number of accidents, by Arrow batch."""
-    columns = ["vin_number", "incident_id", "make", "year", "n_accidents"]
-    for pdf in batches:
-        complete = pdf[pdf["make"].notna() & pdf["year"].notna()]
-        donors = complete.sort_values(["incident_id", "make", "year"]).drop_duplicates("vin_number")
-        yield donors.assign(n_accidents=0)[columns]
-        accidents = pdf[pdf["incident_type"] == "A"].groupby("vin_number", dropna=False).size()
-        counts = accidents.reset_index(name="n_accidents")
-        yield counts.assign(incident_id=0, make=None, year=None)[columns]
-
-
-def _update_vehicle(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        (donor_id, donor_make, donor_year, has_donor, n_acc, label, emitted) = state.get
-    else:
-        donor_id, donor_make, donor_year, has_donor, n_acc, label, emitted = (
-            None, None, None, False, 0, None, 0,
+def _merge_batch(table_dir: str, state_dir: str):
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        arrived = rows.select(
+            VIN,
+            F.when(donor_candidate(), F.struct("incident_id", "make", "year")).alias("donor"),
+            F.when(is_accident(), 1).otherwise(0).cast("bigint").alias("n_accidents"),
         )
-    for pdf in batches:
-        n_acc += int(pdf["n_accidents"].sum())
-        cand = pdf[pdf["make"].notna() & pdf["year"].notna()]
-        if len(cand):
-            best = cand.sort_values(["incident_id", "make", "year"]).iloc[0]
-            key_new = (int(best["incident_id"]), best["make"], int(best["year"]))
-            if not has_donor or key_new < (donor_id, donor_make, donor_year):
-                donor_id, donor_make, donor_year = key_new
-                has_donor = True
-    new_label = None
-    if has_donor and donor_make != "" and donor_year != 0 and n_acc > 0:
-        new_label = f"{donor_make}-{donor_year}"
-    out = []
-    if label is not None and (label != new_label or emitted != n_acc):
-        out.append((label, -emitted))
-    if new_label is not None and (label != new_label or emitted != n_acc):
-        out.append((new_label, n_acc))
-    emitted_now = n_acc if new_label is not None else 0
-    state.update((donor_id, donor_make, donor_year, has_donor, n_acc, new_label, emitted_now))
-    yield pd.DataFrame(out, columns=["make_year", "delta"]).astype({"delta": "int64"})
-
-
-def _fold_batch(table_dir: str):
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        previous = latest_version(spark, table_dir, TABLE_SCHEMA, before=batch_id).select(
-            "make_year", F.col("accident_count").alias("delta")
+        previous = latest_version(spark, state_dir, STATE_SCHEMA, before=batch_id)
+        merged = previous.unionByName(arrived).groupBy(VIN).agg(
+            F.min("donor").alias("donor"), F.sum("n_accidents").alias("n_accidents")
         )
+        merged.write.mode("overwrite").parquet(version_path(state_dir, batch_id))
+        vehicles = spark.read.schema(STATE_SCHEMA).parquet(version_path(state_dir, batch_id))
         table = (
-            previous.unionByName(deltas.select("make_year", "delta"))
-            .groupBy("make_year")
-            .agg(F.sum("delta").cast("bigint").alias("accident_count"))
-            .where(F.col("accident_count") > 0)
+            vehicles.where(usable_donor(F.col("donor")) & (F.col("n_accidents") > 0))
+            .groupBy(make_year_label(F.col("donor.make"), F.col("donor.year")).alias("make_year"))
+            .agg(F.sum("n_accidents").alias("accident_count"))
         )
         table.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
-    return fold
+    return merge
 
 
 def run_accident_counts(
@@ -108,22 +58,19 @@ def run_accident_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream landed incident files (parquet) into the make-year count table."""
+    """Stream landed incident files (parquet) into the make-year count table.
+
+    The vehicle state lives in ``<checkpoint_dir>/vehicle_state``, so that
+    progress and state are kept and moved together.
+    """
     reader = spark.readStream.schema(INCIDENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(landing_dir).select(
         "vin_number", "incident_id", "incident_type", "make", "year"
     )
-    deltas = rows.mapInPandas(_reduce, REDUCED_SCHEMA).groupBy("vin_number").applyInPandasWithState(
-        _update_vehicle,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
     writer = (
-        deltas.writeStream.foreachBatch(_fold_batch(table_dir))
+        rows.writeStream.foreachBatch(_merge_batch(table_dir, f"{checkpoint_dir.rstrip('/')}/vehicle_state"))
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:

@@ -6,9 +6,10 @@ import tempfile
 
 from fleetfx.schemas import INCIDENTS, QUOTES, SNAPSHOTS
 from fleetfx.sources.feed_fetch import land_snapshots
-from fleetfx.streaming.accident_counts import read_accident_counts, run_accident_counts
+from fleetfx.streaming.accident_counts import STATE_SCHEMA, read_accident_counts, run_accident_counts
 from fleetfx.streaming.ingest import ingest_snapshot_files, read_rate_history
 from fleetfx.streaming.quote_days import default_state_dir, read_quote_days, run_quote_days
+from fleetfx.streaming.versions import latest_version
 
 
 def _dirs(*names):
@@ -47,6 +48,25 @@ def test_late_donor_moves_accidents_to_the_corrected_label(spark):
     assert _bag(read_accident_counts(spark, table)) == [("Ash-2002", 1), ("Elm-1999", 2)]
 
 
+def test_vehicle_state_is_a_table_with_one_row_per_vehicle(spark):
+    landing, table, ckpt = _dirs("landing", "table", "ckpt")
+    # Incident rows made up for the test.
+    rows = [
+        (3, "I", None, "Oak", None, 2001, None, "sale"),
+        (4, "A", None, "Ash", None, 2002, None, "accident"),
+        (5, "A", "V1", "Elm", None, None, None, "accident"),
+    ]
+    for row in rows:
+        _land(spark, [row], INCIDENTS, landing)
+    run_accident_counts(spark, landing, table, ckpt, max_files_per_trigger=1)
+    state = latest_version(spark, f"{ckpt}/vehicle_state", STATE_SCHEMA)
+    assert {r.vin_number: (r.donor and tuple(r.donor), r.n_accidents) for r in state.collect()} == {
+        None: ((3, "Oak", 2001), 1),
+        "V1": (None, 1),
+    }
+    assert _bag(read_accident_counts(spark, table)) == [("Oak-2001", 1)]
+
+
 def _quote(qid, code, rate, quoted_at, received_at):
     return ("c", code, rate, quoted_at.date(), "n", quoted_at, qid, "test://feed", received_at)
 
