@@ -29,10 +29,10 @@ def _with_place(groups: DataFrame, column: str, total: int, scratch: Scratch) ->
 
 def _with_nodes(rows: DataFrame, nodes: list[dict]) -> DataFrame:
     """Add what is known of each row's node (at most one entry per shard, so the table can be broadcast)."""
-    table = rows.sparkSession.createDataFrame(
-        [(n["node"], n["dimension"], n["low"], n["log_width"], n["cut"], n["upper"]) for n in nodes],
-        "_n int, _dimension int, _low long, _log_width int, _cut long, _upper int",
-    )
+    types = {"node": "int", "dimension": "int", "low": "long", "log_width": "int", "cut": "long", "upper": "int"}
+    entries = [F.struct(*[F.lit(n[name]).cast(kind).alias(f"_{name}") for name, kind in types.items()]) for n in nodes]
+    # Written as literals: a table made from Python objects starts Python workers to read them.
+    table = rows.sparkSession.range(1).select(F.inline(F.array(*entries))).withColumnRenamed("_node", "_n")
     joined = rows.join(F.broadcast(table), F.col("_node") == F.col("_n"), "left")
     place = F.element_at(F.array(*DIMENSIONS), F.col("_dimension"))
     return joined.withColumn("_key", F.shiftleft(place, _HALF) + F.col("_tie"))

@@ -80,3 +80,12 @@ def test_csv_tokenizer_runs_once(spark, tables_dir):
     for build in (incident_csv.parse_incident_lines, incident_csv.incident_line_rejects):
         assert plan(build(lines)).count("regexp_extract_all") == 1
 
+
+def test_shard_tree_is_joined_without_python(spark):
+    from fleetfx.llm import sharding
+
+    node = {"node": 0, "dimension": 1, "low": 0, "log_width": 62, "cut": 5, "upper": 1}
+    rows = spark.range(2).selectExpr("id _source", "0L _lang", "0L _size", "0L _id", "id _tie", "0 _node")
+    joined = sharding._with_nodes(rows, [node])
+    assert "ExistingRDD" not in plan(joined)
+    assert [r["_cut"] for r in joined.collect()] == [5, 5]
