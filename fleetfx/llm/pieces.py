@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfx._shipping import ship_by_value
-from fleetfx.llm.batches import map_rows
+from fleetfx.llm.batches import map_rows, slices
 from fleetfx.llm.piece_lattice import SPACE, PieceLattice, best_states, max_plus
 from fleetfx.llm.scratch import Scratch
 
 ship_by_value(__name__)
 
 CHUNK_CHARS = 1 << 15
+# Rows encoded or decoded at once; their texts and ids stand in memory several times.
+ROWS = 1000
 # Matrices that one task multiplies; the longest text, 2 GiB, has as many blocks at most.
 BLOCK = 256
 
@@ -143,7 +145,7 @@ def _encode(rows: DataFrame, key: str, model: bytes) -> DataFrame:
 
         return encode
 
-    return map_rows(rows.select(key, "chunk", "marked"), make, f"{key} {rows.schema[key].dataType.simpleString()}, chunk int, text string, ids array<int>")
+    return map_rows(rows.select(key, "chunk", "marked"), make, f"{key} {rows.schema[key].dataType.simpleString()}, chunk int, text string, ids array<int>", ROWS)
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK_CHARS) -> DataFrame:
@@ -184,13 +186,14 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(PieceLattice(model).text_of, pa.large_binary())
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             numbers, ids = batch.column("chunk").to_pylist(), batch.column("ids")
+            offsets = ids.offsets.to_numpy()
             # The bytes of all pieces stand one after the other, so a row's text is one slice of them.
-            found = known.take(ids.values)
+            found = known.take(ids.values.slice(offsets[0], offsets[-1] - offsets[0]))
             joined = memoryview(found.buffers()[2] or b"")
             ends = np.frombuffer(found.buffers()[1], np.int64) if len(found) else np.zeros(1, np.int64)
-            places = ends[ids.offsets.to_numpy()].tolist()
+            places = ends[offsets - offsets[0]].tolist()
             texts = [str(joined[a:b], "utf-8", "replace").replace(SPACE, " ") for a, b in zip(places, places[1:])]
             texts = [text[1:] if number == 0 else text for number, text in zip(numbers, texts)]
             texts = pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))

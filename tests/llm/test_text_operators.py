@@ -417,3 +417,10 @@ def test_importance_keeps_texts_like_the_good_ones(spark):
     assert len(rows) == 362 and not kept & set(range(300, 360)) and len(kept & set(range(300))) > 290
     assert all(r["selected"] for r in importance.resample(docs, labels.where("false")).collect())
     assert sum(r["selected"] for r in importance.resample(docs, labels, keep=10).collect()) == 10
+
+
+def test_rows_at_once_are_bounded(spark):
+    from fleetfx.llm.batches import map_rows
+
+    sizes = map_rows(spark.range(0, 10, 1, 1), lambda: lambda ids: {"n": [len(ids)], "first": ids[:1]}, "n int, first long", 4)
+    assert sorted(map(tuple, sizes.collect())) == [(2, 8), (4, 0), (4, 4)]
