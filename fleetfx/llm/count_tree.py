@@ -21,9 +21,10 @@ _FULL = 255
 _LEAF = 16
 
 
-def group_counts(members: np.ndarray) -> np.ndarray:
-    """Point of a set of unsigned 64-bit hashes."""
-    return np.minimum(np.bincount((members >> np.uint64(54)).astype(np.int64), minlength=GROUPS), _FULL).astype(np.uint8)
+def group_counts(members: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    """Point of a set of unsigned 64-bit hashes, with a power of two as the number of groups."""
+    group = (members >> np.uint64(65 - groups.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(group, minlength=groups), _FULL).astype(np.uint8)
 
 
 def packed_counts(members: np.ndarray) -> bytes:

@@ -23,7 +23,7 @@ from fleetfx._shipping import ship_by_value
 from fleetfx.llm.batches import map_rows, whole_groups
 from fleetfx.llm.components import components
 from fleetfx.llm.near_vectors import connect
-from fleetfx.llm.near_sets import blocks, similar_components
+from fleetfx.llm.near_sets import blocks, packed_blocks, similar_components, stars
 from fleetfx.llm.scratch import Scratch
 
 ship_by_value(__name__)
@@ -63,8 +63,13 @@ def char_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return rolled[at], line
 
 
-def line_shingles(line: str) -> np.ndarray:
-    return np.unique(char_shingles([line])[0])
+def line_shingles(lines: list[str]) -> list[np.ndarray]:
+    """Each line's sorted distinct shingle hashes."""
+    hashes, line = char_shingles(lines)
+    found = np.split(hashes, np.flatnonzero(line[1:] != line[:-1]) + 1)
+    for one in found:
+        one.sort()
+    return [one[np.concatenate([[True], one[1:] != one[:-1]])] for one in found]
 
 
 def _described(lines: list[str]) -> tuple[np.ndarray, list[bytes]]:
@@ -75,7 +80,7 @@ def _described(lines: list[str]) -> tuple[np.ndarray, list[bytes]]:
     # The last filled bin up to each one, looking back past the first to the end.
     n_filled = (found != _EMPTY).sum(axis=1)
     twice = np.tile(found != _EMPTY, 2)
-    filled = np.maximum.accumulate(np.where(twice, np.arange(2 * BINS), 0), axis=1)[:, BINS:] % BINS
+    filled = np.maximum.accumulate(np.where(twice, np.arange(2 * BINS), 0), axis=1)[:, BINS:] & (BINS - 1)
     signature = np.take_along_axis(found, filled, axis=1)
 
     size = np.minimum(np.bincount(line, minlength=len(lines)), 0xFFFF)
@@ -166,7 +171,7 @@ def _lines(texts: DataFrame) -> DataFrame:
                         for name, value in zip(out, (doc_id, i, code)):
                             out[name].append(value)
             found, described = describe_lines(list(new.values())) if new else (np.zeros((0, BINS), np.uint32), [])
-            sketches, bands = iter(described), iter(_band_keys(found))
+            sketches, bands = iter(described), map(bytes, _band_keys(found))
             out["sketch"] = [next(sketches) if is_new else None for is_new in first]
             out["bands"] = [next(bands) if is_new else None for is_new in first]
             out["line"] = np.array(out["line"], np.uint64).view(np.int64)
@@ -174,7 +179,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
         return split
 
-    return map_rows(texts, make, "doc_id long, line_no int, line long, sketch binary, bands array<long>")
+    return map_rows(texts, make, "doc_id long, line_no int, line long, sketch binary, bands binary")
 
 
 def spanning_pairs(groups: np.ndarray, sketches: Sketches) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +214,7 @@ def _candidate_links(rows: DataFrame) -> DataFrame:
         for table in whole_groups(batches, "block"):
             items = table["item"].to_numpy()
             u, v = spanning_pairs(table["block"].to_numpy(), Sketches(table["sketch"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([pa.array(items[u]), pa.array(items[v])], ["u", "v"])
+            yield stars(items[u], items[v])
 
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "u long, v long")
 
@@ -236,14 +241,13 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "line-dedup")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     lines = scratch.save(_lines(texts))
-    described = lines.where("bands is not null")
-    pairs = blocks(described.select(F.explode("bands"), "line"), scratch).toDF("block", "item")
-    candidates = scratch.save(pairs)
-    sketches = described.join(candidates.select(F.col("item").alias("line")).distinct(), "line", "left_semi")
-    sketches = sketches.select("line", "sketch", "doc_id", "line_no").dropDuplicates(["line"])
+    described = lines.where("sketch is not null")
+    candidates = blocks(packed_blocks(described.select("bands", "line"), lines.count() * BINS // BAND_ROWS), scratch)
+    sketches = described.select("line", "sketch").dropDuplicates(["line"])
     rows = candidates.join(sketches, F.col("item") == F.col("line")).select("block", "item", "sketch")
     clusters = scratch.save(components(_candidate_links(rows), scratch))
-    places = sketches.join(clusters, F.col("line") == F.col("node")).select("doc_id", "line_no", "line")
+    clustered = described.select("doc_id", "line_no", "line").join(clusters, F.col("line") == F.col("node"), "left_semi")
+    places = clustered.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("at.*", "line")
     values = scratch.save(_line_texts(texts, places, scratch))
     weights = clusters.join(values, F.col("node") == F.col("line")).select("node", "component", F.length("text").alias("weight"))
     found = scratch.save(similar_components(weights, values, line_shingles, scratch))

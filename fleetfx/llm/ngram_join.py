@@ -25,7 +25,7 @@ from fleetfx._shipping import ship_by_value
 from fleetfx.llm.batches import map_rows
 from fleetfx.llm.components import components
 from fleetfx.llm.count_tree import packed_counts, spanning_links, unpacked_counts
-from fleetfx.llm.near_sets import blocks, linked, similar_components
+from fleetfx.llm.near_sets import blocks, linked, shared_blocks, similar_components
 from fleetfx.llm.scratch import Scratch
 
 ship_by_value(__name__)
@@ -120,7 +120,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     kept = kept.dropDuplicates(["digest"])
 
     firsts = kept.select(F.explode("first").alias("key"), F.col("doc_id").alias("item"))
-    rows = blocks(firsts, scratch).join(kept.select("doc_id", "n", "point"), F.col("item") == F.col("doc_id"))
+    rows = blocks(shared_blocks(firsts), scratch).join(kept.select("doc_id", "n", "point"), F.col("item") == F.col("doc_id"))
     clusters = scratch.save(components(linked(rows.select("block", "item", F.struct("n", "point")), _within_bound), scratch))
     members = clusters.join(kept.groupBy("doc_id").agg(F.sum("n").alias("weight")), F.col("node") == F.col("doc_id"))
     # Only texts that are in a cluster are moved.
@@ -128,7 +128,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     first = sets.join(equal, "digest", "left").select("doc_id", "n", F.when(F.col("n") > 0, F.col("first_id")).alias("first_id"))
     several = first.where("doc_id is not null").groupBy("doc_id").agg(F.min("first_id").alias("u"), F.max("first_id").alias("_most")).where("u <> _most")
     known = first.join(several, "doc_id").where("u <> first_id").select("u", F.col("first_id").alias("v")).distinct()
-    found = similar_components(members.select("node", "component", "weight"), compared, shingles, scratch, known)
+    found = similar_components(members.select("node", "component", "weight"), compared, lambda raw: [shingles(text) for text in raw], scratch, known)
     return first.join(found, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id"),

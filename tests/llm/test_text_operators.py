@@ -14,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetfx.llm import count_tree, fingerprints, importance, licenses, line_dedup, ngram_join, packing, pieces, quality_rules, sharding, toxicity
+from fleetfx.llm import count_tree, fingerprints, importance, licenses, line_dedup, near_sets, ngram_join, packing, pieces, quality_rules, sharding, toxicity
+from fleetfx.llm.scratch import Scratch
 from fleetfx.llm.byte_bpe import added_tokens, encoder
 from fleetfx.llm.piece_lattice import SPACE, PieceLattice, best_states
 
@@ -208,6 +209,30 @@ def test_points_in_few_bytes(members, shift):
     assert (count_tree.unpacked_counts(count_tree.packed_counts(members)) == count_tree.group_counts(members)).all()
 
 
+@pytest.mark.parametrize("buckets_of", [1 << 18, 7])
+def test_items_that_share_a_key_share_a_block(spark, monkeypatch, buckets_of):
+    monkeypatch.setattr(near_sets, "_SEGMENT", 4)
+    monkeypatch.setattr(near_sets, "_BUCKET", buckets_of)
+    # Key 0 fills one segment exactly, key 1 several, and the last ones have one item each.
+    items = {0: range(4), 1: range(2, 15), 2: [3, 30], 3: [3, 30], 4: [5, 5], 5: [40], -6: [41, 42]}
+    pairs = [(key, item) for key, found in items.items() for item in found]
+    rows = [(np.array([k for k, i in pairs if i == item], np.int64).tobytes(), item) for item in {i for _, i in pairs}]
+    frame = spark.createDataFrame(rows + rows[:3], "keys binary, item long").repartition(3)
+    expected = {(a, b) for found in items.values() for a in found for b in found if a < b}
+    by_row = spark.createDataFrame(pairs, "key long, item long")
+    for segments in (near_sets.packed_blocks(frame, len(pairs)), near_sets.shared_blocks(by_row)):
+        blocks: dict[int, set[int]] = {}
+        for block, item in near_sets.blocks(segments, Scratch(spark, "blocks")).collect():
+            blocks.setdefault(block, set()).add(item)
+        assert {(a, b) for found in blocks.values() for a in found for b in found if a < b} == expected
+
+
+def test_links_lead_to_the_smallest_item(spark):
+    rows = spark.createDataFrame([(g, 10 * g + i, i) for g in range(3) for i in range(5)], "block long, item long, value int")
+    chain = near_sets.linked(rows, lambda: lambda values: [(i, i + 1) for i in range(len(values) - 1)])
+    assert {tuple(r) for r in chain.collect()} == {(10 * g + i, 10 * g) for g in range(3) for i in range(1, 5)}
+
+
 def test_near_lines_keep_the_first(spark):
     line = "The committee met on Tuesday to discuss the harbour plans and the budget for next year."
     texts = [(3, f"{line}\nshort"), (1, f"Intro.\n\n{line[:-1]}!"), (2, f"short\n{line.upper()}"), (4, line), (5, None)]
