@@ -77,17 +77,18 @@ def _file_names(spark: SparkSession, path: Column, root: str) -> Column:
     return F.when(F.startswith(plain(decoded), prefix), F.substring(plain(decoded), F.length(prefix) + 1, 1 << 30)).otherwise(decoded)
 
 
-def number_lines(lines: DataFrame, root: str) -> DataFrame:
+def number_lines(lines: DataFrame, root: str, line_id: Column | None = None) -> DataFrame:
     """Number the lines of :func:`text_lines` from 1 within each file.
 
     A line's number is its place in its part of the file plus the number of
     lines in the parts before.  A first pass writes the counts of all parts to
     the checkpoint folder; the lines themselves are not shuffled where that
-    table is small enough to be broadcast.
+    table is small enough to be broadcast.  Lines that were stored since they
+    were read need a ``line_id`` that increases by one from line to line of a part.
     """
     spark = lines.sparkSession
     # Ids increase by one from line to line of a part, because one task reads it.
-    placed = lines.withColumn("_id", F.monotonically_increasing_id())
+    placed = lines.withColumn("_id", F.monotonically_increasing_id() if line_id is None else line_id)
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     counts = placed.groupBy("path", "start").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("n"))
     counts = counts.select("path", "start", "first", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))

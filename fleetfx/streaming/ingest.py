@@ -11,14 +11,19 @@ new file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfx.schemas import INCIDENTS, QUOTES, SNAPSHOTS
+from fleetfx.session import path_exists
 from fleetfx.sources import incident_csv
 from fleetfx.sources.feed_fetch import LANDING_TIMESTAMP_FORMAT
 from fleetfx.sources.snapshots import normalize_rates
 from fleetfx.streaming.versions import all_versions, version_path
 
+# Stored lines are compressed to about a quarter of their size.
+STORED_BYTES_PER_BATCH = 256 * 1024 * 1024
+
 INCIDENT_TABLE_COLUMNS = ["file_name", "line_no"] + [f.name for f in INCIDENTS.fields]
 
 
@@ -45,21 +50,42 @@ def ingest_incident_files(
 ) -> StreamingQuery:
     """Parse headerless incident CSV files as they land and append typed rows.
 
-    Every micro-batch numbers the lines of its files, types the valid ones and
-    quarantines the rest with file, line number and reason.  Each batch is
-    written to its own ``batch_id=<n>`` folder in overwrite mode, so a batch
-    replayed after a failure replaces its own partial output instead of
-    adding to it: together with the checkpoint this is exactly-once.
-    Readers take only committed folders (see :mod:`fleetfx.streaming.versions`).
+    Two streams work one after the other, because parsing has a fixed cost that
+    many small files shouldn't pay again and again.  The first takes
+    ``max_files_per_trigger`` files a micro-batch and only stores their lines,
+    below ``checkpoint_dir``.  The second takes stored lines by size, numbers
+    them, types the valid ones and quarantines the rest with file, line number
+    and reason.  Each of its batches is written to its own ``batch_id=<n>``
+    folder in overwrite mode, so a batch replayed after a failure replaces its
+    own partial output instead of adding to it: together with the checkpoints
+    this is exactly-once.  Readers take only committed folders (see
+    :mod:`fleetfx.streaming.versions`).
+
+    A checkpoint of the former single stream can't be continued and is refused,
+    because its batches would be overwritten.
+
+    Returns the second stream.  With ``available_now=False`` both go on running;
+    ``spark.streams.awaitAnyTermination()`` notices when either fails.
     """
+    if path_exists(spark, f"{checkpoint_dir.rstrip('/')}/offsets"):
+        raise ValueError(f"{checkpoint_dir} was written by a single stream; ingest into new folders")
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = incident_csv.text_lines(reader, landing_dir)
     root = landing_dir.rstrip("/")
+    stored = f"{checkpoint_dir.rstrip('/')}/lines"
+    files = incident_csv.text_lines(reader, landing_dir)
+    # A part of a file is read by one task and stays in one stored file, in order.
+    writer = (
+        files.writeStream.format("parquet")
+        .option("maxRecordsPerFile", "0")
+        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/landed")
+        .option("path", stored)
+    )
+    _run(writer, available_now, processing_time)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = incident_csv.number_lines(batch, root)
+        lines = incident_csv.number_lines(batch, root, F.col("row_index"))
         classified = incident_csv.classify_lines(lines).persist()
         try:
             valid, rejects = incident_csv.split_valid_and_rejects_from(classified)
@@ -68,7 +94,12 @@ def ingest_incident_files(
         finally:
             classified.unpersist()
 
-    writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    lines = spark.readStream.schema(files.schema).option("maxBytesPerTrigger", str(STORED_BYTES_PER_BATCH)).parquet(stored)
+    writer = (
+        lines.select("*", "_metadata.row_index")
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/parsed")
+    )
     return _run(writer, available_now, processing_time)
 
 

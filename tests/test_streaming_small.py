@@ -132,3 +132,37 @@ def test_fetch_and_land_then_ingest(spark):
     rows = read_rate_history(spark, history).collect()
     assert [(r.currency, r.rate, r.date) for r in rows] == [("aaa", 2.0, _dt.date(2024, 3, 1))]
     assert spark.read.parquet(errors).count() == 1
+
+
+def test_small_incident_files_are_parsed_together(spark, tmp_path):
+    from fleetfx.streaming.ingest import ingest_incident_files, read_ingest_rejects, read_ingested_incidents
+    from fleetfx.streaming.versions import committed_versions
+
+    landing, table, rejects, ckpt = (str(tmp_path / p) for p in ("landing", "table", "rejects", "ckpt"))
+
+    def land(name, n):
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        # Incident lines made up for the test.
+        lines = [f"{i},A,VIN{i},Opel,Corsa,2010,2020-01-02,made up" for i in range(1, n)] + ["too,short"]
+        (tmp_path / "landing" / name).write_text("\n".join(lines) + "\n")
+
+    def found(df):
+        return sorted((r["file_name"], r["line_no"]) for r in df.collect())
+
+    for k in range(5):
+        land(f"f{k}.csv", 40 + k)
+    # Files are cut into parts of a few lines.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        for _ in range(2):
+            ingest_incident_files(spark, landing, table, rejects, ckpt, max_files_per_trigger=1)
+            assert committed_versions(spark, table) == [0]
+        land("late.csv", 3)
+        ingest_incident_files(spark, landing, table, rejects, ckpt, max_files_per_trigger=1)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert committed_versions(spark, table) == [0, 1]
+    rows = read_ingested_incidents(spark, table)
+    assert found(rows) == sorted([(f"f{k}.csv", i) for k in range(5) for i in range(1, 40 + k)] + [("late.csv", 1), ("late.csv", 2)])
+    assert rows.where("incident_id != line_no").count() == 0
+    assert found(read_ingest_rejects(spark, rejects)) == sorted([(f"f{k}.csv", 40 + k) for k in range(5)] + [("late.csv", 3)])
