@@ -23,7 +23,7 @@ from fleetfx._shipping import ship_by_value
 from fleetfx.llm.batches import map_rows, whole_groups
 from fleetfx.llm.components import components
 from fleetfx.llm.near_vectors import connect
-from fleetfx.llm.near_sets import blocks, packed_blocks, similar_components, stars
+from fleetfx.llm.near_sets import blocks, packed_blocks, probably_in, similar_components, stars
 from fleetfx.llm.scratch import Scratch
 
 ship_by_value(__name__)
@@ -39,6 +39,8 @@ _EMPTY = np.uint32(0xFFFFFFFF)
 # Lines that fill fewer bins than the first have no signature in their sketch, and from the second on no bitmap.
 _FEW, _MANY = 48, 62
 _SKETCH_PART = 32
+# Groups of up to so many lines are compared together, larger ones by so many rows at once.
+_SMALL, _ROWS = 64, 32
 # The seed of Spark's xxhash64, by which a line is found again.
 _SPARK_SEED = 42
 
@@ -51,16 +53,19 @@ def char_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     padded = "".join(line + "\n" * max(1, SHINGLE - len(line)) for line in lines)
     codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     lengths = np.array([len(line) for line in lines], np.int64)
-    starts = np.concatenate([[0], np.cumsum(np.maximum(lengths + 1, SHINGLE))[:-1]])
-    two = codes[:-1] * _MIX + codes[1:]
-    four = two[:-2] * _MIX2 + two[2:]
-    rolled = four[:-1] * _MIX + codes[4:]
+    counts = np.maximum(lengths - SHINGLE + 1, 1)
+    two = codes[:-1] * _MIX
+    two += codes[1:]
+    four = two[:-2] * _MIX2
+    four += two[2:]
+    rolled = four[:-1]
+    rolled *= _MIX
+    rolled += codes[4:]
     rolled ^= rolled >> np.uint64(31)
     rolled *= _MIX
-    counts = np.maximum(lengths - SHINGLE + 1, 1)
-    line = np.repeat(np.arange(len(lines)), counts)
-    at = np.arange(len(line)) + np.repeat(starts - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
-    return rolled[at], line
+    # Shingles that reach beyond their line's end are left out.
+    inside = np.repeat(np.tile([True, False], len(lines)), np.stack([counts, np.maximum(lengths + 1, SHINGLE) - counts], axis=1).ravel())
+    return rolled[inside[: len(rolled)]], np.repeat(np.arange(len(lines)), counts)
 
 
 def line_shingles(lines: list[str]) -> list[np.ndarray]:
@@ -74,32 +79,34 @@ def line_shingles(lines: list[str]) -> list[np.ndarray]:
 
 def _described(lines: list[str]) -> tuple[np.ndarray, list[bytes]]:
     hashes, line = char_shingles(lines)
-    found = np.full(len(lines) * BINS, _EMPTY, np.uint32)
-    np.minimum.at(found, line * BINS + (hashes >> np.uint64(58)).astype(np.int64), (hashes >> np.uint64(20)).astype(np.uint32))
-    found = found.reshape(-1, BINS)
+    size = np.bincount(line, minlength=len(lines))
+    signature = np.full(len(lines) * BINS, _EMPTY, np.uint32)
+    cell = (hashes >> np.uint64(58)).view(np.int64)
+    cell += np.repeat(np.arange(len(lines)) * BINS, size)
+    np.minimum.at(signature, cell, (hashes >> np.uint64(20)).astype(np.uint32))
+    signature = signature.reshape(-1, BINS)
+    n_filled = np.count_nonzero(signature != _EMPTY, axis=1)
+    partly = np.flatnonzero(n_filled < BINS)
+    found = signature[partly]
     # The last filled bin up to each one, looking back past the first to the end.
-    n_filled = (found != _EMPTY).sum(axis=1)
     twice = np.tile(found != _EMPTY, 2)
     filled = np.maximum.accumulate(np.where(twice, np.arange(2 * BINS), 0), axis=1)[:, BINS:] & (BINS - 1)
-    signature = np.take_along_axis(found, filled, axis=1)
-
-    size = np.minimum(np.bincount(line, minlength=len(lines)), 0xFFFF)
-    short = np.flatnonzero(n_filled < _MANY)
-    bits = np.zeros((len(short), 8 * _SKETCH_PART), bool)
-    row = np.full(len(lines), -1)
-    row[short] = np.arange(len(short))
-    of_short = row[line]
-    chosen = of_short >= 0
-    bits[of_short[chosen], (hashes[chosen] >> np.uint64(50)).astype(np.uint8)] = True
-    bitmaps = np.packbits(bits, axis=1)
-    halves = (signature & np.uint32(15)).astype(np.uint8)
-    halves = halves[:, ::2] << 4 | halves[:, 1::2]
-    sketches = []
-    for i in range(len(lines)):
-        has_bits, has_bins = n_filled[i] < _MANY, n_filled[i] >= _FEW
-        head = int(size[i]).to_bytes(2, "little") + bytes([has_bits + 2 * has_bins])
-        sketches.append(head + (bitmaps[row[i]].tobytes() if has_bits else b"") + (halves[i].tobytes() if has_bins else b""))
-    return signature, sketches
+    signature[partly] = np.take_along_axis(found, filled, axis=1)
+
+    has_bits, has_bins = n_filled < _MANY, n_filled >= _FEW
+    raw = np.zeros((len(lines), 3 + 2 * _SKETCH_PART), np.uint8)
+    raw[:, :2] = np.minimum(size, 0xFFFF).astype("<u2").view(np.uint8).reshape(-1, 2)
+    raw[:, 2] = has_bits + 2 * has_bins
+    bits = np.zeros((np.count_nonzero(has_bits), 8 * _SKETCH_PART), bool)
+    bit = (hashes[np.repeat(has_bits, size)] >> np.uint64(50)).astype(np.uint8)
+    bits[np.repeat(np.arange(len(bits)), size[has_bits]), bit] = True
+    raw[has_bits, 3 : 3 + _SKETCH_PART] = np.packbits(bits, axis=1)
+    # The lowest bits of all bins, then the next ones, so that bins are compared 64 at once.
+    for k, at in enumerate(range(3 + _SKETCH_PART, raw.shape[1], BINS // 8)):
+        raw[:, at : at + BINS // 8] = np.packbits(signature & np.uint32(1 << k) != 0, axis=1)
+    written = np.repeat(np.stack([has_bits | True, has_bits, has_bins], axis=1), [3, _SKETCH_PART, _SKETCH_PART], axis=1)
+    data, ends = raw[written].tobytes(), np.cumsum(3 + _SKETCH_PART * (has_bits + 1 * has_bins)).tolist()
+    return signature, [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def describe_lines(lines: list[str]) -> tuple[np.ndarray, list[bytes]]:
@@ -121,27 +128,35 @@ def describe_lines(lines: list[str]) -> tuple[np.ndarray, list[bytes]]:
 class Sketches:
     """Sketches side by side, to look at many pairs at once."""
 
-    def __init__(self, raw: list[bytes]):
-        starts = np.cumsum([0, *map(len, raw)])[:-1]
-        data = np.frombuffer(b"".join(raw) + bytes(2 * _SKETCH_PART), np.uint8)
-        self.sizes = data[starts] + data[starts + 1].astype(np.int64) * 256
+    def __init__(self, raw: pa.Array):
+        raw = raw.cast(pa.large_binary())
+        cuts = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
+        data = np.frombuffer(raw.buffers()[2], np.uint8)[cuts[0] : cuts[-1]]
+        # Sketches without one of the parts are read beyond their end.
+        starts, data = cuts[:-1] - cuts[0], np.append(data, np.zeros(2 * _SKETCH_PART, np.uint8))
+        sizes = data[starts] + data[starts + 1].astype(np.int32) * 256
         self.has_bits, self.has_bins = data[starts + 2] & 1 > 0, data[starts + 2] & 2 > 0
-        part = lambda at: data[at[:, None] + np.arange(_SKETCH_PART)]
-        self.bits = part(starts + 3).view(np.uint64)
+        part = lambda at: np.ascontiguousarray(data[at[:, None] + np.arange(_SKETCH_PART)].view(np.uint64).T)
+        self.bits = part(starts + 3)
         self.bins = part(starts + 3 + _SKETCH_PART * self.has_bits)
+        self.n_bits = np.bitwise_count(self.bits).sum(axis=0, dtype=np.int32)
+        # Shingles beyond the first of each bit.
+        self.more = sizes - self.n_bits
 
     def can_be_near(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """Whether the lines of each pair (i, j) can have a similarity of 3/4 or more."""
         by_bits, by_bins = self.has_bits[i] & self.has_bits[j], self.has_bins[i] & self.has_bins[j]
         near = by_bits | by_bins
-        a, b = self.bits[i[by_bits]], self.bits[j[by_bits]]
-        # A bit that only one line has is a shingle, or more, that only this line has.
-        only_a, only_b = (np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a)))
-        shared = np.minimum(self.sizes[i[by_bits]] - only_a, self.sizes[j[by_bits]] - only_b)
-        near[by_bits] = shared >= 3 * (only_a + only_b)
-        by_bins &= near
-        differ = self.bins[i[by_bins]] ^ self.bins[j[by_bins]]
-        near[by_bins] = 2 * ((differ < 16).sum(axis=1) + (differ & 15 == 0).sum(axis=1)) >= BINS
+        if by_bits.any():
+            # A bit that only one line has is a shingle, or more, that only this line has.
+            common = sum(np.bitwise_count(x[i] & x[j]).astype(np.int32) for x in self.bits)
+            apart = self.n_bits[i] + self.n_bits[j] - 2 * common
+            near &= ~by_bits | (common + np.minimum(self.more[i], self.more[j]) >= 3 * apart)
+        if by_bins.any():
+            differ = self.bins[0][i] ^ self.bins[0][j]
+            for x in self.bins[1:]:
+                differ |= x[i] ^ x[j]
+            near &= ~by_bins | (2 * np.bitwise_count(differ) <= BINS)
         return near
 
 
@@ -188,21 +203,23 @@ def spanning_pairs(groups: np.ndarray, sketches: Sketches) -> tuple[np.ndarray,
     starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
     ends = np.append(starts[1:], len(groups))
     end = np.repeat(ends, ends - starts)
-    small = np.repeat(ends - starts, ends - starts) <= 64
-    for step in range(1, 64):
-        i = np.flatnonzero(small & (np.arange(len(groups)) + step < end))
-        if not len(i):
+    left = np.flatnonzero(np.repeat(ends - starts <= _SMALL, ends - starts))
+    for step in range(1, _SMALL):
+        left = left[left + step < end[left]]
+        if not len(left):
             break
-        i = i[labels[i] != labels[i + step]]
-        near = sketches.can_be_near(i, i + step)
-        connect(labels, i[near], i[near] + step)
-    for start, stop in zip(starts[ends - starts > 64], ends[ends - starts > 64]):
-        for i in range(start, stop - 1):
-            others = i + 1 + np.flatnonzero(labels[i + 1 : stop] != labels[i])
-            near = others[sketches.can_be_near(np.full(len(others), i), others)]
-            if len(near):
-                own = labels[start:stop]
-                own[np.isin(own, labels[near])] = labels[i]
+        i = left[labels[left] != labels[left + step]]
+        near = i[sketches.can_be_near(i, i + step)]
+        connect(labels, near, near + step)
+    for start, stop in zip(starts[ends - starts > _SMALL], ends[ends - starts > _SMALL]):
+        for first in range(start, stop, _ROWS):
+            rows, later = np.arange(first, min(first + _ROWS, stop)), np.arange(first, stop)
+            # Most rows of a group of near copies are connected soon and only compared with the others.
+            usual = labels[rows] == labels[first]
+            for some, others in ((rows[usual], later[labels[later] != labels[first]]), (rows[~usual], later)):
+                if len(some) and len(others):
+                    a, b = np.nonzero(sketches.can_be_near(some[:, None], others))
+                    connect(labels, some[a], others[b])
     moved = np.flatnonzero(labels != np.arange(len(groups)))
     return moved, labels[moved]
 
@@ -213,7 +230,7 @@ def _candidate_links(rows: DataFrame) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
             items = table["item"].to_numpy()
-            u, v = spanning_pairs(table["block"].to_numpy(), Sketches(table["sketch"].to_pylist()))
+            u, v = spanning_pairs(table["block"].to_numpy(), Sketches(pa.concat_arrays(table["sketch"].chunks)))
             yield stars(items[u], items[v])
 
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "u long, v long")
@@ -222,8 +239,13 @@ def _candidate_links(rows: DataFrame) -> DataFrame:
 def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """(line, text) for the lines named by ``wanted`` (doc_id, line_no, line)."""
     places = scratch.save(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("places")))
-    found = texts.join(places, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
-    named = found.select("at.line", F.get("lines", F.col("at.line_no")).alias("text"))
+    found = probably_in(texts, "doc_id", places, "doc_id").join(places, "doc_id")
+    # The outer function splits a text once for all of its places.
+    named = F.transform(
+        F.array(F.split("text", "\n")),
+        lambda lines: F.transform("places", lambda at: F.struct(at["line"].alias("line"), F.get(lines, at["line_no"]).alias("text"))),
+    )
+    named = found.select(F.inline(F.flatten(named)))
     # Rows that share a doc_id can have different lines at the same place.
     return named.where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
 
@@ -246,7 +268,8 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     sketches = described.select("line", "sketch").dropDuplicates(["line"])
     rows = candidates.join(sketches, F.col("item") == F.col("line")).select("block", "item", "sketch")
     clusters = scratch.save(components(_candidate_links(rows), scratch))
-    clustered = described.select("doc_id", "line_no", "line").join(clusters, F.col("line") == F.col("node"), "left_semi")
+    likely = probably_in(described.select("doc_id", "line_no", "line"), "line", clusters, "node")
+    clustered = likely.join(clusters, F.col("line") == F.col("node"), "left_semi")
     places = clustered.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("at.*", "line")
     values = scratch.save(_line_texts(texts, places, scratch))
     weights = clusters.join(values, F.col("node") == F.col("line")).select("node", "component", F.length("text").alias("weight"))

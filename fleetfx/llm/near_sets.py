@@ -25,6 +25,8 @@ _SEGMENT = 4096
 _BUCKET, _AT_ONCE = 1 << 18, 1 << 20
 # Values read together, so that small groups don't pay for a call each.
 _TOGETHER = 256
+# Bits that mark wanted keys; as a table of 64 each they take some MB.
+_MARKS = 1 << 25
 
 
 def shared_blocks(keys: DataFrame) -> DataFrame:
@@ -165,6 +167,21 @@ def blocks(segments: DataFrame, scratch: Scratch) -> DataFrame:
     return named.select("block", F.explode("members").alias("item"))
 
 
+def probably_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, to spare a join their shuffle.
+
+    Every row whose key is wanted stays.  Up to some ten million wanted keys,
+    most other rows go; with more keys, more of them stay.  Rows without a key go.
+    """
+    place = lambda column: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(_MARKS))
+    at = lambda mark: mark.bitwiseAND(F.lit(63)).cast("int")
+    marked = wanted.select(place(wanted_key).alias("_mark"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at(F.col("_mark")))
+    marks = marked.groupBy(F.shiftright("_mark", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    found = rows.where(F.col(key).isNotNull()).join(F.broadcast(marks), F.shiftright(place(key), 6) == F.col("_word"))
+    return found.where(F.getbit("_bits", at(place(key))) == 1).select(*rows.columns)
+
+
 Link = Callable[[list], list[tuple[int, int]]]
 
 
@@ -218,6 +235,9 @@ def similar_components(
 
     def make():
         def pairs_of(sets):
+            # Most groups are a pair, for which points would cost more than the comparison.
+            if len(sets) == 2:
+                return [(0, 1)] if similar(shared_members(*sets), len(sets[0]) + len(sets[1])) else []
             sizes = np.array([len(s) for s in sets])
             # About a member in each group tells unrelated sets apart.
             groups = min(GROUPS, max(64, 1 << int(sizes.max()).bit_length()))

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from fleetfx.llm import count_tree, fingerprints, importance, licenses, line_dedup, near_sets, ngram_join, packing, pieces, quality_rules, sharding, toxicity
 from fleetfx.llm.scratch import Scratch
 from fleetfx.llm.byte_bpe import added_tokens, encoder
+from fleetfx.llm.near_vectors import connect
 from fleetfx.llm.piece_lattice import SPACE, PieceLattice, best_states
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -283,6 +285,40 @@ def test_near_lines_of_any_length(spark):
     assert all(expected[i] == expected[first] for i, first in found.items())
 
 
+def test_candidates_of_large_groups_are_compared_many_at_once(monkeypatch):
+    # Made-up lines: 600 copies with one letter changed, 300 of random letters, in a group of their own each or mixed.
+    rng = np.random.default_rng(5)
+    line = "The committee met on Tuesday to discuss the harbour plans and the budget for next year, and of the town library."
+    ats = rng.integers(0, len(line), 600)
+    copies = [line[:at] + chr(0x100 + i) + line[at + 1 :] for i, at in enumerate(ats)]
+    others = ["".join(rng.choice(list("abcdefgh "), int(rng.integers(5, 400)))) for _ in range(300)]
+    mixed = [(copies + others)[i] for i in rng.permutation(900)]
+    sketches = line_dedup.Sketches(pa.array(line_dedup.describe_lines(copies + others + mixed + copies[:5])[1]))
+    groups = np.repeat([3, 5, 8, 9], [600, 300, 900, 5])
+    expected = np.arange(len(groups))
+    for start, stop in ((0, 600), (600, 900), (900, 1800), (1800, 1805)):
+        i, j = np.triu_indices(stop - start, 1)
+        near = sketches.can_be_near(start + i, start + j)
+        connect(expected, start + i[near], start + j[near])
+    calls, compare = [], sketches.can_be_near
+    monkeypatch.setattr(sketches, "can_be_near", lambda i, j: calls.append(1) or compare(i, j))
+    u, v = line_dedup.spanning_pairs(groups, sketches)
+    found = np.arange(len(groups))
+    connect(found, u, v)
+    assert (found == expected).all() and len(set(found[:600])) == 1 and len(set(found[600:900])) > 250
+    assert len(calls) < 150
+
+
+def test_rows_with_wanted_keys_stay(spark, monkeypatch):
+    rows = spark.range(-2000, 2000).selectExpr("nullif(id, 7) key", "id value")
+    wanted = spark.range(-2000, 2000, 40).union(spark.range(0, 400, 40)).toDF("k")
+    for marks in (1 << 25, 1 << 7):
+        monkeypatch.setattr(near_sets, "_MARKS", marks)
+        found = [r["key"] for r in near_sets.probably_in(rows, "key", wanted, "k").collect()]
+        assert set(range(-2000, 2000, 40)) <= set(found) and len(found) == len(set(found)) and None not in found
+        assert len(found) < (110 if marks > 1000 else 3500)
+
+
 def test_lines_in_odd_tables(spark):
     line = "The committee met on Tuesday to discuss the harbour plans and the budget for next year."
     # Made-up rows: two texts for one doc_id, a row without doc_id, repeated rows and columns with names used inside.
